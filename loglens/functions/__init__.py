@@ -1,6 +1,6 @@
 """Column expressions shared by the operators."""
 
-from loglens.functions.numeric import latency, pct, round2, share
+from loglens.functions.numeric import exact, latency, mean2, pct, round2, share
 from loglens.functions.text import strip_ws
 from loglens.functions.time import event_date, event_hour, event_time
 
@@ -8,7 +8,9 @@ __all__ = [
     "event_date",
     "event_hour",
     "event_time",
+    "exact",
     "latency",
+    "mean2",
     "pct",
     "round2",
     "share",

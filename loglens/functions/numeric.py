@@ -17,6 +17,24 @@ def round2(col: Column) -> Column:
     return F.round(col, 2)
 
 
+# Exact decimal type used for sums and means of latencies.
+EXACT = "decimal(38,10)"
+
+
+def exact(col: Column) -> Column:
+    """A double as an exact decimal (its shortest decimal form); NULL if out of range."""
+    return col.try_cast(EXACT)
+
+
+def mean2(col: Column) -> Column:
+    """Mean of the non-NULL values, rounded half up to 2 decimals.
+
+    The sum is exact decimal arithmetic, so the mean of 12.59 and 12.60 is
+    12.595 and rounds to 12.6; a double sum would give 12.594999... and 12.59.
+    """
+    return round2(F.avg(exact(col)).cast("double"))
+
+
 def pct(part: Column, whole: Column) -> Column:
     """``part / whole * 100`` rounded half up to 2 decimals; NULL when whole is 0."""
     return round2(F.when(whole != 0, part / whole) * F.lit(100))

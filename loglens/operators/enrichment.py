@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglens.functions.numeric import latency, round2
+from loglens.functions.numeric import latency, mean2
 from loglens.schemas import status_dimension
 
 # Largest catalog, in rows, that is broadcast to every task.
@@ -66,7 +66,7 @@ def latency_by_status_class(labelled: DataFrame) -> DataFrame:
     rt = latency(F.col("responseTime"))
     return labelled.groupBy("service", "env", "status_class").agg(
         F.count(F.lit(1)).alias("requests"),
-        round2(F.avg(rt)).alias("avgResponseTime"),
+        mean2(rt).alias("avgResponseTime"),
         F.max(rt).alias("max_response_time"),
     )
 

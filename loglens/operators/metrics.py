@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglens.functions.numeric import latency, pct, round2
+from loglens.functions.numeric import exact, latency, mean2, pct, round2
 
 ERROR_LEVEL = "ERROR"
 
@@ -35,7 +35,7 @@ def metric_aggs(latency_col: Column | None = None) -> list[Column]:
     rt = latency(F.col("responseTime")) if latency_col is None else latency_col
     return [
         F.count(F.lit(1)).alias("totalLogs"),
-        round2(F.avg(rt)).alias("avgResponseTime"),
+        mean2(rt).alias("avgResponseTime"),
         F.count_if(is_error(F.col("level"))).alias("errorCount"),
     ]
 
@@ -68,7 +68,7 @@ def service_metrics_compact(df: DataFrame) -> DataFrame:
     rt = latency(F.col("responseTime"))
     partial = df.groupBy("service", "env").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.sum(rt).alias("rt_sum"),
+        F.sum(exact(rt)).alias("rt_sum"),
         F.count(rt).alias("rt_n"),
         F.count_if(is_error(F.col("level"))).alias("errors"),
     )
@@ -76,7 +76,9 @@ def service_metrics_compact(df: DataFrame) -> DataFrame:
         "service",
         "env",
         F.col("rows").alias("totalLogs"),
-        round2(F.when(F.col("rt_n") > 0, F.col("rt_sum") / F.col("rt_n"))).alias(
+        round2(
+            F.when(F.col("rt_n") > 0, F.col("rt_sum") / F.col("rt_n")).cast("double")
+        ).alias(
             "avgResponseTime"
         ),
         pct(F.col("errors"), F.col("rows")).alias("errorRate"),

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglens.functions.numeric import latency, round2, share
+from loglens.functions.numeric import latency, mean2, round2, share
 from loglens.operators.metrics import metric_aggs, with_error_rate
 
 
@@ -49,8 +49,8 @@ def slice_kpis(slice_metrics: DataFrame) -> DataFrame:
     """
     return slice_metrics.agg(
         F.coalesce(F.sum("totalLogs"), F.lit(0)).cast("long").alias("total_logs"),
-        round2(F.avg("avgResponseTime")).alias("avg_response_time"),
-        round2(F.avg("errorRate")).alias("error_rate"),
+        mean2(F.col("avgResponseTime")).alias("avg_response_time"),
+        mean2(F.col("errorRate")).alias("error_rate"),
     )
 
 
