@@ -7,40 +7,39 @@ then optionally ``Z`` or ``+HH:MM`` / ``-HH:MM``.  An offset converts to UTC, no
 zone means UTC and a date alone means midnight.  Anything else (impossible dates,
 epoch digits, other layouts) is NULL.  Parsing never raises, so it is safe under
 ANSI mode.
+
+One anchored regular expression checks the layout; accepted text is then
+completed to carry a time and a zone and handed to Spark's native string to
+timestamp conversion, which rejects impossible dates and times.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from loglens.functions.text import strip_ws
-
+# White space trimmed around an event time: space, tab, line feed, carriage return,
+# form feed and vertical tab.
+WHITE_SPACE = " \t\n\r\f\u000b"
 # Accepted event-time layout: date, optional time with fraction, optional zone.
 EVENT_TIME_PATTERN = (
-    r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2}:\d{2})(?:\.(\d{1,6}))?)?(Z|[+-]\d{2}:\d{2})?$"
+    r"^\d{4}-\d{2}-\d{2}(?:[T ]\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)?(?:Z|[+-]\d{2}:\d{2})?$"
 )
-# Canonical form handed to the strict parser.
-CANONICAL_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+_ZONE_AT_END = r"(?:Z|[+-]\d{2}:\d{2})$"
+_HAS_CLOCK = r"^\d{4}-\d{2}-\d{2}[T ]"
 
 
 def event_time(col: Column) -> Column:
     """Parse an event-time string into a timestamp (an instant), or NULL."""
-    text = strip_ws(col)
-    day = F.regexp_extract(text, EVENT_TIME_PATTERN, 1)
-    clock = F.regexp_extract(text, EVENT_TIME_PATTERN, 2)
-    fraction = F.regexp_extract(text, EVENT_TIME_PATTERN, 3)
-    zone = F.regexp_extract(text, EVENT_TIME_PATTERN, 4)
-    canonical = F.concat(
-        day,
-        F.lit("T"),
-        F.when(clock == "", F.lit("00:00:00")).otherwise(clock),
-        F.lit("."),
-        F.rpad(fraction, 6, "0"),
-        F.when((zone == "") | (zone == "Z"), F.lit("+00:00")).otherwise(zone),
-    )
-    return F.when(
-        text.rlike(EVENT_TIME_PATTERN),
-        F.try_to_timestamp(canonical, F.lit(CANONICAL_FORMAT)),
+    text = F.btrim(col, F.lit(WHITE_SPACE))
+    zoned = text.rlike(_ZONE_AT_END)
+    clocked = text.rlike(_HAS_CLOCK)
+    day = F.substring(text, 1, 10)
+    complete = (
+        F.when(clocked & zoned, text)
+        .when(clocked, F.concat(text, F.lit("Z")))
+        .when(zoned, F.concat(day, F.lit("T00:00:00"), F.substring(text, 11, 6)))
+        .otherwise(F.concat(day, F.lit("T00:00:00Z")))
     )
+    return F.when(text.rlike(EVENT_TIME_PATTERN), complete.try_cast("timestamp"))
 
 
 def event_date(ts: Column) -> Column:

@@ -26,6 +26,10 @@ rescored in a second, small window together with the last ``lookback`` rows of
 every piece, numbered by their position in the series (piece offsets come from
 a prefix sum over per-piece counts).  The result equals the plain window bit
 for bit: each frame holds the same rows in the same order.
+
+With ``split="auto"`` (the default) one aggregation first measures the largest
+series; the plain window is used when it holds at most ``max_series_rows``
+rows, which one task sorts comfortably, and the split windows otherwise.
 """
 
 from __future__ import annotations
@@ -44,6 +48,8 @@ SPIKE_RATIO = 0.5
 DEFAULT_BUCKET_SECONDS = 60
 # Rows without event time are split by ranges of this many tie-break values.
 DEFAULT_NULL_TIME_SPAN = 1 << 32
+# Largest series, in rows, that one task windows in the automatic mode.
+DEFAULT_MAX_SERIES_ROWS = 4_000_000
 
 _MIN_LONG = -(1 << 63)
 
@@ -75,14 +81,18 @@ def score_series(
     lookback: int = DEFAULT_LOOKBACK,
     threshold: float = DEFAULT_THRESHOLD,
     spike_ratio: float = SPIKE_RATIO,
-    split: bool = True,
+    split: bool | str = "auto",
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
     null_time_span: int = DEFAULT_NULL_TIME_SPAN,
+    max_series_rows: int = DEFAULT_MAX_SERIES_ROWS,
 ) -> DataFrame:
     """Add ``mean_rt, std_rt, z_score, is_anomaly, prev_rt, delta, is_spike``.
 
     ``time_col`` must be a timestamp column (NULL allowed).  Every input row
-    gives one output row.  ``split=False`` runs one plain window per series.
+    gives one output row.  ``split=False`` runs one plain window per series,
+    ``split=True`` always splits series, and ``"auto"`` measures the largest
+    series first (one aggregation job) and splits only when it exceeds
+    ``max_series_rows``.
     """
     if lookback < 1:
         raise ValueError("lookback must be at least 1")
@@ -95,6 +105,8 @@ def score_series(
     src = df.withColumn("_v", latency(F.col(value_col)))
     order = [F.col(time_col).asc_nulls_first(), F.col(tie_col).asc_nulls_first()]
     cols = src.columns
+    if split == "auto":
+        split = largest_series(df, keys) > max_series_rows
     if not split:
         w = Window.partitionBy(*keys).orderBy(*order)
         out = src.select(
@@ -167,6 +179,12 @@ def score_series(
     return _finish(settled.unionByName(heads), threshold, spike_ratio)
 
 
+def largest_series(df: DataFrame, keys: Sequence[str]) -> int:
+    """Row count of the largest series (0 for empty input); partial counts per task."""
+    biggest = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0]
+    return int(biggest or 0)
+
+
 def _finish(df: DataFrame, threshold: float, spike_ratio: float) -> DataFrame:
     s = _scores(F.col("_v"), F.col("mean_rt"), F.col("std_rt"), F.col("prev_rt"),
                 threshold, spike_ratio)

@@ -17,7 +17,7 @@ def with_event_time(logs: DataFrame) -> DataFrame:
     return logs.withColumn(EVENT_TIME, event_time(F.col("timestamp")))
 
 
-def scored(logs: DataFrame, split: bool = True, time_col: str | None = None) -> DataFrame:
+def scored(logs: DataFrame, split: bool | str = "auto", time_col: str | None = None) -> DataFrame:
     """Every row scored for anomalies and spikes within its (service, env) series.
 
     ``responseTime`` is the latency as scored, with NaN read as NULL.  Unless
