@@ -10,7 +10,11 @@ ANSI mode.
 
 One anchored regular expression checks the layout; accepted text is then
 completed to carry a time and a zone and handed to Spark's native string to
-timestamp conversion, which rejects impossible dates and times.
+timestamp conversion, which rejects impossible dates and times.  Once the
+layout has matched, a time is present exactly when the text has at least 19
+characters, and a ``+HH:MM`` / ``-HH:MM`` zone exactly when the sixth character
+from the end is a sign in a text of at least 16 characters (the date's own
+dashes are further left), so those tests are plain character checks.
 """
 
 from pyspark.sql import Column
@@ -23,15 +27,16 @@ WHITE_SPACE = " \t\n\r\f\u000b"
 EVENT_TIME_PATTERN = (
     r"^\d{4}-\d{2}-\d{2}(?:[T ]\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)?(?:Z|[+-]\d{2}:\d{2})?$"
 )
-_ZONE_AT_END = r"(?:Z|[+-]\d{2}:\d{2})$"
-_HAS_CLOCK = r"^\d{4}-\d{2}-\d{2}[T ]"
 
 
 def event_time(col: Column) -> Column:
     """Parse an event-time string into a timestamp (an instant), or NULL."""
     text = F.btrim(col, F.lit(WHITE_SPACE))
-    zoned = text.rlike(_ZONE_AT_END)
-    clocked = text.rlike(_HAS_CLOCK)
+    size = F.length(text)
+    zoned = text.endswith("Z") | (
+        (size >= 16) & F.substring(text, -6, 1).isin("+", "-")
+    )
+    clocked = size >= 19
     day = F.substring(text, 1, 10)
     complete = (
         F.when(clocked & zoned, text)

@@ -29,7 +29,9 @@ for bit: each frame holds the same rows in the same order.
 
 With ``split="auto"`` (the default) one aggregation first measures the largest
 series; the plain window is used when it holds at most ``max_series_rows``
-rows, which one task sorts comfortably, and the split windows otherwise.
+rows, which one task sorts comfortably, and the split windows otherwise.  The
+piece width follows from the same measurement: the busiest series' time span
+divided so that its pieces hold about ``piece_rows`` rows each.
 """
 
 from __future__ import annotations
@@ -44,8 +46,8 @@ from loglens.functions.numeric import latency
 DEFAULT_LOOKBACK = 20
 DEFAULT_THRESHOLD = 3.0
 SPIKE_RATIO = 0.5
-# Width of a time bucket when a series is split for windowing.
-DEFAULT_BUCKET_SECONDS = 60
+# Rows a piece of a split series should hold, on average, in its busiest series.
+DEFAULT_PIECE_ROWS = 250_000
 # Rows without event time are split by ranges of this many tie-break values.
 DEFAULT_NULL_TIME_SPAN = 1 << 32
 # Largest series, in rows, that one task windows in the automatic mode.
@@ -82,9 +84,10 @@ def score_series(
     threshold: float = DEFAULT_THRESHOLD,
     spike_ratio: float = SPIKE_RATIO,
     split: bool | str = "auto",
-    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    bucket_seconds: int | None = None,
     null_time_span: int = DEFAULT_NULL_TIME_SPAN,
     max_series_rows: int = DEFAULT_MAX_SERIES_ROWS,
+    piece_rows: int = DEFAULT_PIECE_ROWS,
 ) -> DataFrame:
     """Add ``mean_rt, std_rt, z_score, is_anomaly, prev_rt, delta, is_spike``.
 
@@ -92,7 +95,8 @@ def score_series(
     gives one output row.  ``split=False`` runs one plain window per series,
     ``split=True`` always splits series, and ``"auto"`` measures the largest
     series first (one aggregation job) and splits only when it exceeds
-    ``max_series_rows``.
+    ``max_series_rows``.  ``bucket_seconds`` fixes the piece width; by default
+    it is derived from the measurement and ``piece_rows``.
     """
     if lookback < 1:
         raise ValueError("lookback must be at least 1")
@@ -105,8 +109,14 @@ def score_series(
     src = df.withColumn("_v", latency(F.col(value_col)))
     order = [F.col(time_col).asc_nulls_first(), F.col(tie_col).asc_nulls_first()]
     cols = src.columns
+    profile = None
+    if split == "auto" or (split and bucket_seconds is None):
+        profile = busiest_series(df, keys, time_col)
     if split == "auto":
-        split = largest_series(df, keys) > max_series_rows
+        split = profile[0] > max_series_rows
+    if split and bucket_seconds is None:
+        rows, span = profile
+        bucket_seconds = max(1, int(span * piece_rows / max(rows, 1)))
     if not split:
         w = Window.partitionBy(*keys).orderBy(*order)
         out = src.select(
@@ -121,15 +131,17 @@ def score_series(
     width = F.lit(int(bucket_seconds) * 1_000_000)
     span = F.lit(int(null_time_span))
     tie = F.col(tie_col)
+    # Piece keys are never NULL, so no join-inferred filter lands below the
+    # first window and both of its consumers share one shuffle.
     bucketed = src.withColumns(
         {
-            "_b1": F.when(micros.isNull(), F.lit(_MIN_LONG)).otherwise(
-                (micros - F.pmod(micros, width)).cast("long")
+            "_b1": F.coalesce((micros - F.pmod(micros, width)).cast("long"), F.lit(_MIN_LONG)),
+            "_b2": F.coalesce(
+                F.when(micros.isNull(), (tie - F.pmod(tie, span)).cast("long")).otherwise(
+                    F.lit(0).cast("long")
+                ),
+                F.lit(_MIN_LONG),
             ),
-            "_b2": F.when(
-                micros.isNull(),
-                F.coalesce((tie - F.pmod(tie, span)).cast("long"), F.lit(_MIN_LONG)),
-            ).otherwise(F.lit(0).cast("long")),
         }
     )
     piece = [*keys, "_b1", "_b2"]
@@ -179,10 +191,20 @@ def score_series(
     return _finish(settled.unionByName(heads), threshold, spike_ratio)
 
 
-def largest_series(df: DataFrame, keys: Sequence[str]) -> int:
-    """Row count of the largest series (0 for empty input); partial counts per task."""
-    biggest = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0]
-    return int(biggest or 0)
+def busiest_series(df: DataFrame, keys: Sequence[str], time_col: str) -> tuple[int, int]:
+    """Rows and time span in seconds (at least 1) of the series with the most rows.
+
+    One aggregation with map-side partial results; only one row per series
+    reaches the final step.
+    """
+    t = F.unix_seconds(F.col(time_col))
+    per_series = df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"), (F.max(t) - F.min(t)).alias("span")
+    )
+    top = per_series.agg(F.max(F.struct("n", "span")).alias("top")).first()["top"]
+    if top is None:
+        return 0, 1
+    return int(top["n"]), max(1, int(top["span"] or 0))
 
 
 def _finish(df: DataFrame, threshold: float, spike_ratio: float) -> DataFrame:

@@ -92,7 +92,9 @@ def metrics_all_grains(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def request_counts_by_service(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.salted_counts(_logs(spark, folder), key="service", buckets=8)
+    return metrics.salted_counts(
+        _logs(spark, folder), key="service", buckets=8, salt_cols=["log_id", "received_at"]
+    )
 
 
 def worst_error_rates(spark: SparkSession, folder: str) -> DataFrame:
