@@ -52,6 +52,8 @@ DEFAULT_PIECE_ROWS = 250_000
 DEFAULT_NULL_TIME_SPAN = 1 << 32
 # Largest series, in rows, that one task windows in the automatic mode.
 DEFAULT_MAX_SERIES_ROWS = 4_000_000
+# Upper bound on tasks when each series is windowed whole.
+MAX_SERIES_TASKS = 2048
 
 _MIN_LONG = -(1 << 63)
 
@@ -115,9 +117,14 @@ def score_series(
     if split == "auto":
         split = profile[0] > max_series_rows
     if split and bucket_seconds is None:
-        rows, span = profile
+        rows, span, _ = profile
         bucket_seconds = max(1, int(span * piece_rows / max(rows, 1)))
     if not split:
+        if profile is not None:
+            # About one task per series, so idle cores pick up the next series
+            # instead of a few tasks holding several series each.
+            tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            src = src.repartition(max(tasks, min(profile[2], MAX_SERIES_TASKS)), *keys)
         w = Window.partitionBy(*keys).orderBy(*order)
         out = src.select(
             *cols,
@@ -191,8 +198,10 @@ def score_series(
     return _finish(settled.unionByName(heads), threshold, spike_ratio)
 
 
-def busiest_series(df: DataFrame, keys: Sequence[str], time_col: str) -> tuple[int, int]:
-    """Rows and time span in seconds (at least 1) of the series with the most rows.
+def busiest_series(
+    df: DataFrame, keys: Sequence[str], time_col: str
+) -> tuple[int, int, int]:
+    """Rows and time span (seconds, at least 1) of the busiest series, and the series count.
 
     One aggregation with map-side partial results; only one row per series
     reaches the final step.
@@ -201,10 +210,13 @@ def busiest_series(df: DataFrame, keys: Sequence[str], time_col: str) -> tuple[i
     per_series = df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"), (F.max(t) - F.min(t)).alias("span")
     )
-    top = per_series.agg(F.max(F.struct("n", "span")).alias("top")).first()["top"]
+    found = per_series.agg(
+        F.max(F.struct("n", "span")).alias("top"), F.count(F.lit(1)).alias("series")
+    ).first()
+    top = found["top"]
     if top is None:
-        return 0, 1
-    return int(top["n"]), max(1, int(top["span"] or 0))
+        return 0, 1, 0
+    return int(top["n"]), max(1, int(top["span"] or 0)), int(found["series"])
 
 
 def _finish(df: DataFrame, threshold: float, spike_ratio: float) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loglens.functions.numeric import latency
 from loglens.functions.time import event_date, event_hour, event_time
@@ -24,12 +25,18 @@ from loglens.plans.logs import (
     scored,
     with_event_time,
 )
-from loglens.schemas import CLEANED_SCHEMA, LANDED_SCHEMA
+from loglens.schemas import CLEANED_SCHEMA, LANDED_SCHEMA, LINE_SCHEMA, RECORD_SCHEMA
 from loglens.session import new_work_folder, use_utc
 from loglens.sources import json_lines, tables
 from loglens.sources.published import read_partitioned, write_partitioned
 
 
+# Parsed lines as stored by :func:`ingest_raw_logs`, partitioned by kind.
+INGESTED_SCHEMA = T.StructType(
+    LINE_SCHEMA.fields + RECORD_SCHEMA.fields + [T.StructField("_kind", T.StringType())]
+)
+
+
 def _logs(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     return tables.request_logs(spark, folder)
@@ -269,8 +276,10 @@ def rebalance_logs(spark: SparkSession, folder: str, files: int = 8) -> DataFram
 def ingest_raw_logs(spark: SparkSession, folder: str) -> DataFrame:
     """Parse delivered lines with the declared schema; land records, quarantine the rest.
 
-    Lines are parsed once and written split by kind; the line counts are
-    observed during that write.
+    Lines are parsed once and written in one job, split by kind:
+    ``parsed/_kind=record`` holds the landed records and ``parsed/_kind=bad``
+    is the quarantine table (file_name, line_no, arrived_at, line).  The line
+    counts are observed during that write and stored in ``counts``.
     """
     use_utc(spark)
     parsed = json_lines.parse_lines(tables.log_lines(spark, folder))
@@ -293,8 +302,11 @@ def ingest_raw_logs(spark: SparkSession, folder: str) -> DataFrame:
     spark.createDataFrame(
         [tuple(int(seen[n]) for n in names)], ", ".join(f"{n} long" for n in names)
     ).write.mode("overwrite").parquet(f"{out}/counts")
-    stored = spark.read.parquet(f"{out}/parsed")
-    stored.where(F.col("_kind") == "bad").select(
-        "file_name", "line_no", "arrived_at", "line"
-    ).write.mode("overwrite").parquet(f"{out}/quarantine")
+    stored = spark.read.schema(INGESTED_SCHEMA).parquet(f"{out}/parsed")
     return json_lines.records(stored.where(F.col("_kind") == "record"))
+
+
+def read_quarantine(spark: SparkSession, ingested: str) -> DataFrame:
+    """The quarantined lines of an ingest run folder."""
+    stored = spark.read.schema(INGESTED_SCHEMA).parquet(f"{ingested}/parsed")
+    return json_lines.bad_lines(stored)
