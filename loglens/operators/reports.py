@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglens.functions.numeric import latency, mean2, round2, share
+from loglens.functions.numeric import latency, mean2, share
+from loglens.functions.time import event_date, event_time
 from loglens.operators.metrics import metric_aggs, with_error_rate
 
 
@@ -119,6 +120,13 @@ def metrics_by(df: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
     return with_error_rate(df.groupBy(*keys).agg(*metric_aggs()))
 
 
+def daily_metrics(logs: DataFrame) -> DataFrame:
+    """The four service metrics per (service, env, event date) over rows with an event time."""
+    ts = event_time(F.col("timestamp"))
+    dated = logs.withColumn("date", event_date(ts)).where(ts.isNotNull())
+    return metrics_by(dated, ["service", "env", "date"])
+
+
 def late_arrivals(df: DataFrame, time_col: str, threshold_seconds: int = 3600) -> DataFrame:
     """Per (service, env, date): rows, rows received more than the threshold late, share."""
     ts = F.col(time_col)
@@ -199,3 +207,32 @@ def distinct_hosts(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     return df.groupBy("service", "env").agg(
         F.approx_count_distinct("host", rsd).cast("long").alias("hosts")
     )
+
+
+def series_skew(logs: DataFrame) -> DataFrame:
+    """How rows spread over (service, env) series and over hosts within each series.
+
+    Per series: ``rows``, its ``share`` of all rows, the number of distinct
+    non-NULL ``hosts``, and the busiest non-NULL host (``top_host``; ties go to
+    the smallest name) with its row count and share of the series.  Rows are
+    folded to (series, host) counts first, so no series is ever gathered whole.
+    """
+    per_host = logs.groupBy("service", "env", "host").agg(F.count(F.lit(1)).alias("n"))
+    busiest = F.min(F.when(F.col("host").isNotNull(), F.struct((-F.col("n")).alias("neg"), "host")))
+    per_series = per_host.groupBy("service", "env").agg(
+        F.sum("n").cast("long").alias("rows"),
+        F.count("host").alias("hosts"),
+        busiest.alias("_top"),
+    )
+    total = F.sum("rows").over(Window.partitionBy())
+    return per_series.select(
+        "service",
+        "env",
+        "rows",
+        (F.col("rows") / total).alias("share"),
+        "hosts",
+        F.col("_top.host").alias("top_host"),
+        (-F.col("_top.neg")).cast("long").alias("top_host_rows"),
+        share(-F.col("_top.neg"), F.col("rows")).alias("top_host_share"),
+    )
+

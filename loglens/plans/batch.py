@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loglens.functions.numeric import latency
-from loglens.functions.time import event_date, event_hour, event_time
+from loglens.functions.time import event_hour, event_time
 from loglens.operators import cleaning, dedup, enrichment, layout, metrics, reports
 from loglens.operators.detection import detect_anomalies, detect_spikes
 from loglens.plans.logs import (
@@ -122,14 +121,7 @@ def hourly_service_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_service_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    return daily_metrics(_logs(spark, folder))
-
-
-def daily_metrics(logs: DataFrame) -> DataFrame:
-    """Metrics per (service, env, event date) over rows with an event time."""
-    ts = event_time(F.col("timestamp"))
-    dated = logs.withColumn("date", event_date(ts)).where(ts.isNotNull())
-    return reports.metrics_by(dated, ["service", "env", "date"])
+    return reports.daily_metrics(_logs(spark, folder))
 
 
 def error_rate_by_hour_of_day(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,6 +142,11 @@ def peak_minute_per_series(spark: SparkSession, folder: str) -> DataFrame:
     return reports.peak_minute(throughput_per_minute(spark, folder))
 
 
+def series_skew_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per series and per busiest host, to show which keys are hot."""
+    return reports.series_skew(_logs(spark, folder))
+
+
 def approx_latency_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return reports.latency_quantiles(_logs(spark, folder))
 

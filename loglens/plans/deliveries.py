@@ -63,13 +63,6 @@ def merge_into_landed(
     return read_landed(spark, landed_path)
 
 
-def daily_metrics(logs: DataFrame) -> DataFrame:
-    """Metrics per (service, env, event date) over rows with an event time."""
-    ts = event_time(F.col("timestamp"))
-    dated = logs.withColumn("date", event_date(ts)).where(ts.isNotNull())
-    return reports.metrics_by(dated, ["service", "env", "date"])
-
-
 def write_daily(daily: DataFrame, daily_path: str, whole: bool = False) -> None:
     """Store daily metrics partitioned by date.
 
@@ -114,6 +107,6 @@ def update_daily_metrics(
     kept = dedup.deduplicate_logs(landed.where(F.col("log_id").isNotNull()))
     _swap_in(spark, kept.unionByName(fresh), landed_path, run_id)
     merged = read_landed(spark, landed_path)
-    recomputed = daily_metrics(merged).join(bounded_broadcast(touched), "date", "left_semi")
+    recomputed = reports.daily_metrics(merged).join(bounded_broadcast(touched), "date", "left_semi")
     write_daily(recomputed, daily_path)
     return read_daily(spark, daily_path)

@@ -1,5 +1,6 @@
 from pyspark.sql import functions as F
 
+from loglens.operators import reports
 from loglens.plans import deliveries
 
 
@@ -29,9 +30,9 @@ def test_incremental_daily_equals_full_recompute(spark, data_root, work):
     landed, lines = _setup(spark, data_root, work)
     daily = f"{work}/daily"
     start = deliveries.read_landed(spark, landed).dropDuplicates(["log_id"])
-    deliveries.write_daily(deliveries.daily_metrics(start), daily, whole=True)
+    deliveries.write_daily(reports.daily_metrics(start), daily, whole=True)
     updated = deliveries.update_daily_metrics(spark, landed, daily, lines, f"{work}/q")
-    full = deliveries.daily_metrics(deliveries.read_landed(spark, landed))
+    full = reports.daily_metrics(deliveries.read_landed(spark, landed))
     cols = ["service", "env", "date", "totalLogs", "avgResponseTime", "errorCount", "errorRate"]
     def key(r):
         return tuple((v is None, repr(v)) for v in r)
