@@ -129,3 +129,68 @@ def test_throughput_stream_emits_closed_minutes(spark, tmp_path):
     out = jobs.read_stream_output(spark, str(tmp_path / "t"))
     assert out.columns == ["service", "env", "minute", "requests"]
     assert out.count() > 0
+
+
+def _in_order_deliveries():
+    """Made-up deliveries whose records arrive in event-time order within each series."""
+    base = dt.datetime(2026, 3, 4, 10, 0, 0)
+    files = []
+    for f in range(4):
+        lines = []
+        for i in range(40):
+            n = f * 40 + i
+            ts = (base + dt.timedelta(seconds=30 * n)).isoformat()
+            service = "hot" if n % 3 else "cold"
+            rt = "NaN" if n % 29 == 0 else float(100 + (n * 17) % 40 + (900 if n % 23 == 0 else 0))
+            rt_text = '"NaN"' if rt == "NaN" else rt
+            lines.append(_line(n, ts, service=service).replace('"responseTime": 100.0',
+                                                                f'"responseTime": {rt_text}'))
+        files.append((f"landing/c/ordered-{f:03d}.jsonl", base + dt.timedelta(hours=f + 1), lines))
+    return files
+
+
+def test_streaming_scores_equal_batch_scores_for_ordered_input(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from loglens.functions.time import event_time
+    from loglens.operators.detection import score_series
+    from loglens.sources import json_lines
+
+    files = _in_order_deliveries()
+    _stage(tmp_path / "landing", files, 0, len(files) - 1)
+    jobs.start_scoring(spark, str(tmp_path / "landing"), str(tmp_path / "s"),
+                       str(tmp_path / "ck")).awaitTermination()
+    streamed = jobs.read_stream_output(spark, str(tmp_path / "s"), jobs.SCORED_STREAM_SCHEMA)
+    lines = spark.read.parquet(str(tmp_path / "landing"))
+    records = json_lines.records(json_lines.parse_lines(lines)).withColumn(
+        "responseTime", F.when(~F.isnan("responseTime"), F.col("responseTime"))
+    ).withColumn("_t", event_time(F.col("timestamp")))
+    batch = score_series(records, "_t", split=False)
+    cols = ["log_id", "mean_rt", "std_rt", "z_score", "is_anomaly", "prev_rt", "delta", "is_spike"]
+
+    def rows(df):
+        out = {}
+        for r in df.select(*cols).collect():
+            out[r.log_id] = tuple(None if v is None else round(float(v), 6) for v in r[1:])
+        return out
+
+    got, want = rows(streamed), rows(batch)
+    assert got == want and len(got) == 160
+
+
+def test_watermarked_minutes_equal_batch_counts(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from loglens.functions.time import event_time
+    from loglens.sources import json_lines
+
+    files = _in_order_deliveries()
+    _stage(tmp_path / "landing", files, 0, len(files) - 1)
+    jobs.start_throughput(spark, str(tmp_path / "landing"), str(tmp_path / "t"),
+                          str(tmp_path / "ck"), lateness="1 minute").awaitTermination()
+    emitted = {(r.service, r.minute): r.requests
+               for r in jobs.read_stream_output(spark, str(tmp_path / "t")).collect()}
+    records = json_lines.records(json_lines.parse_lines(spark.read.parquet(str(tmp_path / "landing"))))
+    counts = records.groupBy("service", F.date_trunc("minute", event_time(F.col("timestamp"))).alias("m")).count()
+    batch = {(r.service, r.m): r["count"] for r in counts.collect()}
+    assert emitted and all(batch[k] == v for k, v in emitted.items())
