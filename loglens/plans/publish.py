@@ -57,9 +57,17 @@ def _published_metrics_path(spark: SparkSession, folder: str) -> str:
 
 
 def _published_anomalies_path(spark: SparkSession, folder: str) -> str:
+    """Store the anomaly rows, then publish them from the stored copy.
+
+    The range partitioning of the publication samples its input first, so it
+    reads the small stored table instead of running the detector twice.
+    """
     use_utc(spark)
-    path = f"{new_work_folder(spark, 'published')}/anomalies"
-    publish_anomalies(detect_anomalies(scored(tables.request_logs(spark, folder))), path)
+    work = new_work_folder(spark, "published")
+    found = detect_anomalies(scored(tables.request_logs(spark, folder)))
+    found.select(*PUBLISHED_ANOMALY_COLUMNS).write.mode("overwrite").parquet(f"{work}/found")
+    path = f"{work}/anomalies"
+    publish_anomalies(spark.read.schema(PUBLISHED_ANOMALY_SCHEMA).parquet(f"{work}/found"), path)
     return path
 
 

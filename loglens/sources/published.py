@@ -34,7 +34,8 @@ def write_partitioned(
 
     Rows are range-partitioned on the partition columns (then ``spread_col``,
     when given, so one large partition value spans several tasks) and sorted
-    within each task, so every task writes few, large files.
+    within each task, so every task writes few, large files.  Range
+    partitioning samples its input first, so pass a stored or cheap input.
     """
     cols = [F.col(c) for c in partition_cols]
     if spread_col is not None:
