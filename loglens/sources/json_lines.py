@@ -48,9 +48,13 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when(c["is_object"], F.lit("record"))
         .otherwise(F.lit("bad"))
     )
-    fields = [
-        F.when(kind == "record", c["typed"][f]).alias(f) for f in RECORD_FIELDS
-    ]
+    fields = [F.when(kind == "record", c["typed"][f]).alias(f) for f in RECORD_FIELDS]
+    # The reader also turns the strings "Infinity" and "-Infinity" into numbers;
+    # only "NaN" is accepted as text, so infinite latencies become NULL.
+    rt = c["typed"]["responseTime"]
+    fields[RECORD_FIELDS.index("responseTime")] = F.when(
+        (kind == "record") & (F.isnan(rt) | (F.abs(rt) != F.lit(float("inf")))), rt
+    ).alias("responseTime")
     return lines.select(*lines.columns, kind.alias("_kind"), *fields)
 
 

@@ -21,6 +21,8 @@ LINES = [
     "[1, 2]",
     '"just text"',
     '{"log_id": 6, "message": "caf\\u00e9 \\u2603"}',
+    '{"log_id": 7, "responseTime": "Infinity", "statusCode": 99999999999}',
+    '{"log_id": 8, "responseTime": 120000.0, "statusCode": 0}',
 ]
 
 
@@ -33,7 +35,9 @@ def _parsed(spark):
 def test_records_and_quarantine(spark):
     parsed = _parsed(spark)
     recs = {r.line_no: r for r in json_lines.records(parsed).collect()}
-    assert sorted(recs) == [1, 2, 3, 4, 10]
+    assert sorted(recs) == [1, 2, 3, 4, 10, 11, 12]
+    assert recs[11].responseTime is None and recs[11].statusCode is None
+    assert recs[12].responseTime == 120000.0 and recs[12].statusCode == 0
     assert recs[1].responseTime == 12.5 and recs[1].statusCode == 200 and recs[1].env == "prod"
     assert math.isnan(recs[2].responseTime) and recs[2].statusCode is None
     assert recs[2].service == "12" and recs[2].env == '{"k":1}'
@@ -43,7 +47,7 @@ def test_records_and_quarantine(spark):
     bad = sorted(r.line_no for r in json_lines.bad_lines(parsed).collect())
     assert bad == [5, 8, 9]
     counts = json_lines.line_counts(parsed).first()
-    assert tuple(counts) == (len(LINES), 5, 3)
+    assert tuple(counts) == (len(LINES), 7, 3)
 
 
 def test_records_keep_declared_columns(spark):
