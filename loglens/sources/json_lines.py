@@ -81,15 +81,19 @@ def line_counts(parsed: DataFrame) -> DataFrame:
     )
 
 
-def read_json_files(spark: SparkSession, path: str, infer: bool = False) -> DataFrame:
-    """Read JSON-lines files.  Declared landed schema by default; inference on request.
-
-    With inference, one text value turns a whole column into strings and broken
-    lines add a ``_corrupt_record`` column.
+def read_json_files(
+    spark: SparkSession, path: str, infer: bool = False, schema: T.StructType = LANDED_SCHEMA
+) -> DataFrame:
+    """Read JSON-lines files with a declared schema (landed records by default).
+
+    ``infer=True`` lets the reader infer names and types instead: one text
+    value then turns a whole column into strings and broken lines add a
+    ``_corrupt_record`` column.  With a declared schema a wrongly typed field
+    is NULL, a broken line gives a row of NULLs and blank lines give no row.
     """
     reader = spark.read.option("mode", "PERMISSIVE")
     if not infer:
-        reader = reader.schema(LANDED_SCHEMA).option(
+        reader = reader.schema(schema).option(
             "timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
         )
     return reader.json(path)
