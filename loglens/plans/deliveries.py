@@ -3,7 +3,10 @@ stored daily metrics table up to date with them.
 
 The landed table is a Parquet folder.  A merge writes the new table beside the
 old one and swaps the two folders, so readers never see a half-written table;
-the replaced folder is kept as ``<landed>.replaced-<run_id>``.
+the replaced folder is kept as ``<landed>.replaced-<run_id>``.  Merged tables
+are partitioned by ``event_date`` (the UTC date of the parsed event time), so a
+job that needs a few dates, such as the daily metrics update, reads only
+those folders.  Readers accept both layouts.
 """
 
 from __future__ import annotations
@@ -28,8 +31,22 @@ DAILY_SCHEMA = T.StructType(
 QUARANTINE_SCHEMA = "file_name string, line_no bigint, arrived_at timestamp_ntz, line string"
 
 
+# Landed table as stored after a merge: the record columns plus the date folder.
+DATED_LANDED_SCHEMA = T.StructType(
+    LANDED_SCHEMA.fields + [T.StructField("event_date", T.StringType())]
+)
+# Tasks each date is spread over when a merged table is written.
+DATE_SPREAD = 8
+
+
+def read_landed_dated(spark: SparkSession, landed_path: str) -> DataFrame:
+    """Landed records with ``event_date`` (NULL for a table not yet partitioned by date)."""
+    return spark.read.schema(DATED_LANDED_SCHEMA).parquet(landed_path)
+
+
 def read_landed(spark: SparkSession, landed_path: str) -> DataFrame:
-    return spark.read.schema(LANDED_SCHEMA).parquet(landed_path)
+    """Landed records with the ten record columns."""
+    return read_landed_dated(spark, landed_path).select(*LANDED_FIELDS)
 
 
 def quarantine_bad_lines(spark: SparkSession, parsed: DataFrame, quarantine_path: str) -> None:
@@ -42,8 +59,16 @@ def quarantine_bad_lines(spark: SparkSession, parsed: DataFrame, quarantine_path
 
 
 def _swap_in(spark: SparkSession, merged: DataFrame, landed_path: str, run_id: str) -> None:
+    """Write ``merged`` partitioned by event date beside the landed table, then swap."""
     fresh = f"{landed_path}.merge-{run_id}"
-    merged.write.mode("errorifexists").parquet(fresh)
+    dated = merged.withColumn("event_date", event_date(event_time(F.col("timestamp"))))
+    spread = F.pmod(F.xxhash64("log_id"), F.lit(DATE_SPREAD))
+    (
+        dated.repartition(F.col("event_date"), spread)
+        .write.mode("errorifexists")
+        .partitionBy("event_date")
+        .parquet(fresh)
+    )
     replace_folder(spark, fresh, landed_path, run_id)
 
 
@@ -90,8 +115,10 @@ def update_daily_metrics(
 
     The newly added records are materialised once (they are delivery-sized);
     their event dates decide which date partitions of the daily table are
-    recomputed from the merged table and rewritten.  A repeated delivery adds
-    no records, touches no date and rewrites nothing.
+    recomputed from the merged table and rewritten.  The merged table is
+    partitioned by event date and semi-joined with the small set of touched
+    dates, so dynamic partition pruning reads only those dates.  A repeated
+    delivery adds no records, touches no date and rewrites nothing.
     """
     use_utc(spark)
     run_id = new_run_id()
@@ -106,7 +133,7 @@ def update_daily_metrics(
     )
     kept = dedup.deduplicate_logs(landed.where(F.col("log_id").isNotNull()))
     _swap_in(spark, kept.unionByName(fresh), landed_path, run_id)
-    merged = read_landed(spark, landed_path)
-    recomputed = reports.daily_metrics(merged).join(bounded_broadcast(touched), "date", "left_semi")
-    write_daily(recomputed, daily_path)
+    dates = bounded_broadcast(touched.select(F.col("date").alias("event_date")))
+    merged = read_landed_dated(spark, landed_path).join(dates, "event_date", "left_semi")
+    write_daily(reports.daily_metrics(merged.select(*LANDED_FIELDS)), daily_path)
     return read_daily(spark, daily_path)

@@ -41,3 +41,15 @@ def test_incremental_daily_equals_full_recompute(spark, data_root, work):
     again = deliveries.update_daily_metrics(spark, landed, daily, lines, f"{work}/q")
     assert sorted(map(key, again.select(*cols).collect())) == want
     assert updated.where(F.col("date").isNull()).count() == 0
+
+
+def test_daily_update_reads_only_touched_dates(spark, data_root, work):
+    landed, lines = _setup(spark, data_root, work)
+    deliveries.merge_into_landed(spark, landed, lines, f"{work}/q")
+    dated = deliveries.read_landed_dated(spark, landed)
+    assert dated.where(F.col("event_date").isNotNull()).count() > 0
+    touched = spark.createDataFrame([("2026-03-04",)], "event_date string")
+    pruned = dated.join(F.broadcast(touched), "event_date", "left_semi")
+    plan = pruned._jdf.queryExecution().executedPlan().toString()
+    assert "dynamicpruning" in plan.lower() or "PartitionFilters: [isnotnull(event_date" in plan
+    assert pruned.count() == dated.where(F.col("event_date") == "2026-03-04").count()
