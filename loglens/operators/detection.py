@@ -37,6 +37,7 @@ divided so that its pieces hold about ``piece_rows`` rows each.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -56,6 +57,8 @@ DEFAULT_MAX_SERIES_ROWS = 4_000_000
 MAX_SERIES_TASKS = 2048
 
 _MIN_LONG = -(1 << 63)
+# Widest piece, in tie-break values or microseconds, that keeps key arithmetic in a long.
+_MAX_SPAN = 1 << 62
 
 
 def max_abs_z(lookback: int) -> float:
@@ -87,7 +90,7 @@ def score_series(
     spike_ratio: float = SPIKE_RATIO,
     split: bool | str = "auto",
     bucket_seconds: int | None = None,
-    null_time_span: int = DEFAULT_NULL_TIME_SPAN,
+    null_time_span: int | None = None,
     max_series_rows: int = DEFAULT_MAX_SERIES_ROWS,
     piece_rows: int = DEFAULT_PIECE_ROWS,
 ) -> DataFrame:
@@ -97,8 +100,9 @@ def score_series(
     gives one output row.  ``split=False`` runs one plain window per series,
     ``split=True`` always splits series, and ``"auto"`` measures the largest
     series first (one aggregation job) and splits only when it exceeds
-    ``max_series_rows``.  ``bucket_seconds`` fixes the piece width; by default
-    it is derived from the measurement and ``piece_rows``.
+    ``max_series_rows``.  ``bucket_seconds`` fixes the piece width and
+    ``null_time_span`` the tie-break range of a piece of rows without event
+    time; by default both are derived from the measurement and ``piece_rows``.
     """
     if lookback < 1:
         raise ValueError("lookback must be at least 1")
@@ -112,19 +116,25 @@ def score_series(
     order = [F.col(time_col).asc_nulls_first(), F.col(tie_col).asc_nulls_first()]
     cols = src.columns
     profile = None
-    if split == "auto" or (split and bucket_seconds is None):
-        profile = busiest_series(df, keys, time_col)
+    if split == "auto" or (split and (bucket_seconds is None or null_time_span is None)):
+        profile = busiest_series(df, keys, time_col, tie_col)
     if split == "auto":
-        split = profile[0] > max_series_rows
+        split = profile.rows > max_series_rows
     if split and bucket_seconds is None:
-        rows, span, _ = profile
-        bucket_seconds = max(1, int(span * piece_rows / max(rows, 1)))
+        bucket_seconds = min(
+            max(1, profile.span * piece_rows // max(profile.rows, 1)), _MAX_SPAN // 1_000_000
+        )
+    if split and null_time_span is None:
+        null_time_span = DEFAULT_NULL_TIME_SPAN
+        if profile.null_rows:
+            wanted = profile.null_span * piece_rows // profile.null_rows
+            null_time_span = min(max(1, wanted), _MAX_SPAN)
     if not split:
         if profile is not None:
             # About one task per series, so idle cores pick up the next series
             # instead of a few tasks holding several series each.
             tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-            src = src.repartition(max(tasks, min(profile[2], MAX_SERIES_TASKS)), *keys)
+            src = src.repartition(max(tasks, min(profile.series, MAX_SERIES_TASKS)), *keys)
         w = Window.partitionBy(*keys).orderBy(*order)
         out = src.select(
             *cols,
@@ -198,25 +208,47 @@ def score_series(
     return _finish(settled.unionByName(heads), threshold, spike_ratio)
 
 
+class SeriesProfile(NamedTuple):
+    """Shape of the input, measured before choosing how to window it."""
+
+    rows: int  # rows of the series with the most rows
+    span: int  # its event-time span in seconds, at least 1
+    series: int  # number of series
+    null_rows: int  # most rows without event time in one series
+    null_span: int  # range of tie-break values of those rows, at least 1
+
+
 def busiest_series(
-    df: DataFrame, keys: Sequence[str], time_col: str
-) -> tuple[int, int, int]:
-    """Rows and time span (seconds, at least 1) of the busiest series, and the series count.
+    df: DataFrame, keys: Sequence[str], time_col: str, tie_col: str = "log_id"
+) -> SeriesProfile:
+    """Profile the series in one aggregation with map-side partial results.
 
-    One aggregation with map-side partial results; only one row per series
-    reaches the final step.
+    Only one row per series reaches the final step, and one row reaches the
+    Spark driver.
     """
     t = F.unix_seconds(F.col(time_col))
+    untimed = F.when(t.isNull(), F.col(tie_col))
     per_series = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"), (F.max(t) - F.min(t)).alias("span")
+        F.count(F.lit(1)).alias("n"),
+        (F.max(t) - F.min(t)).alias("span"),
+        F.count_if(t.isNull()).alias("nn"),
+        F.try_subtract(F.max(untimed), F.min(untimed)).alias("nspan"),
     )
     found = per_series.agg(
-        F.max(F.struct("n", "span")).alias("top"), F.count(F.lit(1)).alias("series")
+        F.max(F.struct("n", "span")).alias("top"),
+        F.max(F.struct("nn", "nspan")).alias("untimed"),
+        F.count(F.lit(1)).alias("series"),
     ).first()
-    top = found["top"]
+    top, untimed_top = found["top"], found["untimed"]
     if top is None:
-        return 0, 1, 0
-    return int(top["n"]), max(1, int(top["span"] or 0)), int(found["series"])
+        return SeriesProfile(0, 1, 0, 0, 1)
+    return SeriesProfile(
+        rows=int(top["n"]),
+        span=max(1, int(top["span"] or 0)),
+        series=int(found["series"]),
+        null_rows=int(untimed_top["nn"]),
+        null_span=max(1, int(untimed_top["nspan"] or _MAX_SPAN)),
+    )
 
 
 def _finish(df: DataFrame, threshold: float, spike_ratio: float) -> DataFrame:

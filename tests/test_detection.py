@@ -104,8 +104,11 @@ def test_split_equals_plain_on_landed_logs(spark, data_root, tables):
     logs = spark.read.parquet(str(data_root / tables / "request_logs.parquet"))
     src = logs.withColumn("_t", event_time(F.col("timestamp")))
     plain = score_series(src, "_t", split=False)
+    expected = _scored_rows(plain)
     split = score_series(src, "_t", split=True, bucket_seconds=600, null_time_span=1 << 40)
-    assert _scored_rows(split) == _scored_rows(plain)
+    assert _scored_rows(split) == expected
+    adaptive = score_series(src, "_t", split=True, piece_rows=300)
+    assert _scored_rows(adaptive) == expected
 
 
 def test_scored_plan_has_no_python(spark, data_root):
