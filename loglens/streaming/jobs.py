@@ -83,20 +83,27 @@ def start_ingest(
     def land(batch: DataFrame, batch_id: int) -> None:
         parsed = json_lines.parse_lines(batch).persist()
         try:
-            first = dedup.first_delivery(json_lines.records(parsed))
-            if path_exists(spark, landed):
+            firsts = dedup.first_delivery(json_lines.records(parsed)).persist()
+            first = firsts
+            bounds = first.agg(F.min("log_id"), F.max("log_id")).first()
+            if path_exists(spark, landed) and bounds[0] is not None:
+                # Only ids inside this batch's range can match; the range filter
+                # reaches the Parquet reader, whose row-group statistics skip
+                # the rest of the (log_id-sorted) earlier batches.
                 earlier = (
                     spark.read.schema(LANDED_STREAM_SCHEMA).parquet(landed)
                     .where(F.col("batch_id") < batch_id)
+                    .where(F.col("log_id").between(bounds[0], bounds[1]))
                     .select("log_id")
                 )
                 first = first.join(earlier, "log_id", "left_anti")
-            first.select(*LANDED_STREAM_COLUMNS).write.mode("overwrite").parquet(
-                _batch_folder(landed, batch_id)
-            )
+            first.select(*LANDED_STREAM_COLUMNS).sortWithinPartitions("log_id").write.mode(
+                "overwrite"
+            ).parquet(_batch_folder(landed, batch_id))
             json_lines.bad_lines(parsed).write.mode("overwrite").parquet(
                 _batch_folder(quarantine, batch_id)
             )
+            firsts.unpersist()
         finally:
             parsed.unpersist()
 
