@@ -1,0 +1,26 @@
+from pyspark.sql import functions as F
+
+from loglens.functions.time import event_time
+from loglens.schemas import RECORD_FIELDS
+from loglens.sources import json_lines
+from loglens.sources.synthetic import SERVICES, synthetic_logs
+
+
+def test_generation_is_deterministic_and_shaped(spark):
+    a = synthetic_logs(spark, 20_000, seed=7, partitions=4)
+    b = synthetic_logs(spark, 20_000, seed=7, partitions=9)
+    assert a.columns == RECORD_FIELDS
+    assert a.exceptAll(b).count() == 0 and a.count() == 20_000
+    shares = {r.level: r["count"] / 20_000 for r in a.groupBy("level").count().collect()}
+    assert abs(shares["INFO"] - 0.7) < 0.02 and abs(shares["ERROR"] - 0.1) < 0.02
+    assert {r.service for r in a.select("service").distinct().collect()} == set(SERVICES)
+    stats = a.agg(F.min("responseTime"), F.max("responseTime"),
+                  F.count_if(event_time(F.col("timestamp")).isNull())).first()
+    assert stats[0] >= 10.0 and stats[1] <= 2000.0 and stats[2] == 0
+
+
+def test_json_lines_round_trip(spark, work):
+    logs = synthetic_logs(spark, 5_000)
+    json_lines.write_json_files(logs, f"{work}/json", files=5)
+    back = json_lines.read_json_files(spark, f"{work}/json", schema=json_lines.RECORD_SCHEMA)
+    assert back.exceptAll(logs).count() == 0 and logs.exceptAll(back).count() == 0
