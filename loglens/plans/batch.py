@@ -59,6 +59,7 @@ def validate_log_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def record_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """One row: rows loaded, rows kept by cleaning and rows dropped."""
     return cleaning.record_counts(_logs(spark, folder))
 
 
@@ -82,63 +83,77 @@ def service_metrics_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def service_metrics_compact(spark: SparkSession, folder: str) -> DataFrame:
+    """Metrics per (service, env) from merged partial sums, without errorCount."""
     return metrics.service_metrics_compact(_logs(spark, folder))
 
 
 def metrics_by_service(spark: SparkSession, folder: str) -> DataFrame:
+    """Metrics per service across all environments."""
     return metrics.service_metrics(_logs(spark, folder), keys=("service",))
 
 
 def metrics_by_env(spark: SparkSession, folder: str) -> DataFrame:
+    """Metrics per environment across all services (PROD, 'prod ' and prod stay apart)."""
     return metrics.service_metrics(_logs(spark, folder), keys=("env",))
 
 
 def metrics_all_grains(spark: SparkSession, folder: str) -> DataFrame:
+    """Metrics per (service, env), per service, per env and overall, labelled by grain."""
     return metrics.metrics_all_grains(_logs(spark, folder))
 
 
 def request_counts_by_service(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests per service, counted over salted buckets so a hot series is spread out."""
     return metrics.salted_counts(
         _logs(spark, folder), key="service", buckets=8, salt_cols=["log_id", "received_at"]
     )
 
 
 def worst_error_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten (service, env) pairs with the highest rounded error rate, ranked."""
     return reports.worst_error_rates(metrics.service_metrics(_logs(spark, folder)))
 
 
 def metrics_on_cleaned_logs(spark: SparkSession, folder: str) -> DataFrame:
+    """Metrics per (service, env) after cleaning: envs normalised, unusable rows gone."""
     return metrics.service_metrics(cleaning.clean_logs(_logs(spark, folder)))
 
 
 def deduplicated_service_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Metrics per (service, env) counting each log id once."""
     return metrics.service_metrics(dedup.deduplicate_logs(_logs(spark, folder)))
 
 
 def hourly_service_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Metrics per service, cleaned env, event date and hour."""
     cleaned = cleaning.clean_logs(_logs(spark, folder))
     return reports.metrics_by(cleaned, ["service", "env", "date", "hour"])
 
 
 def daily_service_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Metrics per service, env and event date over raw rows with an event time."""
     return reports.daily_metrics(_logs(spark, folder))
 
 
 def error_rate_by_hour_of_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Metrics per service and UTC hour of day, all days pooled."""
     ts = event_time(F.col("timestamp"))
     hourly = _logs(spark, folder).withColumn("hour", event_hour(ts)).where(ts.isNotNull())
     return reports.metrics_by(hourly, ["service", "hour"])
 
 
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per series and event date: rows, rows received over an hour late, and their share."""
     return reports.late_arrivals(with_event_time(_logs(spark, folder)), EVENT_TIME)
 
 
 def throughput_per_minute(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests and requests per second per series and minute of event time."""
     return reports.throughput_per_minute(with_event_time(_logs(spark, folder)), EVENT_TIME)
 
 
 def peak_minute_per_series(spark: SparkSession, folder: str) -> DataFrame:
+    """The busiest minute of each series (earliest on ties)."""
     return reports.peak_minute(throughput_per_minute(spark, folder))
 
 
@@ -148,10 +163,12 @@ def series_skew_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_latency_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate p50, p95 and p99 latency per series, with the exact latency count."""
     return reports.latency_quantiles(_logs(spark, folder))
 
 
 def approx_distinct_hosts(spark: SparkSession, folder: str) -> DataFrame:
+    """HyperLogLog estimate of distinct hosts per series."""
     return reports.distinct_hosts(_logs(spark, folder))
 
 
@@ -159,22 +176,27 @@ def approx_distinct_hosts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def label_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows with a label from the six-code status table; unlisted and NULL codes drop out."""
     return enrichment.label_status(_logs(spark, folder))
 
 
 def label_status_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Every row with the catalog's label, class and retry flag (NULL when unknown)."""
     return enrichment.label_with_catalog(_logs(spark, folder), tables.status_codes(spark, folder))
 
 
 def unknown_status_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Status codes missing from the catalog, with request and series counts."""
     return enrichment.unknown_status_codes(_logs(spark, folder), tables.status_codes(spark, folder))
 
 
 def latency_by_status_class(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests, mean and max latency per series and status class."""
     return enrichment.latency_by_status_class(label_status_catalog(spark, folder))
 
 
 def status_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests per series, status class and label, with each label's share of the series."""
     return enrichment.status_breakdown(label_status_catalog(spark, folder))
 
 
@@ -200,6 +222,7 @@ def latency_spikes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latency_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """Every row with both rolling z-score and spike scores."""
     return scored(_logs(spark, folder)).select(*FLAG_COLUMNS)
 
 
@@ -214,26 +237,31 @@ def _rank_order(first):
 
 
 def top_anomalies(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The ``k`` strongest anomalies by |z|, ranked with a deterministic tie-break."""
     found = detect_anomalies(scored(_logs(spark, folder)))
     ranked = reports.top_k(found, _rank_order(F.abs(F.col("z_score")).desc()), k)
     return ranked.select("rank", "log_id", "service", "env", "responseTime", "timestamp", "z_score")
 
 
 def top_spikes(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The ``k`` largest request-to-request rises, ranked with a deterministic tie-break."""
     found = detect_spikes(scored(_logs(spark, folder)))
     ranked = reports.top_k(found, _rank_order(F.col("delta").desc()), k)
     return ranked.select("rank", "log_id", "service", "env", "responseTime", "prev_rt", "delta")
 
 
 def flag_counts_by_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, anomalies, spikes and the anomaly share per series."""
     return reports.flag_counts(scored(_logs(spark, folder)))
 
 
 def anomalies_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Anomaly counts and the largest |z| per series and hour of event time."""
     return reports.anomalies_by_hour(detect_anomalies(scored(_logs(spark, folder))), EVENT_TIME)
 
 
 def anomalies_on_cleaned_logs(spark: SparkSession, folder: str) -> DataFrame:
+    """Anomalies found on cleaned logs (normalised envs, parsed times)."""
     cleaned = cleaning.clean_logs(_logs(spark, folder))
     flagged = detect_anomalies(scored(cleaned, time_col="timestamp"))
     return flagged.select(
@@ -243,6 +271,7 @@ def anomalies_on_cleaned_logs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def anomalies_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
+    """Every row scored with each log id counted once."""
     unique = dedup.deduplicate_logs(_logs(spark, folder))
     return scored(unique).select(
         "log_id", "service", "env", "responseTime", "timestamp",
@@ -254,6 +283,7 @@ def anomalies_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deduplicate_logs(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per log id; redelivered copies are identical, so any copy is kept."""
     return dedup.deduplicate_logs(_logs(spark, folder))
 
 
@@ -265,6 +295,7 @@ def export_json_lines(spark: SparkSession, folder: str, files: int = 10) -> Data
 
 
 def rebalance_logs(spark: SparkSession, folder: str, files: int = 8) -> DataFrame:
+    """Landed rows rewritten as ``files`` near-equal Parquet files, read back."""
     out = f"{new_work_folder(spark, 'rebalance_logs')}/logs"
     layout.rebalance(_logs(spark, folder), files).write.mode("overwrite").parquet(out)
     return spark.read.schema(LANDED_SCHEMA).parquet(out)

@@ -46,6 +46,7 @@ def read_published_metrics(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_published_anomalies(spark: SparkSession, path: str) -> DataFrame:
+    """Published anomaly rows with their declared schema."""
     return read_partitioned(spark, path, PUBLISHED_ANOMALY_SCHEMA)
 
 
@@ -72,40 +73,48 @@ def _published_anomalies_path(spark: SparkSession, folder: str) -> str:
 
 
 def publish_metrics_partitioned(spark: SparkSession, folder: str) -> DataFrame:
+    """Service metrics published partitioned by service then env, read back."""
     path = _published_metrics_path(spark, folder)
     return read_published_metrics(spark, path).select(*PUBLISHED_METRICS_ORDER)
 
 
 def publish_anomalies_partitioned(spark: SparkSession, folder: str) -> DataFrame:
+    """Anomaly rows published partitioned by service then env, read back."""
     path = _published_anomalies_path(spark, folder)
     return read_partitioned(spark, path, PUBLISHED_ANOMALY_SCHEMA)
 
 
 def read_published_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """The published metrics tree read with its declared schema and column order."""
     return read_published_metrics(spark, _published_metrics_path(spark, folder))
 
 
 def slice_metrics(spark: SparkSession, folder: str, service: str = DEFAULT_SERVICE,
                   env: str = DEFAULT_ENV) -> DataFrame:
+    """Published metrics of one service and environment; only that slice's folders are read."""
     return reports.slice_rows(read_published_tables(spark, folder), service, env)
 
 
 def slice_anomalies(spark: SparkSession, folder: str, service: str = DEFAULT_SERVICE,
                     env: str = DEFAULT_ENV) -> DataFrame:
+    """Published anomalies of one service and environment; only that slice's folders are read."""
     return reports.slice_rows(publish_anomalies_partitioned(spark, folder), service, env)
 
 
 def dimension_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Services and environments to pick from, numbered in byte order."""
     return reports.dimension_values(read_published_tables(spark, folder))
 
 
 def slice_kpis(spark: SparkSession, folder: str, service: str = DEFAULT_SERVICE,
                env: str = DEFAULT_ENV) -> DataFrame:
+    """Total requests, mean latency and mean error rate of one slice."""
     return reports.slice_kpis(slice_metrics(spark, folder, service, env))
 
 
 def anomaly_trend(spark: SparkSession, folder: str, service: str = DEFAULT_SERVICE,
                   env: str = DEFAULT_ENV) -> DataFrame:
+    """Event time and latency of one slice's anomalies, numbered in time order."""
     points = slice_anomalies(spark, folder, service, env).withColumn(
         "event_time", event_time(F.col("timestamp"))
     )
