@@ -38,11 +38,32 @@ def merge_deliveries(landed: DataFrame, records: DataFrame) -> DataFrame:
 
     Landed rows win; a delivered id that is not landed yet adds its first
     delivered record with ``received_at`` set to the file's arrival time.
-    Records without ``log_id`` are left out.
+    Records without ``log_id`` are left out.  Landed rows and deliveries are
+    unioned and reduced per id by a min over (source, arrival, file, line), so
+    the whole upsert is one shuffle with map-side partial results.
     """
-    kept = deduplicate_logs(landed.where(F.col("log_id").isNotNull()))
-    fresh = new_records(landed, records)
-    return kept.select(*LANDED_FIELDS).unionByName(fresh.select(*LANDED_FIELDS))
+    payload = [c for c in LANDED_FIELDS if c != "log_id"]
+    order = ["_src", "arrived_at", "file_name", "line_no"]
+    kept = landed.where(F.col("log_id").isNotNull()).select(
+        "log_id",
+        F.lit(0).alias("_src"),
+        F.lit(None).cast("timestamp_ntz").alias("arrived_at"),
+        F.lit(None).cast("string").alias("file_name"),
+        F.lit(None).cast("long").alias("line_no"),
+        *payload,
+    )
+    delivered = records.where(F.col("log_id").isNotNull()).select(
+        "log_id",
+        F.lit(1).alias("_src"),
+        "arrived_at",
+        "file_name",
+        "line_no",
+        *[F.col("arrived_at").alias(c) if c == "received_at" else F.col(c) for c in payload],
+    )
+    best = kept.unionByName(delivered).groupBy("log_id").agg(
+        F.min(F.struct(*order, *payload)).alias("_best")
+    )
+    return best.select("log_id", *[F.col(f"_best.{c}").alias(c) for c in payload])
 
 
 def new_records(landed: DataFrame, records: DataFrame) -> DataFrame:
