@@ -130,12 +130,18 @@ def score_series(
             wanted = profile.null_span * piece_rows // profile.null_rows
             null_time_span = min(max(1, wanted), _MAX_SPAN)
     if not split:
+        part = keys
         if profile is not None:
+            if profile.hashes_unique:
+                # One 64-bit series id instead of the text keys keeps the window's
+                # sort on numbers; the profile proved the ids tell all series apart.
+                src = src.withColumn("_sid", F.xxhash64(*keys))
+                part = ["_sid"]
             # About one task per series, so idle cores pick up the next series
             # instead of a few tasks holding several series each.
             tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-            src = src.repartition(max(tasks, min(profile.series, MAX_SERIES_TASKS)), *keys)
-        w = Window.partitionBy(*keys).orderBy(*order)
+            src = src.repartition(max(tasks, min(profile.series, MAX_SERIES_TASKS)), *part)
+        w = Window.partitionBy(*part).orderBy(*order)
         out = src.select(
             *cols,
             F.avg("_v").over(w.rowsBetween(-lookback, 0)).alias("mean_rt"),
@@ -216,6 +222,7 @@ class SeriesProfile(NamedTuple):
     series: int  # number of series
     null_rows: int  # most rows without event time in one series
     null_span: int  # range of tie-break values of those rows, at least 1
+    hashes_unique: bool  # whether a 64-bit hash of the keys tells all series apart
 
 
 def busiest_series(
@@ -238,23 +245,25 @@ def busiest_series(
         F.max(F.struct("n", "span")).alias("top"),
         F.max(F.struct("nn", "nspan")).alias("untimed"),
         F.count(F.lit(1)).alias("series"),
+        F.count_distinct(F.xxhash64(*keys)).alias("hashes"),
     ).first()
     top, untimed_top = found["top"], found["untimed"]
     if top is None:
-        return SeriesProfile(0, 1, 0, 0, 1)
+        return SeriesProfile(0, 1, 0, 0, 1, True)
     return SeriesProfile(
         rows=int(top["n"]),
         span=max(1, int(top["span"] or 0)),
         series=int(found["series"]),
         null_rows=int(untimed_top["nn"]),
         null_span=max(1, int(untimed_top["nspan"] or _MAX_SPAN)),
+        hashes_unique=int(found["hashes"]) == int(found["series"]),
     )
 
 
 def _finish(df: DataFrame, threshold: float, spike_ratio: float) -> DataFrame:
     s = _scores(F.col("_v"), F.col("mean_rt"), F.col("std_rt"), F.col("prev_rt"),
                 threshold, spike_ratio)
-    return df.withColumns(s).drop("_v")
+    return df.withColumns(s).drop("_v", "_sid")
 
 
 def detect_anomalies(scored: DataFrame) -> DataFrame:

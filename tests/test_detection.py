@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loglens.functions.time import event_time
-from loglens.operators.detection import score_series
+from loglens.operators.detection import busiest_series, score_series
 from loglens.plans.logs import scored
 
 SCHEMA = "service string, env string, log_id long, ts timestamp, responseTime double"
@@ -115,3 +115,23 @@ def test_scored_plan_has_no_python(spark, data_root):
     logs = spark.read.parquet(str(data_root / "sf0.001" / "request_logs.parquet"))
     plan = scored(logs, split=True)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_auto_mode_equals_plain_window(spark, data_root):
+    logs = spark.read.parquet(str(data_root / "odd" / "request_logs.parquet"))
+    src = logs.withColumn("_t", event_time(F.col("timestamp")))
+    plain = score_series(src, "_t", split=False)
+    auto = score_series(src, "_t")
+    assert "_sid" not in auto.columns and auto.columns == plain.columns
+    assert _scored_rows(auto) == _scored_rows(plain)
+
+
+def test_colliding_series_hashes_fall_back_to_keys(spark):
+    # Made-up keys whose 64-bit hashes coincide: NULL skips a field in the hash.
+    rows = [(None, "prod", i, 1_700_000_000 + i, float(i % 7)) for i in range(30)]
+    rows += [("prod", None, 100 + i, 1_700_000_000 + i, float(i % 5 + 50)) for i in range(30)]
+    df = spark.createDataFrame(
+        rows, "service string, env string, log_id long, t long, responseTime double"
+    ).withColumn("ts", F.timestamp_seconds("t"))
+    assert not busiest_series(df, ["service", "env"], "ts").hashes_unique
+    assert _scored_rows(score_series(df, "ts")) == _scored_rows(score_series(df, "ts", split=False))
