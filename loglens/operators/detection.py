@@ -150,6 +150,11 @@ def score_series(
         )
         return _finish(out, threshold, spike_ratio)
 
+    part = keys
+    if profile is not None and profile.hashes_unique:
+        src = src.withColumn("_sid", F.xxhash64(*keys))
+        cols = src.columns
+        part = ["_sid"]
     micros = F.unix_micros(F.col(time_col))
     width = F.lit(int(bucket_seconds) * 1_000_000)
     span = F.lit(int(null_time_span))
@@ -167,7 +172,7 @@ def score_series(
             ),
         }
     )
-    piece = [*keys, "_b1", "_b2"]
+    piece = [*part, "_b1", "_b2"]
     w_piece = Window.partitionBy(*piece).orderBy(*order)
     frame = w_piece.rowsBetween(-lookback, 0)
     local = bucketed.select(
@@ -185,9 +190,9 @@ def score_series(
 
     # Position of each piece inside its series: prefix sum of piece sizes.
     sizes = bucketed.groupBy(*piece).agg(F.count(F.lit(1)).alias("_n"))
-    w_series = Window.partitionBy(*keys).orderBy("_b1", "_b2")
+    w_series = Window.partitionBy(*part).orderBy("_b1", "_b2")
     offsets = sizes.select(
-        *[F.col(k).alias(f"_k_{k}") for k in keys],
+        *[F.col(k).alias(f"_k_{k}") for k in part],
         F.col("_b1").alias("_ob1"),
         F.col("_b2").alias("_ob2"),
         F.coalesce(
@@ -196,13 +201,13 @@ def score_series(
     )
     edges = local.where(
         (F.col("_rn") <= lookback) | (F.col("_rn") > F.col("_cnt") - lookback)
-    ).select(*cols, *piece[len(keys):], "_rn")
-    cond = [edges[k].eqNullSafe(offsets[f"_k_{k}"]) for k in keys]
+    ).select(*cols, *piece[len(part):], "_rn")
+    cond = [edges[k].eqNullSafe(offsets[f"_k_{k}"]) for k in part]
     cond += [edges["_b1"] == offsets["_ob1"], edges["_b2"] == offsets["_ob2"]]
     placed = edges.join(offsets, cond, "inner").withColumn(
         "_g", F.col("_offset") + F.col("_rn")
     )
-    w_pos = Window.partitionBy(*keys).orderBy("_g")
+    w_pos = Window.partitionBy(*part).orderBy("_g")
     rescored = placed.select(
         *cols,
         "_rn",
