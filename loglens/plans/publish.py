@@ -8,12 +8,12 @@ its own folders.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loglens.functions.time import event_time
-from loglens.operators import cleaning, metrics, reports
+from loglens.operators import metrics, reports
 from loglens.operators.detection import detect_anomalies
 from loglens.plans.logs import ENRICHED_COLUMNS, PUBLISHED_ANOMALY_COLUMNS, scored
 from loglens.plans.storage import commit_run, latest_run, new_run_id
@@ -130,7 +130,8 @@ def run_log_analysis(spark: SparkSession, logs: DataFrame, root: str) -> str:
     Tables go to ``<root>/runs/<run_id>/``: ``metrics``, ``enriched``,
     ``anomalies``, ``record_counts`` and the published trees
     ``published/metrics`` and ``published/anomalies``.  Each step reads the
-    previous step's stored output instead of recomputing it.  The run becomes
+    previous step's stored output instead of recomputing it, and the record
+    counts are observed while the metrics are computed.  The run becomes
     visible to readers only after every table is written, when its commit
     marker is created, so a failure never replaces an earlier publication with
     a partial one.
@@ -138,11 +139,21 @@ def run_log_analysis(spark: SparkSession, logs: DataFrame, root: str) -> str:
     use_utc(spark)
     run_id = new_run_id()
     out = f"{root}/runs/{run_id}"
-    metrics.service_metrics(logs).write.mode("overwrite").parquet(f"{out}/metrics")
+    seen = Observation("log_analysis_counts")
+    kept = event_time(F.col("timestamp")).isNotNull() & F.col("service").isNotNull()
+    observed = logs.observe(
+        seen, F.count(F.lit(1)).alias("rows_loaded"), F.count_if(kept).alias("rows_cleaned")
+    )
+    metrics.service_metrics(observed).write.mode("overwrite").parquet(f"{out}/metrics")
+    counts = seen.get
+    loaded, cleaned = int(counts["rows_loaded"]), int(counts["rows_cleaned"])
+    spark.createDataFrame(
+        [(loaded, cleaned, loaded - cleaned)],
+        "rows_loaded bigint, rows_cleaned bigint, rows_dropped bigint",
+    ).write.mode("overwrite").parquet(f"{out}/record_counts")
     scored(logs).select(*ENRICHED_COLUMNS).write.mode("overwrite").parquet(f"{out}/enriched")
     enriched = spark.read.schema(ENRICHED_SCHEMA).parquet(f"{out}/enriched")
     detect_anomalies(enriched).write.mode("overwrite").parquet(f"{out}/anomalies")
-    cleaning.record_counts(logs).write.mode("overwrite").parquet(f"{out}/record_counts")
     publish_metrics(spark.read.schema(METRICS_SCHEMA).parquet(f"{out}/metrics"),
                     f"{out}/published/metrics")
     publish_anomalies(spark.read.schema(ENRICHED_SCHEMA).parquet(f"{out}/anomalies"),

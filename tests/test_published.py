@@ -70,3 +70,12 @@ def test_log_analysis_commits_a_whole_run(spark, data_root, work):
     published = publish.read_published_metrics(
         spark, publish.committed_table(spark, work, "published/metrics"))
     assert published.agg(F.sum("totalLogs")).first()[0] == logs.count()
+
+
+def test_log_analysis_record_counts_match_the_query(spark, data_root, work):
+    from loglens.operators import cleaning
+
+    logs = spark.read.parquet(str(data_root / "odd" / "request_logs.parquet"))
+    publish.run_log_analysis(spark, logs, work)
+    stored = spark.read.parquet(publish.committed_table(spark, work, "record_counts")).first()
+    assert tuple(stored) == tuple(cleaning.record_counts(logs).first())
