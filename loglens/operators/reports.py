@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglens.functions.numeric import latency, mean2, share
+from loglens.functions.numeric import exact, latency, mean2, round2, share
 from loglens.functions.time import event_date, event_time
 from loglens.operators.metrics import metric_aggs, with_error_rate
 
@@ -236,3 +236,72 @@ def series_skew(logs: DataFrame) -> DataFrame:
         share(-F.col("_top.neg"), F.col("rows")).alias("top_host_share"),
     )
 
+
+def host_latency_outliers(
+    logs: DataFrame, time_col: str, factor: float = 2.0, min_requests: int = 5
+) -> DataFrame:
+    """Hosts whose hourly mean latency exceeds their series' hourly mean by ``factor``.
+
+    Per (service, env, hour of event time, host) with at least ``min_requests``
+    latencies: the host's mean and the whole series' mean in that hour (both
+    exact, shown rounded to 2 decimals) and their unrounded ratio.  Two
+    aggregations and a join of their small results; rows without event time,
+    host or latency are left out.
+    """
+    rt = latency(F.col("responseTime"))
+    timed = logs.where(F.col(time_col).isNotNull()).withColumns(
+        {"hour_start": F.date_trunc("hour", F.col(time_col)), "_rt": exact(rt)}
+    )
+    per_host = timed.where(F.col("host").isNotNull()).groupBy(
+        "service", "env", "hour_start", "host"
+    ).agg(F.count("_rt").alias("requests"), F.avg("_rt").alias("_host_mean"))
+    per_series = timed.groupBy("service", "env", "hour_start").agg(
+        F.avg("_rt").alias("_series_mean")
+    )
+    keys = ["service", "env", "hour_start"]
+    cond = [per_host[k].eqNullSafe(per_series[k]) for k in keys]
+    joined = per_host.join(per_series, cond).select(
+        *[per_host[k] for k in keys], "host", "requests", "_host_mean", "_series_mean"
+    )
+    ratio = F.col("_host_mean").cast("double") / F.col("_series_mean").cast("double")
+    found = joined.where(
+        (F.col("requests") >= min_requests) & (F.col("_series_mean") > 0) & (ratio > factor)
+    )
+    return found.select(
+        *keys,
+        "host",
+        "requests",
+        round2(F.col("_host_mean").cast("double")).alias("host_mean"),
+        round2(F.col("_series_mean").cast("double")).alias("series_mean"),
+        ratio.alias("ratio"),
+    )
+
+
+def deliveries_per_folder(parsed_lines: DataFrame, landed_ids: DataFrame) -> DataFrame:
+    """Per delivery folder and arrival date: files, lines, bad lines, records, redeliveries.
+
+    The folder is the delivered file's path without its file name.  A record
+    is a redelivery when its ``log_id`` is already in ``landed_ids``; the
+    check is a semi-join on the id, so both sides are shuffled by id once.
+    """
+    folder = F.regexp_extract(F.col("file_name"), r"^(.*)/[^/]*$", 1)
+    lines = parsed_lines.withColumns(
+        {"folder": folder, "arrival_date": F.date_format(F.col("arrived_at"), "yyyy-MM-dd")}
+    )
+    known = landed_ids.select("log_id").where(F.col("log_id").isNotNull()).distinct()
+    records = lines.where(F.col("_kind") == "record")
+    redelivered = records.join(known, "log_id", "left_semi").groupBy(
+        "folder", "arrival_date"
+    ).agg(F.count(F.lit(1)).alias("redelivered"))
+    totals = lines.groupBy("folder", "arrival_date").agg(
+        F.count_distinct("file_name").alias("files"),
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("_kind") == "bad").alias("bad_lines"),
+        F.count_if(F.col("_kind") == "record").alias("records"),
+    )
+    joined = totals.join(redelivered, ["folder", "arrival_date"], "left")
+    return joined.select(
+        "folder", "arrival_date", "files", "lines", "bad_lines", "records",
+        F.coalesce(F.col("redelivered"), F.lit(0)).alias("redelivered"),
+    )
+

@@ -162,6 +162,18 @@ def series_skew_report(spark: SparkSession, folder: str) -> DataFrame:
     return reports.series_skew(_logs(spark, folder))
 
 
+def host_latency_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Hosts at least twice as slow as their series in an hour (5 or more requests)."""
+    return reports.host_latency_outliers(with_event_time(_logs(spark, folder)), EVENT_TIME)
+
+
+def deliveries_per_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Landing report per delivery folder and arrival date, with redelivered records."""
+    use_utc(spark)
+    parsed = json_lines.parse_lines(tables.log_lines(spark, folder))
+    return reports.deliveries_per_folder(parsed, tables.request_logs(spark, folder))
+
+
 def approx_latency_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate p50, p95 and p99 latency per series, with the exact latency count."""
     return reports.latency_quantiles(_logs(spark, folder))
