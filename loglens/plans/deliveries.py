@@ -125,7 +125,8 @@ def update_daily_metrics(
     parsed = json_lines.parse_lines(lines)
     quarantine_bad_lines(spark, parsed, quarantine_path)
     landed = read_landed(spark, landed_path)
-    fresh = cut_lineage(dedup.new_records(landed, json_lines.records(parsed)).select(*LANDED_FIELDS))
+    added = dedup.new_records(landed, json_lines.records(parsed))
+    fresh = cut_lineage(added.select(*LANDED_FIELDS))
     touched = cut_lineage(
         fresh.select(event_date(event_time(F.col("timestamp"))).alias("date"))
         .where(F.col("date").isNotNull())

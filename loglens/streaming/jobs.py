@@ -447,7 +447,9 @@ def start_scoring(
     return _start(writer, checkpoint, available_now)
 
 
-def read_stream_output(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def read_stream_output(
+    spark: SparkSession, path: str, schema: T.StructType | None = None
+) -> DataFrame:
     """Rows committed by a file-sink stream (files of unfinished batches are ignored)."""
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(path)
