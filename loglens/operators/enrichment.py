@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.functions.numeric import latency, mean2
-from loglens.schemas import status_dimension
+from loglens.schemas import STATUS_DIMENSION, status_dimension
 
 # Largest catalog, in rows, that is broadcast to every task.
 MAX_BROADCAST_ROWS = 100_000
@@ -26,9 +26,14 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
 
 
 def label_status(df: DataFrame) -> DataFrame:
-    """Inner join with the six-code dimension; NULL and unlisted codes drop out."""
+    """Inner join with the six-code dimension; NULL and unlisted codes drop out.
+
+    The listed codes are also applied as a filter first, so it reaches the
+    Parquet reader and row groups without those codes are skipped.
+    """
     dim = F.broadcast(status_dimension(df.sparkSession))
-    return df.join(dim, on="statusCode", how="inner").select(*df.columns, "statusLabel")
+    listed = df.where(F.col("statusCode").isin([code for code, _ in STATUS_DIMENSION]))
+    return listed.join(dim, on="statusCode", how="inner").select(*df.columns, "statusLabel")
 
 
 def label_with_catalog(df: DataFrame, catalog: DataFrame) -> DataFrame:

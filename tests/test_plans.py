@@ -11,6 +11,7 @@ def _plan(df):
 def test_six_code_labels_are_broadcast(spark, data_root):
     plan = _plan(batch.label_status(spark, str(data_root / "sf0.001")))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert "PushedFilters: [In(statusCode, [200,400,401,403,404,500]" in plan
 
 
 def test_catalog_is_broadcast_after_size_check(spark, data_root):
