@@ -47,7 +47,8 @@ def replace_folder(spark: SparkSession, fresh: str, target: str, run_id: str) ->
     """Put ``fresh`` in place of ``target`` by two renames.
 
     The old ``target`` is kept beside it as ``<target>.replaced-<run_id>`` and
-    its path returned; nothing is deleted.
+    its path returned; nothing is deleted.  If the second rename fails, the old
+    table is moved back, so ``target`` is never left missing.
     """
     fs, tpath = _fs(spark, target)
     _, fpath = _fs(spark, fresh)
@@ -58,5 +59,7 @@ def replace_folder(spark: SparkSession, fresh: str, target: str, run_id: str) ->
         if not fs.rename(tpath, bpath):
             raise OSError(f"could not move {target} aside")
     if not fs.rename(fpath, tpath):
+        if backup is not None:
+            fs.rename(bpath, tpath)
         raise OSError(f"could not move {fresh} to {target}")
     return backup

@@ -53,3 +53,16 @@ def test_daily_update_reads_only_touched_dates(spark, data_root, work):
     plan = pruned._jdf.queryExecution().executedPlan().toString()
     assert "dynamicpruning" in plan.lower() or "PartitionFilters: [isnotnull(event_date" in plan
     assert pruned.count() == dated.where(F.col("event_date") == "2026-03-04").count()
+
+
+def test_failed_swap_keeps_the_old_table(spark, work):
+    from pathlib import Path
+
+    import pytest
+
+    from loglens.plans.storage import replace_folder
+
+    spark.range(3).write.parquet(f"{work}/table")
+    with pytest.raises(OSError):
+        replace_folder(spark, f"{work}/missing-fresh", f"{work}/table", "r1")
+    assert Path(f"{work}/table").exists() and spark.read.parquet(f"{work}/table").count() == 3
