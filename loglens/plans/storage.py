@@ -43,6 +43,14 @@ def latest_run(spark: SparkSession, root: str) -> str:
     return names[-1]
 
 
+def _rename(fs, src, dst) -> bool:
+    """Rename on the cluster file system; False when it fails or raises."""
+    try:
+        return bool(fs.rename(src, dst))
+    except Exception:
+        return False
+
+
 def replace_folder(spark: SparkSession, fresh: str, target: str, run_id: str) -> str | None:
     """Put ``fresh`` in place of ``target`` by two renames.
 
@@ -56,10 +64,10 @@ def replace_folder(spark: SparkSession, fresh: str, target: str, run_id: str) ->
     if fs.exists(tpath):
         backup = f"{target}.replaced-{run_id}"
         _, bpath = _fs(spark, backup)
-        if not fs.rename(tpath, bpath):
+        if not _rename(fs, tpath, bpath):
             raise OSError(f"could not move {target} aside")
-    if not fs.rename(fpath, tpath):
+    if not _rename(fs, fpath, tpath):
         if backup is not None:
-            fs.rename(bpath, tpath)
+            _rename(fs, bpath, tpath)
         raise OSError(f"could not move {fresh} to {target}")
     return backup
