@@ -116,10 +116,13 @@ def score_series(
     order = [F.col(time_col).asc_nulls_first(), F.col(tie_col).asc_nulls_first()]
     cols = src.columns
     profile = None
-    if split == "auto" or (split and (bucket_seconds is None or null_time_span is None)):
-        profile = busiest_series(df, keys, time_col, tie_col)
     if split == "auto":
+        profile = busiest_series(df, keys, time_col, tie_col, with_spans=False)
         split = profile.rows > max_series_rows
+        if split:
+            profile = None
+    if split and (bucket_seconds is None or null_time_span is None):
+        profile = busiest_series(df, keys, time_col, tie_col)
     if split and bucket_seconds is None:
         bucket_seconds = min(
             max(1, profile.span * piece_rows // max(profile.rows, 1)), _MAX_SPAN // 1_000_000
@@ -223,29 +226,38 @@ class SeriesProfile(NamedTuple):
     """Shape of the input, measured before choosing how to window it."""
 
     rows: int  # rows of the series with the most rows
-    span: int  # its event-time span in seconds, at least 1
+    span: int  # its event-time span in seconds, at least 1 (1 when not measured)
     series: int  # number of series
-    null_rows: int  # most rows without event time in one series
+    null_rows: int  # most rows without event time in one series (0 when not measured)
     null_span: int  # range of tie-break values of those rows, at least 1
     hashes_unique: bool  # whether a 64-bit hash of the keys tells all series apart
 
 
 def busiest_series(
-    df: DataFrame, keys: Sequence[str], time_col: str, tie_col: str = "log_id"
+    df: DataFrame,
+    keys: Sequence[str],
+    time_col: str,
+    tie_col: str = "log_id",
+    with_spans: bool = True,
 ) -> SeriesProfile:
     """Profile the series in one aggregation with map-side partial results.
 
     Only one row per series reaches the final step, and one row reaches the
-    Spark driver.
+    Spark driver.  ``with_spans=False`` measures row counts only, which needs
+    neither the event time nor the tie-break column.
     """
-    t = F.unix_seconds(F.col(time_col))
-    untimed = F.when(t.isNull(), F.col(tie_col))
-    per_series = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        (F.max(t) - F.min(t)).alias("span"),
-        F.count_if(t.isNull()).alias("nn"),
-        F.try_subtract(F.max(untimed), F.min(untimed)).alias("nspan"),
-    )
+    aggs = [F.count(F.lit(1)).alias("n")]
+    if with_spans:
+        t = F.unix_seconds(F.col(time_col))
+        untimed = F.when(t.isNull(), F.col(tie_col))
+        aggs += [
+            (F.max(t) - F.min(t)).alias("span"),
+            F.count_if(t.isNull()).alias("nn"),
+            F.try_subtract(F.max(untimed), F.min(untimed)).alias("nspan"),
+        ]
+    else:
+        aggs += [F.lit(0).cast("long").alias(c) for c in ("span", "nn", "nspan")]
+    per_series = df.groupBy(*keys).agg(*aggs)
     found = per_series.agg(
         F.max(F.struct("n", "span")).alias("top"),
         F.max(F.struct("nn", "nspan")).alias("untimed"),
