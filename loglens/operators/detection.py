@@ -55,6 +55,8 @@ DEFAULT_NULL_TIME_SPAN = 1 << 32
 DEFAULT_MAX_SERIES_ROWS = 4_000_000
 # Upper bound on tasks when each series is windowed whole.
 MAX_SERIES_TASKS = 2048
+# Fewest rows a task should get when series are spread over more tasks.
+MIN_ROWS_PER_TASK = 250_000
 
 _MIN_LONG = -(1 << 63)
 # Widest piece, in tie-break values or microseconds, that keeps key arithmetic in a long.
@@ -140,10 +142,13 @@ def score_series(
                 # sort on numbers; the profile proved the ids tell all series apart.
                 src = src.withColumn("_sid", F.xxhash64(*keys))
                 part = ["_sid"]
-            # About one task per series, so idle cores pick up the next series
-            # instead of a few tasks holding several series each.
+            # Up to one task per series, so idle cores pick up the next series
+            # instead of a few tasks holding several series each, but never
+            # tasks so small that scheduling and file output dominate.
             tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-            src = src.repartition(max(tasks, min(profile.series, MAX_SERIES_TASKS)), *part)
+            by_volume = profile.total // MIN_ROWS_PER_TASK
+            wanted = min(profile.series, MAX_SERIES_TASKS, by_volume)
+            src = src.repartition(max(tasks, wanted), *part)
         w = Window.partitionBy(*part).orderBy(*order)
         out = src.select(
             *cols,
@@ -231,6 +236,7 @@ class SeriesProfile(NamedTuple):
     null_rows: int  # most rows without event time in one series (0 when not measured)
     null_span: int  # range of tie-break values of those rows, at least 1
     hashes_unique: bool  # whether a 64-bit hash of the keys tells all series apart
+    total: int = 0  # rows in all series
 
 
 def busiest_series(
@@ -263,6 +269,7 @@ def busiest_series(
         F.max(F.struct("nn", "nspan")).alias("untimed"),
         F.count(F.lit(1)).alias("series"),
         F.count_distinct(F.xxhash64(*keys)).alias("hashes"),
+        F.sum("n").alias("total"),
     ).first()
     top, untimed_top = found["top"], found["untimed"]
     if top is None:
@@ -274,6 +281,7 @@ def busiest_series(
         null_rows=int(untimed_top["nn"]),
         null_span=max(1, int(untimed_top["nspan"] or _MAX_SPAN)),
         hashes_unique=int(found["hashes"]) == int(found["series"]),
+        total=int(found["total"] or 0),
     )
 
 
