@@ -9,8 +9,8 @@ exact copies count once:
    position each.  By the pigeonhole principle every pair that differs in at
    most 19 of the 50 positions shares a key; a pair at exactly 75 % overlap,
    which differs in 12.5 positions on average, is missed about once in 20,000.
-2. Members of a bucket are first paired with the bucket's smallest member only.
-   Confirmed pairs are contracted to components, which settles dense groups.
+2. Members of a bucket are first paired with the first and the previous member
+   only.  Confirmed pairs are contracted to components, which settles dense groups.
 3. What is left are bucket members in different components.  These are compared
    by their full signatures inside the join, so only likely pairs leave it.
 4. Every pair is confirmed on the full shingle sets before it links anything.
@@ -24,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loglens.llm.common import stored, table
@@ -37,8 +37,13 @@ OVERLAP = 75
 _HASHES = 256
 _CHUNK = 5
 _CHUNKS = 10
-#: Signature positions that may differ in a candidate pair: 3.8 deviations above the mean at 75 % overlap.
-_MAX_DIFFERENT = 90
+#: Bits of each minimum kept for comparing signatures, and the longs that hold one of them for all minima.
+_PLANES = 4
+_LONGS = _HASHES // 64
+#: Positions that may differ there: 3.8 deviations above the mean at 75 % overlap.
+_MAX_DIFFERENT = 86
+#: The same for the first 64 positions, 4.7 deviations above; it spares most pairs the full comparison.
+_MAX_DIFFERENT_EARLY = 31
 
 _random = np.random.default_rng(7)
 _FACTORS = _random.integers(0, 2**32, _HASHES, dtype=np.uint32) | np.uint32(1)
@@ -90,6 +95,12 @@ def index_keys(sign: np.ndarray) -> np.ndarray:
     return keys.ravel().view(np.int64)
 
 
+def packed_signature(sign: np.ndarray) -> np.ndarray:
+    """The lowest bits of all minima as longs: a plane for each of ``_PLANES`` bits."""
+    planes = sign >> np.arange(_PLANES, dtype=np.uint16)[:, None] & np.uint16(1)
+    return np.packbits(planes.astype(np.uint8), axis=1).reshape(-1).view(np.int64)
+
+
 def _features(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
     for texts in batches:
         rows = []
@@ -97,18 +108,17 @@ def _features(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
             hashes = shingle_hashes(text)
             if len(hashes):
                 sign = signature(hashes)
-                # One byte per position is enough to compare signatures.
-                packed = (sign & 0xFF).astype(np.uint8).tobytes()
-                rows.append((xxhash.xxh3_128_digest(hashes.tobytes()), len(hashes), index_keys(sign), packed))
+                digest = xxhash.xxh3_128_digest(hashes.tobytes())
+                rows.append((digest, len(hashes), index_keys(sign), packed_signature(sign)))
             else:
                 rows.append((None, 0, None, None))
-        yield pd.DataFrame(rows, columns=["node", "n_shingles", "keys", "sign"])
+        yield pd.DataFrame(rows, columns=["digest", "n_shingles", "keys", "sign"])
 
 
 def _sets(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
     for texts in batches:
         sets = [shingle_hashes(t).tobytes() for t in texts]
-        yield pd.DataFrame({"node": [xxhash.xxh3_128_digest(s) for s in sets], "hashes": sets})
+        yield pd.DataFrame({"found": [xxhash.xxh3_128_digest(s) for s in sets], "hashes": sets})
 
 
 def _overlap_enough(left: pd.Series, right: pd.Series) -> pd.Series:
@@ -124,39 +134,36 @@ def _overlap_enough(left: pd.Series, right: pd.Series) -> pd.Series:
     return pd.Series([enough(a, b) for a, b in zip(left, right)], dtype=bool)
 
 
-def _signatures_near(left: pd.Series, right: pd.Series) -> pd.Series:
-    a = np.frombuffer(b"".join(left), np.uint8).reshape(-1, _HASHES)
-    b = np.frombuffer(b"".join(right), np.uint8).reshape(-1, _HASHES)
-    return pd.Series(np.count_nonzero(a != b, axis=1) <= _MAX_DIFFERENT)
-
+def _may_overlap(a: str, b: str) -> Column:
+    """Whether two sets, given by columns ``<prefix>.sign`` and ``<prefix>.n_shingles``, are worth a full comparison."""
 
-def _different(a: Column, b: Column) -> Column:
-    """Positions in which two signatures, packed as arrays of longs, differ."""
-    low = F.lit(0x0101010101010101)
+    def different(words: range) -> Column:
+        total = F.lit(0)
+        for word in words:
+            bits = F.lit(0).cast("long")
+            for plane in range(0, _PLANES * _LONGS, _LONGS):
+                x, y = F.col(f"{a}.sign")[plane + word], F.col(f"{b}.sign")[plane + word]
+                bits = bits.bitwiseOR(x.bitwiseXOR(y))
+            total = total + F.bit_count(bits)
+        return total
 
-    def count(x: Column, y: Column) -> Column:
-        bits = x.bitwiseXOR(y)
-        for shift in (4, 2, 1):
-            bits = bits.bitwiseOR(F.shiftrightunsigned(bits, shift))
-        return F.bit_count(bits.bitwiseAND(low))
-
-    total = F.lit(0)
-    for i in range(_HASHES // 8):
-        total = total + count(a[i], b[i])
-    return total
+    n, m = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
+    sizes = (100 * n >= OVERLAP * m) & (100 * m >= OVERLAP * n)
+    return sizes & (different(range(1)) <= _MAX_DIFFERENT_EARLY) & (different(range(_LONGS)) <= _MAX_DIFFERENT)
 
 
 def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
-    """Pairs (a, b) of nodes whose full shingle sets overlap enough."""
+    """Pairs (a, b) of nodes whose full shingle sets overlap enough (a stored table)."""
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    wanted = stored(nodes.join(wanted, "node", "left_semi").select("doc_key"), "wanted-sets")
-    texts = docs.select("text", _document_key(docs).alias("doc_key")).join(wanted, "doc_key", "left_semi")
-    as_sets = F.pandas_udf(_sets, "node binary, hashes binary")
-    sets = stored(texts.select(as_sets("text").alias("s")).select("s.*").dropDuplicates(["node"]), "shingle-sets")
+    wanted = stored(nodes.join(wanted, "node").select("node", "digest", "doc_key"), "wanted-sets")
+    texts = docs.select("text", _document_key(docs).alias("doc_key")).join(wanted, "doc_key")
+    as_sets = F.pandas_udf(_sets, "found binary, hashes binary")
+    sets = texts.select("node", "digest", as_sets("text").alias("s")).where("digest = s.found")
+    sets = stored(sets.select("node", "s.hashes").dropDuplicates(["node"]), "shingle-sets")
     left = sets.select(F.col("node").alias("a"), F.col("hashes").alias("x"))
     right = sets.select(F.col("node").alias("b"), F.col("hashes").alias("y"))
     enough = F.pandas_udf(_overlap_enough, "boolean")
-    return pairs.join(left, "a").join(right, "b").where(enough("x", "y")).select("a", "b")
+    return stored(pairs.join(left, "a").join(right, "b").where(enough("x", "y")).select("a", "b"), "links")
 
 
 def _document_key(docs: DataFrame) -> Column:
@@ -171,72 +178,60 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     stay together; a NULL doc_id never leads a group that has another one.
     """
     docs = docs.select("doc_id", "text")
-    features = F.pandas_udf(_features, "node binary, n_shingles long, keys array<long>, sign binary")
+    features = F.pandas_udf(_features, "digest binary, n_shingles long, keys array<long>, sign array<long>")
     featured = docs.select("doc_id", _document_key(docs).alias("doc_key"), features("text").alias("f"))
     featured = stored(featured.select("doc_id", "doc_key", "f.*"), "signatures")
-    sets = featured.where("node is not null")
-    nodes = stored(
-        sets.groupBy("node").agg(
-            F.min("doc_id").alias("doc_id"), F.min("doc_key").alias("doc_key"), F.min_by("sign", "doc_key").alias("sign")
-        ),
-        "nodes",
-    )
-    # The index holds each distinct set once.
-    first = sets.join(nodes.select("node", "doc_key"), ["node", "doc_key"], "left_semi").dropDuplicates(["node"])
-    index = stored(first.select("node", F.explode("keys").alias("key")), "index")
-
-    heads = index.groupBy("key").agg(F.min("node").alias("a"), F.count("*").alias("n")).where("n > 1")
-    heads = stored(heads.select("key", "a"), "bucket-heads")
-    star = index.join(heads, "key").where("a <> node").select("a", F.col("node").alias("b")).distinct()
-    signs = nodes.select("node", "sign")
-    near = (
-        star.join(signs.withColumnsRenamed({"node": "a", "sign": "x"}), "a")
-        .join(signs.withColumnsRenamed({"node": "b", "sign": "y"}), "b")
-        .where(F.pandas_udf(_signatures_near, "boolean")("x", "y"))
-        .select("a", "b")
-    )
-    links = stored(_confirmed(stored(near, "star-pairs"), nodes, docs), "links")
+
+    # A node is a distinct shingle set; its number is fixed once stored.
+    sets = featured.where("digest is not null")
+    leader = F.min(F.struct("doc_key", "n_shingles", "sign", "keys")).alias("s")
+    nodes = sets.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), leader)
+    nodes = stored(nodes.select(F.monotonically_increasing_id().alias("node"), "digest", "doc_id", "s.*"), "nodes")
+    index = stored(nodes.select("node", F.explode("keys").alias("key")), "index")
+
+    # Each member of a bucket meets the first member and the one before it.
+    ahead = Window.partitionBy("key").orderBy("node").rowsBetween(Window.unboundedPreceding, -1)
+    partners = F.array_distinct(F.array(F.first("node").over(ahead), F.last("node").over(ahead)))
+    star = index.select(F.col("node").alias("b"), partners.alias("a")).where("a[0] is not null")
+    star = star.select(F.explode("a").alias("a"), "b").distinct()
+    x, y = nodes.alias("x"), nodes.alias("y")
+    star = star.join(x.select("x.node", "x.sign", "x.n_shingles").alias("x"), F.col("a") == F.col("x.node"))
+    star = star.join(y.select("y.node", "y.sign", "y.n_shingles").alias("y"), F.col("b") == F.col("y.node"))
+    links = _confirmed(stored(star.where(_may_overlap("x", "y")).select("a", "b"), "near-pairs"), nodes, docs)
 
     roots = connected_components(links)
-    links = links.union(stored(_confirmed(_across(index, heads, roots, signs), nodes, docs), "links"))
+    links = links.union(_confirmed(_across(index, nodes, roots), nodes, docs))
     roots = connected_components(links)
 
-    root = F.coalesce("root", "node")
-    placed = nodes.select("node", "doc_id").join(roots, "node", "left").select("node", "doc_id", root.alias("root"))
+    root = F.coalesce("root", "node").alias("root")
+    placed = nodes.select("node", "digest", "doc_id").join(roots, "node", "left").select("digest", "doc_id", root)
     leaders = placed.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    groups = stored(placed.join(leaders, "root").select("node", "component_id"), "groups")
-    result = featured.select("doc_id", "n_shingles", "node").join(groups, "node", "left")
+    groups = stored(placed.join(leaders, "root").select("digest", "component_id"), "groups")
+    result = featured.select("doc_id", "n_shingles", "digest").join(groups, "digest", "left")
     component = F.coalesce("component_id", "doc_id")
     return result.select(
         "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept")
     )
 
 
-def _across(index: DataFrame, heads: DataFrame, roots: DataFrame, signs: DataFrame) -> DataFrame:
-    """Likely pairs that share a bucket but not yet a component."""
-    members = stored(
-        index.join(heads.select("key"), "key", "left_semi")
-        .join(roots, "node", "left")
-        .select("key", "node", F.coalesce("root", "node").alias("root")),
-        "bucket-members",
-    )
+def _across(index: DataFrame, nodes: DataFrame, roots: DataFrame) -> DataFrame:
+    """Likely pairs that share a bucket but not yet a component, each once."""
+    members = index.join(roots, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
+    members = stored(members, "bucket-members")
     mixed = members.groupBy("key").agg(F.min("root").alias("l"), F.max("root").alias("h")).where("l <> h").select("key")
-    longs = F.transform(
-        F.sequence(F.lit(0), F.lit(_HASHES // 8 - 1)),
-        lambda i: F.conv(F.hex(F.substring("sign", i * 8 + 1, F.lit(8))), 16, -10).cast("long"),
-    )
-    open_members = stored(
-        members.join(mixed, "key", "left_semi").join(signs.select("node", longs.alias("sign")), "node"), "open-members"
-    )
-    a, b = open_members.alias("a"), open_members.alias("b")
-    likely = (
+    members = members.join(mixed, "key", "left_semi")
+    members = stored(members.join(nodes.select("node", "n_shingles", "sign", "keys"), "node"), "open-members")
+    a, b = members.alias("a"), members.alias("b")
+    pairs = a.join(
+        b,
         (F.col("a.key") == F.col("b.key"))
         & (F.col("a.node") < F.col("b.node"))
         & (F.col("a.root") != F.col("b.root"))
-        & (_different(F.col("a.sign"), F.col("b.sign")) <= _MAX_DIFFERENT)
+        & _may_overlap("a", "b")
+        # Of all buckets that a pair shares, the one with the smallest key reports it.
+        & (F.array_min(F.array_intersect("a.keys", "b.keys")) == F.col("a.key")),
     )
-    pairs = a.join(b, likely).select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
-    return stored(pairs.distinct(), "open-pairs")
+    return stored(pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")), "near-pairs")
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
