@@ -27,49 +27,61 @@ VOCABULARY = "word_bpe_49k.json"
 #: White space as Unicode defines it, for a character class.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Encoded words a worker remembers; beyond that it starts afresh.
-_REMEMBERED = 300_000
+_REMEMBERED = 1_000_000
 
 
-def merge_piece(symbols: list[str], ranks: dict[tuple[str, str], int]) -> list[str]:
-    """Merge adjacent symbols by rank, leftmost first among equals, until no pair has a rank."""
+def merge_piece(symbols: list[int], merges: dict[int, tuple[int, int]], size: int) -> list[int]:
+    """Merge adjacent symbols by rank, leftmost first among equals, until no pair can be merged.
+
+    ``merges`` maps ``left * size + right`` to the pair's rank and the merged symbol.
+    """
     count = len(symbols)
     if count < 2:
         return symbols
-    none = len(ranks) * count
+    none = len(merges) * count
     width = 1 << (count - 1).bit_length()
     # A node holds rank * count + position, so the minimum is the leftmost lowest-rank pair.
     tree = [none] * (2 * width)
+    merged = [0] * count
+    find = merges.get
     for i in range(count - 1):
-        rank = ranks.get((symbols[i], symbols[i + 1]))
-        if rank is not None:
-            tree[width + i] = rank * count + i
+        if pair := find(symbols[i] * size + symbols[i + 1]):
+            tree[width + i] = pair[0] * count + i
+            merged[i] = pair[1]
     for i in range(width - 1, 0, -1):
         a, b = tree[2 * i], tree[2 * i + 1]
         tree[i] = a if a < b else b
     after = list(range(1, count + 1))
     before = list(range(-1, count - 1))
-    while tree[1] < none:
-        i = tree[1] % count
+    while (least := tree[1]) < none:
+        i = least % count
         j = after[i]
-        symbols[i] += symbols[j]
-        symbols[j] = ""
+        symbols[i] = merged[i]
+        symbols[j] = -1
         k = after[i] = after[j]
         if k < count:
             before[k] = i
-        updates = [(j, None), (i, ranks.get((symbols[i], symbols[k])) if k < count else None)]
-        if before[i] >= 0:
-            updates.append((before[i], ranks.get((symbols[before[i]], symbols[i]))))
-        for leaf, rank in updates:
+        for leaf, right in ((j, count), (i, k), (before[i], i)):
+            if leaf < 0:
+                continue
+            pair = find(symbols[leaf] * size + symbols[right]) if right < count else None
             node = width + leaf
-            tree[node] = none if rank is None else rank * count + leaf
+            value = none
+            if pair:
+                value = pair[0] * count + leaf
+                merged[leaf] = pair[1]
+            if tree[node] == value:
+                continue
+            tree[node] = value
             while node > 1:
+                other = tree[node ^ 1]
+                if other < value:
+                    value = other
                 node >>= 1
-                a, b = tree[2 * node], tree[2 * node + 1]
-                least = a if a < b else b
-                if tree[node] == least:
+                if tree[node] == value:
                     break
-                tree[node] = least
-    return [s for s in symbols if s]
+                tree[node] = value
+    return [s for s in symbols if s >= 0]
 
 
 def _byte_letters() -> list[str]:
@@ -89,32 +101,36 @@ class WordEncoder(dict):
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         model = spec["model"]
-        self.vocabulary = model["vocab"]
-        self.ranks = {tuple(m if isinstance(m, list) else m.split(" ")): i for i, m in enumerate(model["merges"])}
-        self.ending = model["end_of_word_suffix"] or ""
-        self.letters = _byte_letters()
+        vocabulary = model["vocab"]
+        self.size = len(vocabulary)
+        self.tokens = {i: t for t, i in vocabulary.items()}
+        self.merges = {}
+        for rank, merge in enumerate(model["merges"]):
+            left, right = merge if isinstance(merge, list) else merge.split(" ")
+            self.merges[vocabulary[left] * self.size + vocabulary[right]] = rank, vocabulary[left + right]
+        letters = _byte_letters()
+        self.inner = [vocabulary[letter] for letter in letters]
+        self.last = [vocabulary[letter + (model["end_of_word_suffix"] or "")] for letter in letters]
         pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.split_word = regex.compile(pattern.replace(r"\s", _SPACE)).findall
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")").split
         self.split_text = regex.compile(f"[{_SPACE}]+").split
-        self.piece = lru_cache(_REMEMBERED // 3)(self._piece)
-
-    def _piece(self, piece: str) -> tuple[list[str], list[str]]:
-        symbols = [self.letters[b] for b in piece.encode()]
-        symbols[-1] += self.ending
-        tokens = [t for t in merge_piece(symbols, self.ranks) if t in self.vocabulary]
-        return [str(self.vocabulary[t]) for t in tokens], tokens
 
     def __missing__(self, word: str) -> tuple[int, str, str]:
         # Lower-casing goes letter by letter: a final capital sigma becomes a plain one.
-        plain = unicodedata.normalize("NFC", word).replace("Σ", "σ").lower()
-        ids, tokens = [], []
-        for piece in self.split_word(plain):
-            more = self.piece(piece)
-            ids += more[0]
-            tokens += more[1]
-        self[word] = found = (len(ids), " ".join(ids), " ".join(tokens))
+        plain = word if word.isascii() else unicodedata.normalize("NFC", word).replace("Σ", "σ")
+        pieces = self.split_word(plain.lower())
+        if pieces == [word]:
+            content = word.encode()
+            symbols = [self.inner[b] for b in content]
+            symbols[-1] = self.last[content[-1]]
+            ids = merge_piece(symbols, self.merges, self.size)
+            found = len(ids), " ".join(map(str, ids)), " ".join([self.tokens[i] for i in ids])
+        else:
+            parts = [self[p] for p in pieces]
+            found = sum(p[0] for p in parts), " ".join([p[1] for p in parts]), " ".join([p[2] for p in parts])
+        self[word] = found
         return found
 
     def encode(self, text: str) -> tuple[int, str, str]:

@@ -28,10 +28,11 @@ def test_words_of_any_kind_encode_as_the_library_does(library):
 
 
 def test_merges_are_leftmost_lowest_rank():
-    ranks = {("a", "a"): 1, ("aa", "a"): 0, ("b", "a"): 2}
-    assert bpe.merge_piece(list("aaaa"), ranks) == ["aaa", "a"]
-    assert bpe.merge_piece(list("ba"), ranks) == ["ba"]
-    assert bpe.merge_piece(["a"], ranks) == ["a"]
+    a, b, aa, aaa, ba = range(5)
+    merges = {a * 5 + a: (1, aa), aa * 5 + a: (0, aaa), b * 5 + a: (2, ba)}
+    assert bpe.merge_piece([a, a, a, a], merges, 5) == [aaa, a]
+    assert bpe.merge_piece([b, a], merges, 5) == [ba]
+    assert bpe.merge_piece([a], merges, 5) == [a]
 
 
 def test_documents(spark, work, library):
