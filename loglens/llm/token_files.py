@@ -33,7 +33,7 @@ _SHARD_CHARS = 4_000_000
 _PASSES = 4
 _RULES = 2000
 _LEAST = 24
-_REMEMBERED = 300_000
+_REMEMBERED = 1_000_000
 _SHARD = (
     "part int, number int, n_tokens long, doc_ids binary, nulls binary, codes binary, starts binary, "
     "end int, rules binary, lengths binary"
@@ -60,6 +60,17 @@ class ChunkEncoder:
         for found in self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False):
             yield np.array(found.ids, np.uint32).tobytes()
 
+    def _learn(self, words: list[str]) -> None:
+        """Encode words, each after a space, as one long text, and cut its ids where the words start."""
+        for at in range(0, len(words), 10_000):
+            some = words[at : at + 10_000]
+            found = self.tokenizer.encode(" " + " ".join(some), add_special_tokens=False)
+            starts = np.cumsum([0, *(len(w) + 1 for w in some)])
+            begins = np.fromiter((o[0] for o in found.offsets), np.int64, len(found.ids))
+            cuts = (4 * np.searchsorted(begins, starts)).tolist()
+            ids = np.array(found.ids, np.uint32).tobytes()
+            self.known.update((w, ids[a:b]) for w, a, b in zip(some, cuts, cuts[1:]))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as 32-bit integers."""
         split = [t.split(" ") for t in texts]
@@ -67,7 +78,7 @@ class ChunkEncoder:
             self.known = {}
         known = self.known
         new = [w for w in set().union(*(s[1:] for s in split)) - known.keys() if w and not (w[0].isspace() or w[-1].isspace())]
-        known.update(zip(new, self._encode([" " + w for w in new])))
+        self._learn(new)
         first = self._encode([s[0] for s in split])
         result = []
         for text, words, head in zip(texts, split, first):
