@@ -11,8 +11,8 @@ from loglens.schemas import LANDED_FIELDS, RECORD_FIELDS
 def deduplicate_logs(df: DataFrame, key: str = "log_id") -> DataFrame:
     """One row per key.  Copies of a key are identical, so any copy is kept.
 
-    Planned as a hash aggregate with a map-side partial step, so the few copies
-    of a key collapse before the shuffle.
+    Planned as a sort-based aggregate with a map-side partial step, so the few
+    copies of a key collapse before the shuffle.
     """
     return df.dropDuplicates([key])
 

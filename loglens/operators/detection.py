@@ -53,8 +53,6 @@ DEFAULT_PIECE_ROWS = 250_000
 DEFAULT_NULL_TIME_SPAN = 1 << 32
 # Largest series, in rows, that one task windows in the automatic mode.
 DEFAULT_MAX_SERIES_ROWS = 4_000_000
-# Upper bound on tasks when each series is windowed whole.
-MAX_SERIES_TASKS = 2048
 # Fewest rows a task should get when series are spread over more tasks.
 MIN_ROWS_PER_TASK = 250_000
 
@@ -147,7 +145,7 @@ def score_series(
             # tasks so small that scheduling and file output dominate.
             tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
             by_volume = profile.total // MIN_ROWS_PER_TASK
-            wanted = min(profile.series, MAX_SERIES_TASKS, by_volume)
+            wanted = min(profile.series, by_volume)
             src = src.repartition(max(tasks, wanted), *part)
         w = Window.partitionBy(*part).orderBy(*order)
         out = src.select(

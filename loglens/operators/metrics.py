@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglens.functions.numeric import exact, latency, mean2, pct, round2
+from loglens.functions.numeric import exact, latency, mean2, merged_mean2, pct
 
 ERROR_LEVEL = "ERROR"
 
@@ -68,7 +68,9 @@ def service_metrics_compact(df: DataFrame) -> DataFrame:
     rt = latency(F.col("responseTime"))
     partial = df.groupBy("service", "env").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.sum(exact(rt)).alias("rt_sum"),
+        F.sum(exact(rt)).alias("rt_exact"),
+        F.count(exact(rt)).alias("rt_exact_n"),
+        F.sum(rt).alias("rt_sum"),
         F.count(rt).alias("rt_n"),
         F.count_if(is_error(F.col("level"))).alias("errors"),
     )
@@ -76,9 +78,7 @@ def service_metrics_compact(df: DataFrame) -> DataFrame:
         "service",
         "env",
         F.col("rows").alias("totalLogs"),
-        round2(
-            F.when(F.col("rt_n") > 0, F.col("rt_sum") / F.col("rt_n")).cast("double")
-        ).alias(
+        merged_mean2(F.col("rt_exact"), F.col("rt_exact_n"), F.col("rt_sum"), F.col("rt_n")).alias(
             "avgResponseTime"
         ),
         pct(F.col("errors"), F.col("rows")).alias("errorRate"),

@@ -67,7 +67,7 @@ def partition_logs_by_date(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned logs stored partitioned by date then hour, read back."""
     cleaned = cleaning.clean_logs(_logs(spark, folder))
     out = f"{new_work_folder(spark, 'partition_logs_by_date')}/cleaned"
-    write_partitioned(cleaned, out, ("date", "hour"), spread_col="log_id")
+    write_partitioned(cleaned, out, ("date", "hour"))
     return read_partitioned(spark, out, CLEANED_SCHEMA, ("date", "hour"))
 
 

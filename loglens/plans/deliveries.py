@@ -35,8 +35,6 @@ QUARANTINE_SCHEMA = "file_name string, line_no bigint, arrived_at timestamp_ntz,
 DATED_LANDED_SCHEMA = T.StructType(
     LANDED_SCHEMA.fields + [T.StructField("event_date", T.StringType())]
 )
-# Tasks each date is spread over when a merged table is written.
-DATE_SPREAD = 8
 
 
 def read_landed_dated(spark: SparkSession, landed_path: str) -> DataFrame:
@@ -62,9 +60,8 @@ def _swap_in(spark: SparkSession, merged: DataFrame, landed_path: str, run_id: s
     """Write ``merged`` partitioned by event date beside the landed table, then swap."""
     fresh = f"{landed_path}.merge-{run_id}"
     dated = merged.withColumn("event_date", event_date(event_time(F.col("timestamp"))))
-    spread = F.pmod(F.xxhash64("log_id"), F.lit(DATE_SPREAD))
     (
-        dated.repartition(F.col("event_date"), spread)
+        dated.hint("rebalance", "event_date")  # large dates are split over several tasks
         .write.mode("errorifexists")
         .partitionBy("event_date")
         .parquet(fresh)
@@ -111,9 +108,12 @@ def update_daily_metrics(
     lines: DataFrame,
     quarantine_path: str,
 ) -> DataFrame:
-    """Merge a delivery, then recompute daily metrics only for the dates it touched.
+    """Merge a delivery, then recompute daily metrics only for the dates it changed.
 
-    The newly added records are materialised once (they are delivery-sized);
+    A date changes when it gains records or when the merge removes copies from
+    it.  The changed dates are noted beside the daily table before the merge and
+    ticked off after the update, so a run that was stopped in between is made up
+    for by the next one.  The newly added records are materialised once (they are delivery-sized);
     their event dates decide which date partitions of the daily table are
     recomputed from the merged table and rewritten.  The merged table is
     partitioned by event date and semi-joined with the small set of touched
@@ -127,14 +127,20 @@ def update_daily_metrics(
     landed = read_landed(spark, landed_path)
     added = dedup.new_records(landed, json_lines.records(parsed))
     fresh = cut_lineage(added.select(*LANDED_FIELDS))
-    touched = cut_lineage(
-        fresh.select(event_date(event_time(F.col("timestamp"))).alias("date"))
-        .where(F.col("date").isNotNull())
-        .distinct()
-    )
+    copied = landed.groupBy("log_id").agg(F.count("*").alias("n"), F.min("timestamp").alias("timestamp"))
+    changed = fresh.select("timestamp").union(copied.where("n > 1 or log_id is null").select("timestamp"))
+    changed = changed.select(event_date(event_time(F.col("timestamp"))).alias("date"), F.lit(run_id).alias("run"))
+    noted, ticked = f"{daily_path}.changed-dates", f"{daily_path}.updated-runs"
+    changed.where("date is not null").distinct().write.mode("append").parquet(noted)
+    touched = spark.read.schema("date string, run string").parquet(noted)
+    if path_exists(spark, ticked):
+        touched = touched.join(spark.read.schema("run string").parquet(ticked), "run", "left_anti")
+    runs = cut_lineage(touched.select("run").distinct())
+    touched = cut_lineage(touched.select("date").distinct())
     kept = dedup.deduplicate_logs(landed.where(F.col("log_id").isNotNull()))
     _swap_in(spark, kept.unionByName(fresh), landed_path, run_id)
     dates = bounded_broadcast(touched.select(F.col("date").alias("event_date")))
     merged = read_landed_dated(spark, landed_path).join(dates, "event_date", "left_semi")
     write_daily(reports.daily_metrics(merged.select(*LANDED_FIELDS)), daily_path)
+    runs.write.mode("append").parquet(ticked)
     return read_daily(spark, daily_path)

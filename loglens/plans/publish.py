@@ -37,7 +37,7 @@ def publish_metrics(metrics_df: DataFrame, path: str) -> None:
 
 def publish_anomalies(anomalies: DataFrame, path: str) -> None:
     """Publish anomaly rows partitioned by service then env, replacing ``path``."""
-    write_partitioned(anomalies.select(*PUBLISHED_ANOMALY_COLUMNS), path, spread_col="log_id")
+    write_partitioned(anomalies.select(*PUBLISHED_ANOMALY_COLUMNS), path)
 
 
 def read_published_metrics(spark: SparkSession, path: str) -> DataFrame:

@@ -4,7 +4,7 @@ A delivered line is parsed with the declared record schema, never inferred.
 ``log_id`` and ``statusCode`` take JSON integers and ``responseTime`` JSON
 numbers (the string ``"NaN"`` gives NaN); any other value in those fields gives
 NULL for that field only.  Text fields keep the string exactly, and a non-string
-value keeps its JSON text.  Unknown fields are ignored.
+value becomes compact JSON text, as Spark writes it (``1e3`` gives ``1000.0``).  Unknown fields are ignored.
 
 A line is a record when its text, ignoring surrounding white space, is one JSON
 object.  Blank lines are skipped; every other line is quarantined.
@@ -12,50 +12,40 @@ object.  Blank lines are skipped; every other line is quarantined.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loglens.functions.text import strip_ws
 from loglens.schemas import LANDED_SCHEMA, RECORD_FIELDS, RECORD_SCHEMA
 
-_CORRUPT = "_corrupt_record"
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
-_TYPED = T.StructType(RECORD_SCHEMA.fields + [T.StructField(_CORRUPT, T.StringType())])
-# Structure-only parse: every field as text, so only broken JSON is corrupt.
-_SHAPE = T.StructType(
-    [T.StructField(f, T.StringType()) for f in RECORD_FIELDS]
-    + [T.StructField(_CORRUPT, T.StringType())]
-)
-
-
-def _classify(line: Column) -> dict[str, Column]:
-    text = strip_ws(line)
-    typed = F.from_json(text, _TYPED, _PARSE_OPTIONS)
-    # A typed parse marks a record corrupt for broken JSON and for wrongly typed
-    # fields alike; the text-only parse tells the two apart.
-    shape_ok = F.from_json(text, _SHAPE, _PARSE_OPTIONS)[_CORRUPT].isNull()
-    looks_object = text.startswith("{") & text.endswith("}")
-    is_object = looks_object & F.when(typed[_CORRUPT].isNull(), F.lit(True)).otherwise(shape_ok)
-    return {"text": text, "typed": typed, "blank": text == "", "is_object": is_object}
+_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+_END = "~end"
+# A line is parsed as the first item of an array that a marker closes: text after
+# the object, or a second object, breaks the array or adds an item.
+_WRAPPED = T.ArrayType(T.StructType(RECORD_SCHEMA.fields + [T.StructField(_END, T.IntegerType())]))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Lines with ``_kind`` (``record``, ``blank`` or ``bad``) and the parsed fields."""
-    c = _classify(F.col("line"))
-    kind = (
-        F.when(c["blank"], F.lit("blank"))
-        .when(c["is_object"], F.lit("record"))
-        .otherwise(F.lit("bad"))
-    )
-    fields = [F.when(kind == "record", c["typed"][f]).alias(f) for f in RECORD_FIELDS]
+    text = strip_ws(F.col("line"))
+    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":1}}]'))
+    # Exploding the one result keeps later filters from being moved below the parse and repeating it.
+    once = F.explode(F.array(F.from_json(wrapped, _WRAPPED, _OPTIONS)))
+    parsed = lines.select(*lines.columns, text.alias("_text"), wrapped.alias("_wrapped"), once.alias("_p"))
+    record, rt = F.get("_p", F.lit(0)), F.get("_p", F.lit(0))["responseTime"]
+    one_object = F.col("_text").startswith("{") & (F.size("_p") == 2) & (F.get("_p", F.lit(1))[_END] == 1)
+    # A bare NaN is not JSON, the string "NaN" is; only a parse without that extension tells them apart.
+    strict = F.from_json("_wrapped", _WRAPPED, _OPTIONS | {"allowNonNumericNumbers": "false"})
+    valid = one_object & F.when(F.isnan(rt), strict.isNotNull()).otherwise(True)
+    kind = F.when(F.col("_text") == "", "blank").when(F.coalesce(valid, F.lit(False)), "record").otherwise("bad")
     # The reader also turns the strings "Infinity" and "-Infinity" into numbers;
     # only "NaN" is accepted as text, so infinite latencies become NULL.
-    rt = c["typed"]["responseTime"]
-    fields[RECORD_FIELDS.index("responseTime")] = F.when(
-        (kind == "record") & (F.isnan(rt) | (F.abs(rt) != F.lit(float("inf")))), rt
-    ).alias("responseTime")
-    return lines.select(*lines.columns, kind.alias("_kind"), *fields)
+    finite = F.isnan(rt) | (F.abs(rt) != F.lit(float("inf")))
+    parsed = parsed.select(*lines.columns, kind.alias("_kind"), record.alias("_r"), finite.alias("_finite"))
+    fields = {f: F.col("_kind") == "record" for f in RECORD_FIELDS}
+    fields["responseTime"] &= F.col("_finite")
+    return parsed.select(*lines.columns, "_kind", *(F.when(ok, F.col("_r")[f]).alias(f) for f, ok in fields.items()))
 
 
 def records(parsed: DataFrame) -> DataFrame:

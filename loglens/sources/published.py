@@ -12,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loglens.schemas import partitioned_schema
@@ -28,20 +27,15 @@ def write_partitioned(
     df: DataFrame,
     path: str,
     partition_cols: Sequence[str] = PUBLISH_KEYS,
-    spread_col: str | None = None,
 ) -> None:
     """Write ``df`` partitioned by ``partition_cols``, replacing ``path`` whole.
 
-    Rows are range-partitioned on the partition columns (then ``spread_col``,
-    when given, so one large partition value spans several tasks) and sorted
-    within each task, so every task writes few, large files.  Range
-    partitioning samples its input first, so pass a stored or cheap input.
+    Rows are dealt out by the partition columns, so every task writes few, large
+    files; adaptive execution splits a large partition value over several tasks.
+    The overwrite is static whatever the session says: no old partition stays.
     """
-    cols = [F.col(c) for c in partition_cols]
-    if spread_col is not None:
-        cols.append(F.col(spread_col))
-    laid_out = df.repartitionByRange(*cols).sortWithinPartitions(*partition_cols)
-    laid_out.write.mode("overwrite").partitionBy(*partition_cols).parquet(path)
+    writer = df.hint("rebalance", *partition_cols).write.mode("overwrite")
+    writer.option("partitionOverwriteMode", "static").partitionBy(*partition_cols).parquet(path)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from loglens.functions.numeric import exact, latency, pct, round2
+from loglens.functions.numeric import exact, latency, merged_mean2, pct
 from loglens.functions.time import event_time
 from loglens.operators import dedup
 from loglens.operators.detection import DEFAULT_LOOKBACK, DEFAULT_THRESHOLD, SPIKE_RATIO
@@ -147,8 +147,8 @@ def start_service_metrics(
 ) -> StreamingQuery:
     """Keep per-(service, env) metrics current in ``result`` as files arrive.
 
-    The aggregation state holds, per series, the row count, the exact latency
-    sum and count and the error count; every trigger rewrites the small result
+    The aggregation state holds, per series, the row count, the latency sums
+    and counts and the error count; every trigger rewrites the small result
     table from that state.
     """
     use_utc(spark)
@@ -157,7 +157,9 @@ def start_service_metrics(
     rt = latency(F.col("responseTime"))
     state = records.groupBy("service", "env").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.sum(exact(rt)).alias("rt_sum"),
+        F.sum(exact(rt)).alias("rt_exact"),
+        F.count(exact(rt)).alias("rt_exact_n"),
+        F.sum(rt).alias("rt_sum"),
         F.count(rt).alias("rt_n"),
         F.count_if(is_error(F.col("level"))).alias("errors"),
     )
@@ -167,8 +169,9 @@ def start_service_metrics(
             "service",
             "env",
             F.col("rows").alias("totalLogs"),
-            round2(F.when(F.col("rt_n") > 0, F.col("rt_sum") / F.col("rt_n")).cast("double"))
-            .alias("avgResponseTime"),
+            merged_mean2(F.col("rt_exact"), F.col("rt_exact_n"), F.col("rt_sum"), F.col("rt_n")).alias(
+                "avgResponseTime"
+            ),
             F.col("errors").alias("errorCount"),
             pct(F.col("errors"), F.col("rows")).alias("errorRate"),
         ).write.mode("overwrite").parquet(result)

@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from loglens.operators import reports
@@ -29,7 +30,7 @@ def test_merge_is_idempotent(spark, data_root, work):
 def test_incremental_daily_equals_full_recompute(spark, data_root, work):
     landed, lines = _setup(spark, data_root, work)
     daily = f"{work}/daily"
-    start = deliveries.read_landed(spark, landed).dropDuplicates(["log_id"])
+    start = deliveries.read_landed(spark, landed)  # copies are counted until a merge removes them
     deliveries.write_daily(reports.daily_metrics(start), daily, whole=True)
     updated = deliveries.update_daily_metrics(spark, landed, daily, lines, f"{work}/q")
     full = reports.daily_metrics(deliveries.read_landed(spark, landed))
@@ -43,6 +44,20 @@ def test_incremental_daily_equals_full_recompute(spark, data_root, work):
     assert updated.where(F.col("date").isNull()).count() == 0
 
 
+def test_small_delivery_and_stopped_run_leave_no_stale_date(spark, data_root, work, monkeypatch):
+    landed, lines = _setup(spark, data_root, work)
+    daily = f"{work}/daily"
+    deliveries.write_daily(reports.daily_metrics(deliveries.read_landed(spark, landed)), daily, whole=True)
+    one_day = lines.where("line like '%2026-03-04T%'")
+    with monkeypatch.context() as broken:
+        broken.setattr(deliveries, "write_daily", lambda *a: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            deliveries.update_daily_metrics(spark, landed, daily, one_day, f"{work}/q")
+    updated = deliveries.update_daily_metrics(spark, landed, daily, one_day, f"{work}/q")
+    full = reports.daily_metrics(deliveries.read_landed(spark, landed)).select(*updated.columns)
+    assert updated.exceptAll(full).count() == full.exceptAll(updated).count() == 0
+
+
 def test_daily_update_reads_only_touched_dates(spark, data_root, work):
     landed, lines = _setup(spark, data_root, work)
     deliveries.merge_into_landed(spark, landed, lines, f"{work}/q")

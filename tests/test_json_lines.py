@@ -23,6 +23,11 @@ LINES = [
     '{"log_id": 6, "message": "caf\\u00e9 \\u2603"}',
     '{"log_id": 7, "responseTime": "Infinity", "statusCode": 99999999999}',
     '{"log_id": 8, "responseTime": 120000.0, "statusCode": 0}',
+    '{"log_id": 1}{"log_id": 2}',
+    '{"log_id": 1} x }',
+    "{'log_id': 3}",
+    '{"responseTime": NaN}',
+    '{"log_id": 1},{"log_id": 2}',
 ]
 
 
@@ -45,9 +50,15 @@ def test_records_and_quarantine(spark):
     assert recs[4].log_id is None and recs[4].responseTime is None
     assert recs[10].message == "café ☃"
     bad = sorted(r.line_no for r in json_lines.bad_lines(parsed).collect())
-    assert bad == [5, 8, 9]
+    assert bad == [5, 8, 9, 13, 14, 15, 16, 17]
     counts = json_lines.line_counts(parsed).first()
-    assert tuple(counts) == (len(LINES), 7, 3)
+    assert tuple(counts) == (len(LINES), 7, 8)
+
+
+def test_each_line_is_parsed_once(spark):
+    plan = json_lines.records(_parsed(spark))._jdf.queryExecution().optimizedPlan().toString()
+    # One parse, and the check of bare NaN values in the filter and the projection.
+    assert plan.count("from_json") <= 3
 
 
 def test_records_keep_declared_columns(spark):

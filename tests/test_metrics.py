@@ -70,3 +70,11 @@ def test_compact_metrics_equal_plain_metrics(spark, data_root):
     compact = {tuple(r) for r in metrics.service_metrics_compact(logs).select(*cols).collect()}
     plain = {tuple(r) for r in metrics.service_metrics(logs).select(*cols).collect()}
     assert compact == plain
+
+
+def test_huge_and_infinite_latencies_stay_in_the_mean(spark):
+    rows = [("a", 1e30), ("a", 10.0), ("b", float("inf")), ("b", 10.0), ("c", 12.59), ("c", 12.6), ("d", None), ("d", float("nan"))]
+    logs = spark.createDataFrame([(s, "prod", "INFO", v) for s, v in rows], "service string, env string, level string, responseTime double")
+    want = {"a": 5e29, "b": float("inf"), "c": 12.6, "d": None}
+    for found in (metrics.service_metrics(logs), metrics.service_metrics_compact(logs)):
+        assert {r.service: r.avgResponseTime for r in found.collect()} == want

@@ -79,3 +79,16 @@ def test_log_analysis_record_counts_match_the_query(spark, data_root, work):
     publish.run_log_analysis(spark, logs, work)
     stored = spark.read.parquet(publish.committed_table(spark, work, "record_counts")).first()
     assert tuple(stored) == tuple(cleaning.record_counts(logs).first())
+
+
+def test_publication_replaces_old_partitions_in_any_session(spark, work):
+    from loglens.sources.published import write_partitioned
+
+    rows = lambda *names: spark.createDataFrame([(n, "prod", 1) for n in names], "service string, env string, n int")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        write_partitioned(rows("a", "b"), f"{work}/tree")
+        write_partitioned(rows("b"), f"{work}/tree")
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+    assert [r.service for r in spark.read.parquet(f"{work}/tree").collect()] == ["b"]
