@@ -15,19 +15,20 @@ import os
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import pandas as pd
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm.common import table
+from loglens.llm.common import short_batches, table
 
 VOCABULARY = "word_bpe_49k.json"
 #: White space as Unicode defines it, for a character class.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-#: Encoded words a worker remembers; beyond that it starts afresh.
-_REMEMBERED = 1_000_000
+#: Encoded words a worker remembers (about 100 MB); beyond that it forgets the older half.
+_REMEMBERED = 300_000
 
 
 def merge_piece(symbols: list[int], merges: dict[int, tuple[int, int]], size: int) -> list[int]:
@@ -146,7 +147,8 @@ class WordEncoder(dict):
                 found += [self[w] for w in self.split_text(part) if w]
         found = [f for f in found if f[0]]
         if len(self) > _REMEMBERED:
-            self.clear()
+            for word in list(islice(self, _REMEMBERED // 2)):
+                del self[word]
         return sum(f[0] for f in found), " ".join([f[1] for f in found]), " ".join([f[2] for f in found])
 
 
@@ -179,6 +181,7 @@ def _digests(path: str):
 
 def encode_digests(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
     """doc_id, number of ids and digests of ids and decoded text; a NULL text counts as empty."""
+    short_batches(docs.sparkSession)
     folder = tokenizers or os.environ["TOKENIZER_DIR"]
     digests = _digests(os.path.join(folder, VOCABULARY))
     return docs.select("doc_id", digests("text").alias("e")).select("doc_id", "e.*")

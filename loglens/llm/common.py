@@ -15,6 +15,11 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def short_batches(spark: SparkSession) -> None:
+    """Send at most 1,000 texts to a Python worker at once: documents can be long, and memory is shared."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1000)
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write a frame to the cluster's shared work folder and read it back.
 

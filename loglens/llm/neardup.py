@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loglens.llm.common import stored, table
+from loglens.llm.common import short_batches, stored, table
 from loglens.llm.graph import connected_components
 
 SHINGLE = 5
@@ -178,6 +178,7 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     stay together; a NULL doc_id never leads a group that has another one.
     """
     docs = docs.select("doc_id", "text")
+    short_batches(docs.sparkSession)
     features = F.pandas_udf(_features, "digest binary, n_shingles long, keys array<long>, sign array<long>")
     featured = docs.select("doc_id", _document_key(docs).alias("doc_key"), features("text").alias("f"))
     featured = stored(featured.select("doc_id", "doc_key", "f.*"), "signatures")

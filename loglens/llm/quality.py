@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm.common import stored, table
+from loglens.llm.common import short_batches, stored, table
 
 WINDOW = 8
 MIN_WORDS = 20
@@ -89,6 +89,7 @@ def with_failures(docs: DataFrame) -> DataFrame:
         | (m["word_chars"] > 15 * m["n_words"])
     )
     fields = [c.alias(n) for n, c in m.items()]
+    short_batches(docs.sparkSession)
     measures = F.pandas_udf(_measures, ", ".join(f"{c} long" for c in _COUNTS))
     return (
         docs.withColumn("_c", measures("text"))

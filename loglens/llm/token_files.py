@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm.common import stored, table, with_running_total
+from loglens.llm.common import short_batches, stored, table, with_running_total
 
 VOCABULARY = "byte_bpe_50k.json"
 #: Appended to every document.
@@ -33,7 +33,7 @@ _SHARD_CHARS = 4_000_000
 _PASSES = 4
 _RULES = 2000
 _LEAST = 24
-_REMEMBERED = 1_000_000
+_REMEMBERED = 500_000
 _SHARD = (
     "part int, number int, n_tokens long, doc_ids binary, nulls binary, codes binary, starts binary, "
     "end int, rules binary, lengths binary"
@@ -202,6 +202,7 @@ def write_token_files(docs: DataFrame, tokenizers: str | None = None) -> DataFra
     Returns the stored table.  A NULL text is empty; a NULL doc_id comes first,
     and rows that repeat a doc_id go by text.
     """
+    short_batches(docs.sparkSession)
     path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], VOCABULARY)
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     return stored(ordered.mapInPandas(_shard_writer(path), _SHARD), "token-shards")

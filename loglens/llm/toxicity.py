@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm.common import stored, table
+from loglens.llm.common import short_batches, stored, table
 from loglens.llm.neardup import shingle_hashes
 
 #: Labelled documents used for fitting, at most.
@@ -57,6 +57,7 @@ def _train_terms(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
 
 def _training_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """toxic and terms of the sample; near copies share a family and count once."""
+    short_batches(docs.sparkSession)
     labels = labels.where("toxic is not null").where(~held_out(F.col("doc_id")))
     labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     labels = stored(labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAIN_ROWS), "toxic-labels")
