@@ -12,7 +12,10 @@ exact copies count once:
 2. Members of a bucket are first paired with the first and the previous member
    only.  Confirmed pairs are contracted to components, which settles dense groups.
 3. What is left are bucket members in different components.  These are compared
-   by their full signatures inside the join, so only likely pairs leave it.
+   inside the join, by their full signatures and by parity sketches, so only likely
+   pairs leave it.  A parity sketch holds for each of 2,048 bins whether an odd number
+   of shingles fell into it.  Two sketches never differ in more bins than the sets
+   differ in shingles, so this test loses no link and rejects most near misses.
 4. Every pair is confirmed on the full shingle sets before it links anything.
 """
 
@@ -45,6 +48,9 @@ _MAX_DIFFERENT = 86
 #: The same for the first 64 positions, 4.7 deviations above; it spares most pairs the full comparison.
 _MAX_DIFFERENT_EARLY = 31
 
+#: Bins of a parity sketch, one bit each.
+_BINS = 2048
+
 _random = np.random.default_rng(7)
 _FACTORS = _random.integers(0, 2**32, _HASHES, dtype=np.uint32) | np.uint32(1)
 _WORD_FACTORS = _random.integers(0, 2**64, SHINGLE, dtype=np.uint64) | np.uint64(1)
@@ -101,6 +107,12 @@ def packed_signature(sign: np.ndarray) -> np.ndarray:
     return np.packbits(planes.astype(np.uint8), axis=1).reshape(-1).view(np.int64)
 
 
+def parity_sketch(hashes: np.ndarray) -> np.ndarray:
+    """For each bin, whether an odd number of shingles fell into it, as longs."""
+    counts = np.bincount((hashes >> np.uint64(20)).astype(np.int64) % _BINS, minlength=_BINS)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
 def _features(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
     for texts in batches:
         rows = []
@@ -109,10 +121,10 @@ def _features(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
             if len(hashes):
                 sign = signature(hashes)
                 digest = xxhash.xxh3_128_digest(hashes.tobytes())
-                rows.append((digest, len(hashes), index_keys(sign), packed_signature(sign)))
+                rows.append((digest, len(hashes), index_keys(sign), packed_signature(sign), parity_sketch(hashes)))
             else:
-                rows.append((None, 0, None, None))
-        yield pd.DataFrame(rows, columns=["digest", "n_shingles", "keys", "sign"])
+                rows.append((None, 0, None, None, None))
+        yield pd.DataFrame(rows, columns=["digest", "n_shingles", "keys", "sign", "parity"])
 
 
 def _sets(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -135,7 +147,7 @@ def _overlap_enough(left: pd.Series, right: pd.Series) -> pd.Series:
 
 
 def _may_overlap(a: str, b: str) -> Column:
-    """Whether two sets, given by columns ``<prefix>.sign`` and ``<prefix>.n_shingles``, are worth a full comparison."""
+    """Whether two sets, given by their columns under two prefixes, are worth a full comparison."""
 
     def different(words: range) -> Column:
         total = F.lit(0)
@@ -149,7 +161,12 @@ def _may_overlap(a: str, b: str) -> Column:
 
     n, m = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
     sizes = (100 * n >= OVERLAP * m) & (100 * m >= OVERLAP * n)
-    return sizes & (different(range(1)) <= _MAX_DIFFERENT_EARLY) & (different(range(_LONGS)) <= _MAX_DIFFERENT)
+    near = sizes & (different(range(1)) <= _MAX_DIFFERENT_EARLY) & (different(range(_LONGS)) <= _MAX_DIFFERENT)
+    # Sets with this overlap differ in at most (100 - OVERLAP) / (100 + OVERLAP) of their summed sizes.
+    # Written out word by word, this would make the join's code too long for Java to compile.
+    words = F.zip_with(f"{a}.parity", f"{b}.parity", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    odd = F.aggregate(words, F.lit(0), lambda total, word: total + word)
+    return near & ((100 + OVERLAP) * odd <= (100 - OVERLAP) * (n + m))
 
 
 def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
@@ -179,13 +196,14 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     short_batches(docs.sparkSession)
-    features = F.pandas_udf(_features, "digest binary, n_shingles long, keys array<long>, sign array<long>")
+    kinds = "digest binary, n_shingles long, keys array<long>, sign array<long>, parity array<long>"
+    features = F.pandas_udf(_features, kinds)
     featured = docs.select("doc_id", _document_key(docs).alias("doc_key"), features("text").alias("f"))
     featured = stored(featured.select("doc_id", "doc_key", "f.*"), "signatures")
 
     # A node is a distinct shingle set; its number is fixed once stored.
     sets = featured.where("digest is not null")
-    leader = F.min(F.struct("doc_key", "n_shingles", "sign", "keys")).alias("s")
+    leader = F.min(F.struct("doc_key", "n_shingles", "sign", "parity", "keys")).alias("s")
     nodes = sets.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), leader)
     nodes = stored(nodes.select(F.monotonically_increasing_id().alias("node"), "digest", "doc_id", "s.*"), "nodes")
     index = stored(nodes.select("node", F.explode("keys").alias("key")), "index")
@@ -195,9 +213,9 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     partners = F.array_distinct(F.array(F.first("node").over(ahead), F.last("node").over(ahead)))
     star = index.select(F.col("node").alias("b"), partners.alias("a")).where("a[0] is not null")
     star = star.select(F.explode("a").alias("a"), "b").distinct()
-    x, y = nodes.alias("x"), nodes.alias("y")
-    star = star.join(x.select("x.node", "x.sign", "x.n_shingles").alias("x"), F.col("a") == F.col("x.node"))
-    star = star.join(y.select("y.node", "y.sign", "y.n_shingles").alias("y"), F.col("b") == F.col("y.node"))
+    sketches = nodes.select("node", "n_shingles", "sign", "parity")
+    star = star.join(sketches.alias("x"), F.col("a") == F.col("x.node"))
+    star = star.join(sketches.alias("y"), F.col("b") == F.col("y.node"))
     links = _confirmed(stored(star.where(_may_overlap("x", "y")).select("a", "b"), "near-pairs"), nodes, docs)
 
     roots = connected_components(links)
@@ -221,7 +239,7 @@ def _across(index: DataFrame, nodes: DataFrame, roots: DataFrame) -> DataFrame:
     members = stored(members, "bucket-members")
     mixed = members.groupBy("key").agg(F.min("root").alias("l"), F.max("root").alias("h")).where("l <> h").select("key")
     members = members.join(mixed, "key", "left_semi")
-    members = stored(members.join(nodes.select("node", "n_shingles", "sign", "keys"), "node"), "open-members")
+    members = stored(members.join(nodes.select("node", "n_shingles", "sign", "parity", "keys"), "node"), "open-members")
     a, b = members.alias("a"), members.alias("b")
     pairs = a.join(
         b,

@@ -66,6 +66,15 @@ def test_groups_with_chains_and_copies(spark, work):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({r.doc_id for r in got if r.kept})
 
 
+def test_parity_sketches_never_differ_in_more_bins_than_the_sets_differ_in_shingles():
+    for n, share in [(3, 0.3), (40, 0.1), (700, 0.05), (9000, 0.2)]:
+        base = prose(n, n).split()
+        a, b = (neardup.shingle_hashes(t) for t in (" ".join(base), edited(base, n, share)))
+        x, y = neardup.parity_sketch(a), neardup.parity_sketch(b)
+        differing = sum(int(w).bit_count() for w in (x ^ y).view("uint64"))
+        assert differing <= len(set(a.tolist()) ^ set(b.tolist()))
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.range(200).selectExpr("(id * 7) % 201 as a", "((id + 1) * 7) % 201 as b")
     assert {(r.node, r.root) for r in connected_components(edges).collect()} == {(i, 0) for i in range(1, 201)}
