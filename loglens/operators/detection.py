@@ -30,8 +30,9 @@ for bit: each frame holds the same rows in the same order.
 With ``split="auto"`` (the default) one aggregation first measures the largest
 series; the plain window is used when it holds at most ``max_series_rows``
 rows, which one task sorts comfortably, and the split windows otherwise.  The
-piece width follows from the same measurement: the busiest series' time span
-divided so that its pieces hold about ``piece_rows`` rows each.
+piece width follows from a second measurement: the time span of the busiest
+series' middle 90 % of rows, divided so that its pieces hold about ``piece_rows``
+rows each.  Rows with a wrong clock, far from the others, leave the width alone.
 """
 
 from __future__ import annotations
@@ -229,14 +230,20 @@ class SeriesProfile(NamedTuple):
     """Shape of the input, measured before choosing how to window it."""
 
     rows: int  # rows of the series with the most rows
-    span: int  # its event-time span in seconds, at least 1 (1 when not measured)
+    span: int  # its event-time span in seconds without far-off rows, at least 1 (1 when not measured)
     series: int  # number of series
     null_rows: int  # most rows without event time in one series (0 when not measured)
-    null_span: int  # range of tie-break values of those rows, at least 1
+    null_span: int  # range of their tie-break values, measured likewise, at least 1
     hashes_unique: bool  # whether a 64-bit hash of the keys tells all series apart
     total: int = 0  # rows in all series
 
 
+def _usual_span(value: Column) -> Column:
+    """Range that evenly spread values would cover, from the middle 90 % of them."""
+    ends = F.percentile_approx(value, [0.05, 0.95], 1000)
+    return F.floor(F.try_subtract(ends[1], ends[0]) / 0.9).cast("long")
+
+
 def busiest_series(
     df: DataFrame,
     keys: Sequence[str],
@@ -255,9 +262,9 @@ def busiest_series(
         t = F.unix_seconds(F.col(time_col))
         untimed = F.when(t.isNull(), F.col(tie_col))
         aggs += [
-            (F.max(t) - F.min(t)).alias("span"),
+            _usual_span(t).alias("span"),
             F.count_if(t.isNull()).alias("nn"),
-            F.try_subtract(F.max(untimed), F.min(untimed)).alias("nspan"),
+            _usual_span(untimed).alias("nspan"),
         ]
     else:
         aggs += [F.lit(0).cast("long").alias(c) for c in ("span", "nn", "nspan")]

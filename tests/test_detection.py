@@ -111,6 +111,21 @@ def test_split_equals_plain_on_landed_logs(spark, data_root, tables):
     assert _scored_rows(adaptive) == expected
 
 
+def test_one_wrong_clock_does_not_crowd_the_pieces(spark):
+    # Made-up week of latencies, with one row dated 1970 and one far in the future.
+    rows = spark.range(20_000).selectExpr(
+        "'s' as service", "'e' as env", "id as log_id", "double(id * 37 % 101) as responseTime",
+        "timestamp_seconds(case id when 5 then 0 when 6 then 9000000000 else 1700000000 + id * 30 end) as ts",
+    )
+    target = 1000
+    profile = busiest_series(rows, ["service", "env"], "ts")
+    width = profile.span * target // profile.rows
+    pieces = rows.groupBy(F.floor(F.unix_seconds("ts") / width)).count()
+    assert pieces.agg(F.max("count")).first()[0] < 2 * target
+    split = score_series(rows, "ts", split=True, piece_rows=target)
+    assert _scored_rows(split) == _scored_rows(score_series(rows, "ts", split=False))
+
+
 def test_scored_plan_has_no_python(spark, data_root):
     logs = spark.read.parquet(str(data_root / "sf0.001" / "request_logs.parquet"))
     plan = scored(logs, split=True)._jdf.queryExecution().executedPlan().toString()
