@@ -44,10 +44,14 @@ def _logs(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- cleaning
 
 
-def clean_logs_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Cleaned records; the number of rows kept is observed as ``rows_cleaned``."""
+def clean_logs_job(spark: SparkSession, folder: str, kept: Observation | None = None) -> DataFrame:
+    """Cleaned records.
+
+    Once the result has been written or collected, ``kept.get["rows_cleaned"]``
+    is the number of rows left; the count needs no pass of its own.
+    """
     cleaned = cleaning.clean_logs(_logs(spark, folder))
-    return cleaned.observe(Observation("clean_logs_job"), F.count(F.lit(1)).alias("rows_cleaned"))
+    return cleaned.observe(kept or Observation(), F.count(F.lit(1)).alias("rows_cleaned"))
 
 
 def validate_log_records(spark: SparkSession, folder: str) -> DataFrame:

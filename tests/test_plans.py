@@ -1,5 +1,7 @@
 """Physical-plan properties: broadcasts, pruning, no Python evaluation."""
 
+from pyspark.sql import Observation
+
 from loglens.operators import enrichment, metrics
 from loglens.plans import batch
 
@@ -36,3 +38,9 @@ def test_batch_plans_stay_in_the_jvm(spark, data_root):
                    batch.unknown_status_codes, batch.metrics_all_grains):
         plan = _plan(runner(spark, folder))
         assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_cleaning_hands_its_row_count_to_the_caller(spark, data_root):
+    kept = Observation()
+    rows = batch.clean_logs_job(spark, str(data_root / "odd"), kept).collect()
+    assert kept.get["rows_cleaned"] == len(rows) > 0
