@@ -17,49 +17,32 @@ the tie-break column (``log_id``).  For every row:
 
 Latency is ``responseTime`` with NaN read as NULL.
 
-**Split windows.**  A plain ``Window.partitionBy(series)`` sends a whole series
-to one task, and one series may hold a large share of all rows.  By default the
-rows are instead cut into (series, time bucket) pieces that are windowed in
-parallel.  Rows deeper than ``lookback`` into their piece already have their
-whole frame and are final.  The first ``lookback`` rows of each piece are
-rescored in a second, small window together with the last ``lookback`` rows of
-every piece, numbered by their position in the series (piece offsets come from
-a prefix sum over per-piece counts).  The result equals the plain window bit
-for bit: each frame holds the same rows in the same order.
-
-With ``split="auto"`` (the default) one aggregation first measures the largest
-series; the plain window is used when it holds at most ``max_series_rows``
-rows, which one task sorts comfortably, and the split windows otherwise.  The
-piece width follows from a second measurement: the time span of the busiest
-series' middle 90 % of rows, divided so that its pieces hold about ``piece_rows``
-rows each.  Rows with a wrong clock, far from the others, leave the width alone.
+**Pieces.**  A plain ``Window.partitionBy(series)`` sends a whole series to one
+task, and one series may hold a large share of all rows.  The rows are instead
+range-partitioned by series, event time and tie-break value, and each range of a
+series is a piece that is windowed on its own.  Spark chooses the ranges from a
+sample of the rows themselves, so wrong clocks, bursts and equal times do not
+crowd a piece, and a small series is simply one piece.
+
+Rows deeper than ``lookback`` into their piece already have their whole frame and
+are final.  The first ``lookback`` rows of each piece are scored once more, in a
+second window over the first and last ``lookback`` rows of all pieces of the series.
+The result equals the plain window: each frame holds the same rows in the same order.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from loglens.functions.numeric import latency
+from loglens.session import new_work_folder
 
 DEFAULT_LOOKBACK = 20
 DEFAULT_THRESHOLD = 3.0
 SPIKE_RATIO = 0.5
-# Rows a piece of a split series should hold, on average, in its busiest series.
-DEFAULT_PIECE_ROWS = 250_000
-# Rows without event time are split by ranges of this many tie-break values.
-DEFAULT_NULL_TIME_SPAN = 1 << 32
-# Largest series, in rows, that one task windows in the automatic mode.
-DEFAULT_MAX_SERIES_ROWS = 4_000_000
-# Fewest rows a task should get when series are spread over more tasks.
-MIN_ROWS_PER_TASK = 250_000
-
-_MIN_LONG = -(1 << 63)
-# Widest piece, in tie-break values or microseconds, that keeps key arithmetic in a long.
-_MAX_SPAN = 1 << 62
 
 
 def max_abs_z(lookback: int) -> float:
@@ -80,6 +63,30 @@ def _scores(value: Column, mean: Column, std: Column, prev: Column, threshold: f
     }
 
 
+def cut_into_pieces(df: DataFrame, order: Sequence[Column], pieces: int | None = None) -> DataFrame:
+    """Store the rows in near-equal ranges of ``order``, numbered in ``_piece``.
+
+    ``_row`` numbers the rows, so rows that tie in ``order`` keep one order from then
+    on.  Both numbers depend on how the rows were partitioned; storing them makes
+    them survive a lost executor.  Without ``pieces`` there are as many ranges as
+    shuffle partitions, and adaptive execution merges small ones.
+    """
+    ranged = df.repartitionByRange(pieces, *order) if pieces else df.repartitionByRange(*order)
+    numbered = ranged.withColumns({"_piece": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
+    path = new_work_folder(df.sparkSession, "series-pieces")
+    numbered.write.parquet(path)
+    return df.sparkSession.read.schema(numbered.schema).parquet(path)
+
+
+def _frame_values(window: WindowSpec, lookback: int) -> list[Column]:
+    frame = window.rowsBetween(-lookback, 0)
+    return [
+        F.avg("_v").over(frame).alias("mean_rt"),
+        F.stddev_samp("_v").over(frame).alias("std_rt"),
+        F.lag("_v", 1).over(window).alias("prev_rt"),
+    ]
+
+
 def score_series(
     df: DataFrame,
     time_col: str,
@@ -89,21 +96,16 @@ def score_series(
     lookback: int = DEFAULT_LOOKBACK,
     threshold: float = DEFAULT_THRESHOLD,
     spike_ratio: float = SPIKE_RATIO,
-    split: bool | str = "auto",
-    bucket_seconds: int | None = None,
-    null_time_span: int | None = None,
-    max_series_rows: int = DEFAULT_MAX_SERIES_ROWS,
-    piece_rows: int = DEFAULT_PIECE_ROWS,
+    split: bool = True,
+    pieces: int | None = None,
 ) -> DataFrame:
     """Add ``mean_rt, std_rt, z_score, is_anomaly, prev_rt, delta, is_spike``.
 
     ``time_col`` must be a timestamp column (NULL allowed).  Every input row
-    gives one output row.  ``split=False`` runs one plain window per series,
-    ``split=True`` always splits series, and ``"auto"`` measures the largest
-    series first (one aggregation job) and splits only when it exceeds
-    ``max_series_rows``.  ``bucket_seconds`` fixes the piece width and
-    ``null_time_span`` the tie-break range of a piece of rows without event
-    time; by default both are derived from the measurement and ``piece_rows``.
+    gives one output row.  All columns of ``df`` are stored on the way, so select
+    the needed ones first.  ``pieces`` fixes the number of ranges that the rows are
+    cut into.  ``split=False`` runs one plain window per series and stores nothing;
+    use it only where every series fits into one task.
     """
     if lookback < 1:
         raise ValueError("lookback must be at least 1")
@@ -112,188 +114,38 @@ def score_series(
             f"threshold {threshold} is unreachable: a frame of {lookback + 1} rows "
             f"bounds |z| by {max_abs_z(lookback):.4f}"
         )
-    keys = list(keys)
     src = df.withColumn("_v", latency(F.col(value_col)))
-    order = [F.col(time_col).asc_nulls_first(), F.col(tie_col).asc_nulls_first()]
     cols = src.columns
-    profile = None
-    if split == "auto":
-        profile = busiest_series(df, keys, time_col, tie_col, with_spans=False)
-        split = profile.rows > max_series_rows
-        if split:
-            profile = None
-    if split and (bucket_seconds is None or null_time_span is None):
-        profile = busiest_series(df, keys, time_col, tie_col)
-    if split and bucket_seconds is None:
-        bucket_seconds = min(
-            max(1, profile.span * piece_rows // max(profile.rows, 1)), _MAX_SPAN // 1_000_000
-        )
-    if split and null_time_span is None:
-        null_time_span = DEFAULT_NULL_TIME_SPAN
-        if profile.null_rows:
-            wanted = profile.null_span * piece_rows // profile.null_rows
-            null_time_span = min(max(1, wanted), _MAX_SPAN)
+    order = [F.col(time_col).asc_nulls_first(), F.col(tie_col).asc_nulls_first()]
     if not split:
-        part = keys
-        if profile is not None:
-            if profile.hashes_unique:
-                # One 64-bit series id instead of the text keys keeps the window's
-                # sort on numbers; the profile proved the ids tell all series apart.
-                src = src.withColumn("_sid", F.xxhash64(*keys))
-                part = ["_sid"]
-            # Up to one task per series, so idle cores pick up the next series
-            # instead of a few tasks holding several series each, but never
-            # tasks so small that scheduling and file output dominate.
-            tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-            by_volume = profile.total // MIN_ROWS_PER_TASK
-            wanted = min(profile.series, by_volume)
-            src = src.repartition(max(tasks, wanted), *part)
-        w = Window.partitionBy(*part).orderBy(*order)
-        out = src.select(
-            *cols,
-            F.avg("_v").over(w.rowsBetween(-lookback, 0)).alias("mean_rt"),
-            F.stddev_samp("_v").over(w.rowsBetween(-lookback, 0)).alias("std_rt"),
-            F.lag("_v", 1).over(w).alias("prev_rt"),
-        )
-        return _finish(out, threshold, spike_ratio)
-
-    part = keys
-    if profile is not None and profile.hashes_unique:
-        src = src.withColumn("_sid", F.xxhash64(*keys))
-        cols = src.columns
-        part = ["_sid"]
-    micros = F.unix_micros(F.col(time_col))
-    width = F.lit(int(bucket_seconds) * 1_000_000)
-    span = F.lit(int(null_time_span))
-    tie = F.col(tie_col)
-    # Piece keys are never NULL, so no join-inferred filter lands below the
-    # first window and both of its consumers share one shuffle.
-    bucketed = src.withColumns(
-        {
-            "_b1": F.coalesce((micros - F.pmod(micros, width)).cast("long"), F.lit(_MIN_LONG)),
-            "_b2": F.coalesce(
-                F.when(micros.isNull(), (tie - F.pmod(tie, span)).cast("long")).otherwise(
-                    F.lit(0).cast("long")
-                ),
-                F.lit(_MIN_LONG),
-            ),
-        }
-    )
-    piece = [*part, "_b1", "_b2"]
-    w_piece = Window.partitionBy(*piece).orderBy(*order)
-    frame = w_piece.rowsBetween(-lookback, 0)
-    local = bucketed.select(
-        *cols,
-        "_b1",
-        "_b2",
-        F.row_number().over(w_piece).alias("_rn"),
-        F.count(F.lit(1)).over(Window.partitionBy(*piece)).alias("_cnt"),
-        F.avg("_v").over(frame).alias("mean_rt"),
-        F.stddev_samp("_v").over(frame).alias("std_rt"),
-        F.lag("_v", 1).over(w_piece).alias("prev_rt"),
-    )
-    final_cols = [*cols, "mean_rt", "std_rt", "prev_rt"]
-    settled = local.where(F.col("_rn") > lookback).select(*final_cols)
+        plain = Window.partitionBy(*keys).orderBy(*order)
+        return _finish(src.select(*cols, *_frame_values(plain, lookback)), threshold, spike_ratio)
 
-    # Position of each piece inside its series: prefix sum of piece sizes.
-    sizes = bucketed.groupBy(*piece).agg(F.count(F.lit(1)).alias("_n"))
-    w_series = Window.partitionBy(*part).orderBy("_b1", "_b2")
-    offsets = sizes.select(
-        *[F.col(k).alias(f"_k_{k}") for k in part],
-        F.col("_b1").alias("_ob1"),
-        F.col("_b2").alias("_ob2"),
-        F.coalesce(
-            F.sum("_n").over(w_series.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_offset"),
-    )
-    edges = local.where(
-        (F.col("_rn") <= lookback) | (F.col("_rn") > F.col("_cnt") - lookback)
-    ).select(*cols, *piece[len(part):], "_rn")
-    cond = [edges[k].eqNullSafe(offsets[f"_k_{k}"]) for k in part]
-    cond += [edges["_b1"] == offsets["_ob1"], edges["_b2"] == offsets["_ob2"]]
-    placed = edges.join(offsets, cond, "inner").withColumn(
-        "_g", F.col("_offset") + F.col("_rn")
-    )
-    w_pos = Window.partitionBy(*part).orderBy("_g")
-    rescored = placed.select(
+    stored = cut_into_pieces(src, [*[F.col(k).asc_nulls_first() for k in keys], *order], pieces)
+    piece = Window.partitionBy(*keys, "_piece")
+    within = piece.orderBy(*order, "_row")
+    local = stored.select(
         *cols,
-        "_rn",
-        F.avg("_v").over(w_pos.rangeBetween(-lookback, 0)).alias("mean_rt"),
-        F.stddev_samp("_v").over(w_pos.rangeBetween(-lookback, 0)).alias("std_rt"),
-        F.lag("_v", 1).over(w_pos).alias("prev_rt"),
+        "_piece",
+        F.row_number().over(within).alias("_rn"),
+        F.count(F.lit(1)).over(piece).alias("_cnt"),
+        *_frame_values(within, lookback),
     )
-    heads = rescored.where(F.col("_rn") <= lookback).select(*final_cols)
-    return _finish(settled.unionByName(heads), threshold, spike_ratio)
-
-
-class SeriesProfile(NamedTuple):
-    """Shape of the input, measured before choosing how to window it."""
-
-    rows: int  # rows of the series with the most rows
-    span: int  # its event-time span in seconds without far-off rows, at least 1 (1 when not measured)
-    series: int  # number of series
-    null_rows: int  # most rows without event time in one series (0 when not measured)
-    null_span: int  # range of their tie-break values, measured likewise, at least 1
-    hashes_unique: bool  # whether a 64-bit hash of the keys tells all series apart
-    total: int = 0  # rows in all series
-
+    final = [*cols, "mean_rt", "std_rt", "prev_rt"]
+    settled = local.where(F.col("_rn") > lookback).select(*final)
 
-def _usual_span(value: Column) -> Column:
-    """Range that evenly spread values would cover, from the middle 90 % of them."""
-    ends = F.percentile_approx(value, [0.05, 0.95], 1000)
-    return F.floor(F.try_subtract(ends[1], ends[0]) / 0.9).cast("long")
-
-
-def busiest_series(
-    df: DataFrame,
-    keys: Sequence[str],
-    time_col: str,
-    tie_col: str = "log_id",
-    with_spans: bool = True,
-) -> SeriesProfile:
-    """Profile the series in one aggregation with map-side partial results.
-
-    Only one row per series reaches the final step, and one row reaches the
-    Spark driver.  ``with_spans=False`` measures row counts only, which needs
-    neither the event time nor the tie-break column.
-    """
-    aggs = [F.count(F.lit(1)).alias("n")]
-    if with_spans:
-        t = F.unix_seconds(F.col(time_col))
-        untimed = F.when(t.isNull(), F.col(tie_col))
-        aggs += [
-            _usual_span(t).alias("span"),
-            F.count_if(t.isNull()).alias("nn"),
-            _usual_span(untimed).alias("nspan"),
-        ]
-    else:
-        aggs += [F.lit(0).cast("long").alias(c) for c in ("span", "nn", "nspan")]
-    per_series = df.groupBy(*keys).agg(*aggs)
-    found = per_series.agg(
-        F.max(F.struct("n", "span")).alias("top"),
-        F.max(F.struct("nn", "nspan")).alias("untimed"),
-        F.count(F.lit(1)).alias("series"),
-        F.count_distinct(F.xxhash64(*keys)).alias("hashes"),
-        F.sum("n").alias("total"),
-    ).first()
-    top, untimed_top = found["top"], found["untimed"]
-    if top is None:
-        return SeriesProfile(0, 1, 0, 0, 1, True)
-    return SeriesProfile(
-        rows=int(top["n"]),
-        span=max(1, int(top["span"] or 0)),
-        series=int(found["series"]),
-        null_rows=int(untimed_top["nn"]),
-        null_span=max(1, int(untimed_top["nspan"] or _MAX_SPAN)),
-        hashes_unique=int(found["hashes"]) == int(found["series"]),
-        total=int(found["total"] or 0),
-    )
+    # Looking back from a piece's first rows meets the last rows of the pieces before
+    # it and never reaches the gap in the middle of one.
+    edges = local.where((F.col("_rn") <= lookback) | (F.col("_rn") > F.col("_cnt") - lookback))
+    across = Window.partitionBy(*keys).orderBy("_piece", "_rn")
+    heads = edges.select(*cols, "_rn", *_frame_values(across, lookback)).where(F.col("_rn") <= lookback)
+    return _finish(settled.unionByName(heads.select(*final)), threshold, spike_ratio)
 
 
 def _finish(df: DataFrame, threshold: float, spike_ratio: float) -> DataFrame:
     s = _scores(F.col("_v"), F.col("mean_rt"), F.col("std_rt"), F.col("prev_rt"),
                 threshold, spike_ratio)
-    return df.withColumns(s).drop("_v", "_sid")
+    return df.withColumns(s).drop("_v")
 
 
 def detect_anomalies(scored: DataFrame) -> DataFrame:

@@ -17,9 +17,15 @@ def with_event_time(logs: DataFrame) -> DataFrame:
     return logs.withColumn(EVENT_TIME, event_time(F.col("timestamp")))
 
 
-def scored(logs: DataFrame, split: bool | str = "auto", time_col: str | None = None) -> DataFrame:
+#: What jobs read from scored rows, besides the event time and the scores.
+SCORED_COLUMNS = ("log_id", "service", "env", "responseTime", "timestamp", "level")
+
+
+def scored(logs: DataFrame, time_col: str | None = None) -> DataFrame:
     """Every row scored for anomalies and spikes within its (service, env) series.
 
+    Keeps the ``SCORED_COLUMNS`` that the logs have, the event time and the scores.
+
     ``responseTime`` is the latency as scored, with NaN read as NULL.  Unless
     ``time_col`` names an already parsed time, rows are ordered by the parsed
     event time of ``timestamp`` (NULL first), then ``log_id``.
@@ -28,7 +34,8 @@ def scored(logs: DataFrame, split: bool | str = "auto", time_col: str | None = N
     if time_col is None:
         src = with_event_time(src)
         time_col = EVENT_TIME
-    return score_series(src, time_col=time_col, split=split)
+    needed = [c for c in src.columns if c in SCORED_COLUMNS or c == time_col]
+    return score_series(src.select(*needed), time_col=time_col)
 
 
 ENRICHED_COLUMNS = [

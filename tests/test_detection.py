@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loglens.functions.time import event_time
-from loglens.operators.detection import busiest_series, score_series
+from loglens.operators.detection import cut_into_pieces, score_series
 from loglens.plans.logs import scored
 
 SCHEMA = "service string, env string, log_id long, ts timestamp, responseTime double"
@@ -19,7 +19,7 @@ def _series(spark, values):
 
 
 def _last(spark, values, split):
-    out = score_series(_series(spark, values), "ts", split=split, bucket_seconds=3)
+    out = score_series(_series(spark, values), "ts", split=split, pieces=7)
     return out.orderBy(F.col("log_id").desc()).first()
 
 
@@ -53,7 +53,7 @@ def test_rolling_zscore(spark, split, values, mean, std, z, flag):
 @pytest.mark.parametrize("split", [False, True])
 def test_spikes(spark, split):
     values = [100.0, 150.0, 226.0, 0.0, 50.0, None, 80.0]
-    out = score_series(_series(spark, values), "ts", split=split, bucket_seconds=2)
+    out = score_series(_series(spark, values), "ts", split=split, pieces=4)
     rows = out.orderBy("log_id").collect()
     deltas = [None, 0.5, 0.506667, -1.0, None, None, None]
     assert all(_close(r.delta, d) for r, d in zip(rows, deltas))
@@ -93,8 +93,8 @@ def test_split_equals_plain_with_null_keys_times_and_copies(spark):
         rows, "service string, env string, log_id long, t long, responseTime double"
     ).withColumn("ts", F.when(F.col("t").isNotNull(), F.timestamp_seconds("t")))
     plain = score_series(df, "ts", split=False)
-    for width, span in [(1, 8), (5, 64), (60, 1 << 32)]:
-        split = score_series(df, "ts", split=True, bucket_seconds=width, null_time_span=span)
+    for pieces in (1, 5, 60):
+        split = score_series(df, "ts", pieces=pieces)
         assert split.count() == plain.count()
         assert _scored_rows(split) == _scored_rows(plain)
 
@@ -105,48 +105,32 @@ def test_split_equals_plain_on_landed_logs(spark, data_root, tables):
     src = logs.withColumn("_t", event_time(F.col("timestamp")))
     plain = score_series(src, "_t", split=False)
     expected = _scored_rows(plain)
-    split = score_series(src, "_t", split=True, bucket_seconds=600, null_time_span=1 << 40)
-    assert _scored_rows(split) == expected
-    adaptive = score_series(src, "_t", split=True, piece_rows=300)
-    assert _scored_rows(adaptive) == expected
-
-
-def test_one_wrong_clock_does_not_crowd_the_pieces(spark):
-    # Made-up week of latencies, with one row dated 1970 and one far in the future.
+    assert _scored_rows(score_series(src, "_t")) == expected
+    assert _scored_rows(score_series(src, "_t", pieces=50)) == expected
+
+
+@pytest.mark.parametrize(
+    "seconds",
+    [
+        "case id when 5 then 0 when 6 then 9000000000 else 1700000000 + id * 30 end",
+        "1700000000 + if(id < 12000, 0, id)",
+        "if(id < 12000, null, 1700000000 + id)",
+    ],
+    ids=["wrong clocks", "equal times", "no times"],
+)
+def test_odd_times_do_not_crowd_a_piece(spark, seconds):
+    # Made-up latencies of one series.
     rows = spark.range(20_000).selectExpr(
         "'s' as service", "'e' as env", "id as log_id", "double(id * 37 % 101) as responseTime",
-        "timestamp_seconds(case id when 5 then 0 when 6 then 9000000000 else 1700000000 + id * 30 end) as ts",
+        f"timestamp_seconds({seconds}) as ts",
     )
-    target = 1000
-    profile = busiest_series(rows, ["service", "env"], "ts")
-    width = profile.span * target // profile.rows
-    pieces = rows.groupBy(F.floor(F.unix_seconds("ts") / width)).count()
-    assert pieces.agg(F.max("count")).first()[0] < 2 * target
-    split = score_series(rows, "ts", split=True, piece_rows=target)
+    pieces = cut_into_pieces(rows, [F.col("ts").asc_nulls_first(), F.col("log_id")], 20)
+    assert pieces.groupBy("_piece").count().agg(F.max("count")).first()[0] < 2 * 1000
+    split = score_series(rows, "ts", pieces=20)
     assert _scored_rows(split) == _scored_rows(score_series(rows, "ts", split=False))
 
 
 def test_scored_plan_has_no_python(spark, data_root):
     logs = spark.read.parquet(str(data_root / "sf0.001" / "request_logs.parquet"))
-    plan = scored(logs, split=True)._jdf.queryExecution().executedPlan().toString()
+    plan = scored(logs)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
-
-
-def test_auto_mode_equals_plain_window(spark, data_root):
-    logs = spark.read.parquet(str(data_root / "odd" / "request_logs.parquet"))
-    src = logs.withColumn("_t", event_time(F.col("timestamp")))
-    plain = score_series(src, "_t", split=False)
-    auto = score_series(src, "_t")
-    assert "_sid" not in auto.columns and auto.columns == plain.columns
-    assert _scored_rows(auto) == _scored_rows(plain)
-
-
-def test_colliding_series_hashes_fall_back_to_keys(spark):
-    # Made-up keys whose 64-bit hashes coincide: NULL skips a field in the hash.
-    rows = [(None, "prod", i, 1_700_000_000 + i, float(i % 7)) for i in range(30)]
-    rows += [("prod", None, 100 + i, 1_700_000_000 + i, float(i % 5 + 50)) for i in range(30)]
-    df = spark.createDataFrame(
-        rows, "service string, env string, log_id long, t long, responseTime double"
-    ).withColumn("ts", F.timestamp_seconds("t"))
-    assert not busiest_series(df, ["service", "env"], "ts").hashes_unique
-    assert _scored_rows(score_series(df, "ts")) == _scored_rows(score_series(df, "ts", split=False))
