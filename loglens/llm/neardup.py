@@ -30,7 +30,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loglens.llm.common import short_batches, stored, table
+from loglens.llm.common import WORD, short_batches, stored, table
 from loglens.llm.graph import connected_components
 
 SHINGLE = 5
@@ -187,12 +187,11 @@ def _document_key(docs: DataFrame) -> Column:
     return F.xxhash64(docs["doc_id"], docs["text"])
 
 
-def duplicate_groups(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles, component_id and kept for each row of ``docs`` (doc_id, text).
+def _grouped(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The features of each row of ``docs``, and ``digest``, ``root`` and ``first`` of each shingle set.
 
-    ``component_id`` is the smallest doc_id reachable over links.  Documents
-    without words are linked with nothing.  Repeated rows keep their doc_id and
-    stay together; a NULL doc_id never leads a group that has another one.
+    ``root`` is the number of the set's group.  ``first`` tells the set's row with the
+    smallest doc_id (a struct that sorts NULL last) by doc_id and document key.
     """
     docs = docs.select("doc_id", "text")
     short_batches(docs.sparkSession)
@@ -204,8 +203,9 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     # A node is a distinct shingle set; its number is fixed once stored.
     sets = featured.where("digest is not null")
     leader = F.min(F.struct("doc_key", "n_shingles", "sign", "parity", "keys")).alias("s")
-    nodes = sets.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), leader)
-    nodes = stored(nodes.select(F.monotonically_increasing_id().alias("node"), "digest", "doc_id", "s.*"), "nodes")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "doc_key")).alias("first")
+    nodes = sets.groupBy("digest").agg(first, leader)
+    nodes = stored(nodes.select(F.monotonically_increasing_id().alias("node"), "digest", "first", "s.*"), "nodes")
     index = stored(nodes.select("node", F.explode("keys").alias("key")), "index")
 
     # Each member of a bucket meets the first member and the one before it.
@@ -223,8 +223,18 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     roots = connected_components(links)
 
     root = F.coalesce("root", "node").alias("root")
-    placed = nodes.select("node", "digest", "doc_id").join(roots, "node", "left").select("digest", "doc_id", root)
-    leaders = placed.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    return featured, nodes.select("node", "digest", "first").join(roots, "node", "left").select("digest", "first", root)
+
+
+def duplicate_groups(docs: DataFrame) -> DataFrame:
+    """doc_id, n_shingles, component_id and kept for each row of ``docs`` (doc_id, text).
+
+    ``component_id`` is the smallest doc_id reachable over links.  Documents
+    without words are linked with nothing.  Repeated rows keep their doc_id and
+    stay together; a NULL doc_id never leads a group that has another one.
+    """
+    featured, placed = _grouped(docs)
+    leaders = placed.groupBy("root").agg(F.min("first.doc_id").alias("component_id"))
     groups = stored(placed.join(leaders, "root").select("digest", "component_id"), "groups")
     result = featured.select("doc_id", "n_shingles", "digest").join(groups, "digest", "left")
     component = F.coalesce("component_id", "doc_id")
@@ -256,11 +266,17 @@ def _across(index: DataFrame, nodes: DataFrame, roots: DataFrame) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """One document of each group, the one with the smallest doc_id, with its own columns.
 
-    Documents without words all stay; of rows that repeat a doc_id one stays.
+    Documents without words all stay; of rows that repeat both doc_id and text one
+    stays.  Different texts never replace each other, even if they share a doc_id or have none.
     """
-    groups = duplicate_groups(docs).where("kept").select("doc_id").distinct()
-    kept = docs.join(groups, docs["doc_id"].eqNullSafe(groups["doc_id"]), "left_semi")
-    return kept.dropDuplicates(["doc_id"])
+    featured, placed = _grouped(docs)
+    first = placed.groupBy("root").agg(F.min("first").alias("first")).select("first.doc_id", "first.doc_key")
+    first = first.union(featured.where("digest is null and doc_id is not null").select("doc_id", "doc_key").distinct())
+    same = docs["doc_id"].eqNullSafe(first["doc_id"]) & (_document_key(docs) == first["doc_key"])
+    kept = docs.join(first, same, "left_semi").dropDuplicates(["doc_id", "text"])
+    # Without id and words, nothing tells whether two rows are the same document.
+    wordless = ~F.coalesce(docs["text"].rlike(WORD), F.lit(False))
+    return kept.union(docs.where(docs["doc_id"].isNull() & wordless))
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

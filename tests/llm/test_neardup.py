@@ -66,6 +66,17 @@ def test_groups_with_chains_and_copies(spark, work):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({r.doc_id for r in got if r.kept})
 
 
+def test_different_texts_stay_with_missing_or_repeated_ids(spark):
+    a, b, c, d, e = (prose(seed, 80) for seed in range(20, 25))
+    rows = [(None, a), (None, a), (None, b), (None, c), (7, c + " end"), (7, d), (7, d), (3, d.upper()), (7, e)]
+    rows += [(None, ""), (None, ""), (None, None), (8, ""), (8, ""), (8, " ")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [(r.doc_id, r.text) for r in neardup.drop_near_duplicates(docs).collect()]
+    expected = [(None, a), (None, b), (7, c + " end"), (3, d.upper()), (7, e)]
+    expected += [(None, ""), (None, ""), (None, None), (8, ""), (8, " ")]
+    assert sorted(kept, key=repr) == sorted(expected, key=repr)
+
+
 def test_parity_sketches_never_differ_in_more_bins_than_the_sets_differ_in_shingles():
     for n, share in [(3, 0.3), (40, 0.1), (700, 0.05), (9000, 0.2)]:
         base = prose(n, n).split()
