@@ -29,6 +29,17 @@ class Rule(NamedTuple):
     least: int
 
 
+#: A private key up to its END line.  Without one, it runs to the end of its base64: long runs however they are
+#: separated (line breaks may be written as \n, or lost), and shorter ones that fill the next line.  The possessive
+#: quantifiers keep Java from recursing on long texts.
+_PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+    r"(?:[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z ]*PRIVATE KEY-----"
+    r"""|(?:(?:[\s"'>,+]|\\[nrt])*+(?:Proc-Type|DEK-Info):\x20*[^\s\\"']++)*+"""
+    r"""(?:(?:[\s"'>,+]|\\[nrt])*+[A-Za-z0-9+/]{40,}+={0,2}+"""
+    r"""|(?:\r?\n|(?:\\r)?\\n)[\x20\t>"']*+[A-Za-z0-9+/]++={0,2}+(?=[\x20\t]*+(?:[\r\n"']|\\[nr]|$)))*+)"""
+)
+
 #: In the order in which kinds are listed where spans start together.
 RULES = (
     Rule("assign", r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
@@ -37,7 +48,7 @@ RULES = (
     Rule("code_host", r"gh[oprsu]_[A-Za-z0-9]+", 0, 40),
     Rule("chat", r"xox[abprs]-[A-Za-z0-9-]+", 0, 20),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 0, 40),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 0),
+    Rule("private_key", _PRIVATE_KEY, 0, 0),
 )
 BASE_KINDS = ("assign", "access", "hex")
 
