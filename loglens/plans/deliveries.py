@@ -1,11 +1,11 @@
 """Merging JSON-lines deliveries into the landed log table, and keeping a
 stored daily metrics table up to date with them.
 
-The landed table is a Parquet folder.  A merge writes the new table beside the
-old one and swaps the two folders, so readers never see a half-written table;
-the replaced folder is kept as ``<landed>.replaced-<run_id>``.  Merged tables
-are partitioned by ``event_date`` (the UTC date of the parsed event time), so a
-job that needs a few dates, such as the daily metrics update, reads only
+The landed table is a Parquet folder.  Its first merge writes it anew beside the
+old one, partitioned by ``event_date`` (the UTC date of the parsed event time)
+and with each log_id once, and swaps the two folders; the replaced folder is kept as
+``<landed>.replaced-<run_id>``.  From then on a merge only appends the new records,
+and a job that needs a few dates, such as the daily metrics update, reads only
 those folders.  Readers accept both layouts.
 """
 
@@ -20,7 +20,7 @@ from loglens.operators import dedup, reports
 from loglens.operators.enrichment import bounded_broadcast
 from loglens.plans.storage import new_run_id, replace_folder
 from loglens.schemas import LANDED_FIELDS, LANDED_SCHEMA, METRICS_SCHEMA
-from loglens.session import cut_lineage, use_utc
+from loglens.session import cut_lineage, store, use_utc
 from loglens.sources import json_lines
 from loglens.sources.published import path_exists, read_partitioned
 
@@ -56,17 +56,40 @@ def quarantine_bad_lines(spark: SparkSession, parsed: DataFrame, quarantine_path
     bad.write.mode("append").parquet(quarantine_path)
 
 
-def _swap_in(spark: SparkSession, merged: DataFrame, landed_path: str, run_id: str) -> None:
-    """Write ``merged`` partitioned by event date beside the landed table, then swap."""
-    fresh = f"{landed_path}.merge-{run_id}"
-    dated = merged.withColumn("event_date", event_date(event_time(F.col("timestamp"))))
-    (
-        dated.hint("rebalance", "event_date")  # large dates are split over several tasks
-        .write.mode("errorifexists")
-        .partitionBy("event_date")
-        .parquet(fresh)
-    )
-    replace_folder(spark, fresh, landed_path, run_id)
+def is_dated(spark: SparkSession, landed_path: str) -> bool:
+    """Whether a merge has laid out the landed table by event date, with each log_id once."""
+    return path_exists(spark, f"{landed_path}/event_date=*")
+
+
+def unlanded(landed: DataFrame, records: DataFrame) -> DataFrame:
+    """The first delivery of each record whose log_id is not landed yet (a stored table).
+
+    The landed ids are cut down to the delivered ones first, so a small delivery never
+    shuffles the ids of the whole table.
+    """
+    first = store(dedup.first_delivery(records), "delivered")
+    known = landed.select("log_id").join(first.select("log_id"), "log_id", "left_semi")
+    return store(dedup.new_records(known, first).select(*LANDED_FIELDS), "new-records")
+
+
+def _land(spark: SparkSession, landed_path: str, fresh: DataFrame, run_id: str) -> None:
+    """Add new records to the landed table.
+
+    A table that is laid out by event date only gains files.  Any other is rewritten that
+    way once, without its repeated copies, and swapped in.  A stopped append may have added some of
+    the records; the next run with the same delivery adds the rest.
+    """
+    by_date = event_date(event_time(F.col("timestamp")))
+    if is_dated(spark, landed_path):
+        added = fresh.withColumn("event_date", by_date).hint("rebalance", "event_date")
+        added.write.mode("append").partitionBy("event_date").parquet(landed_path)
+        return
+    kept = dedup.deduplicate_logs(read_landed(spark, landed_path).where(F.col("log_id").isNotNull()))
+    merged = kept.unionByName(fresh).withColumn("event_date", by_date)
+    beside = f"{landed_path}.merge-{run_id}"
+    # The rebalance splits large dates over several tasks.
+    merged.hint("rebalance", "event_date").write.mode("errorifexists").partitionBy("event_date").parquet(beside)
+    replace_folder(spark, beside, landed_path, run_id)
 
 
 def merge_into_landed(
@@ -79,9 +102,8 @@ def merge_into_landed(
     use_utc(spark)
     parsed = json_lines.parse_lines(lines)
     quarantine_bad_lines(spark, parsed, quarantine_path)
-    landed = read_landed(spark, landed_path)
-    merged = dedup.merge_deliveries(landed, json_lines.records(parsed))
-    _swap_in(spark, merged, landed_path, new_run_id())
+    fresh = unlanded(read_landed(spark, landed_path), json_lines.records(parsed))
+    _land(spark, landed_path, fresh, new_run_id())
     return read_landed(spark, landed_path)
 
 
@@ -92,8 +114,7 @@ def write_daily(daily: DataFrame, daily_path: str, whole: bool = False) -> None:
     are rewritten and every other date partition is left untouched.
     """
     writer = daily.select(*DAILY_SCHEMA.fieldNames()).repartition("date").write.mode("overwrite")
-    if not whole:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer = writer.option("partitionOverwriteMode", "static" if whole else "dynamic")
     writer.partitionBy("date").parquet(daily_path)
 
 
@@ -125,10 +146,11 @@ def update_daily_metrics(
     parsed = json_lines.parse_lines(lines)
     quarantine_bad_lines(spark, parsed, quarantine_path)
     landed = read_landed(spark, landed_path)
-    added = dedup.new_records(landed, json_lines.records(parsed))
-    fresh = cut_lineage(added.select(*LANDED_FIELDS))
-    copied = landed.groupBy("log_id").agg(F.count("*").alias("n"), F.min("timestamp").alias("timestamp"))
-    changed = fresh.select("timestamp").union(copied.where("n > 1 or log_id is null").select("timestamp"))
+    fresh = unlanded(landed, json_lines.records(parsed))
+    changed = fresh.select("timestamp")
+    if not is_dated(spark, landed_path):
+        copied = landed.groupBy("log_id").agg(F.count("*").alias("n"), F.min("timestamp").alias("timestamp"))
+        changed = changed.union(copied.where("n > 1 or log_id is null").select("timestamp"))
     changed = changed.select(event_date(event_time(F.col("timestamp"))).alias("date"), F.lit(run_id).alias("run"))
     noted, ticked = f"{daily_path}.changed-dates", f"{daily_path}.updated-runs"
     changed.where("date is not null").distinct().write.mode("append").parquet(noted)
@@ -137,8 +159,7 @@ def update_daily_metrics(
         touched = touched.join(spark.read.schema("run string").parquet(ticked), "run", "left_anti")
     runs = cut_lineage(touched.select("run").distinct())
     touched = cut_lineage(touched.select("date").distinct())
-    kept = dedup.deduplicate_logs(landed.where(F.col("log_id").isNotNull()))
-    _swap_in(spark, kept.unionByName(fresh), landed_path, run_id)
+    _land(spark, landed_path, fresh, run_id)
     dates = bounded_broadcast(touched.select(F.col("date").alias("event_date")))
     merged = read_landed_dated(spark, landed_path).join(dates, "event_date", "left_semi")
     write_daily(reports.daily_metrics(merged.select(*LANDED_FIELDS)), daily_path)

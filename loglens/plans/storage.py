@@ -9,7 +9,8 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from loglens.sources.published import MissingInputError
 
@@ -32,17 +33,39 @@ def commit_run(spark: SparkSession, root: str, run_id: str) -> None:
     fs.create(marker, True).close()
 
 
+def committed_runs(spark: SparkSession, root: str) -> list[str]:
+    """All committed runs under ``root``, oldest first."""
+    fs, folder = _fs(spark, f"{root}/_committed")
+    return sorted(s.getPath().getName() for s in fs.listStatus(folder)) if fs.exists(folder) else []
+
+
 def latest_run(spark: SparkSession, root: str) -> str:
     """The newest committed run under ``root``."""
-    fs, folder = _fs(spark, f"{root}/_committed")
-    if not fs.exists(folder):
-        raise MissingInputError(f"no committed run under {root}")
-    names = sorted(s.getPath().getName() for s in fs.listStatus(folder))
+    names = committed_runs(spark, root)
     if not names:
         raise MissingInputError(f"no committed run under {root}")
     return names[-1]
 
 
+def write_parts(df: DataFrame, root: str, column: str, run_id: str) -> None:
+    """Write whole partitions of the table under ``root``; they replace older ones once the run is committed."""
+    writer = df.hint("rebalance", column).write.mode("errorifexists")
+    writer.partitionBy(column).parquet(f"{root}/parts/run={run_id}")
+
+
+def read_parts(spark: SparkSession, root: str, schema: T.StructType, column: str) -> DataFrame:
+    """The table under ``root``: each partition as the last committed run that wrote it left it."""
+    current: dict[str, str] = {}
+    for run in committed_runs(spark, root):
+        fs, found = _fs(spark, f"{root}/parts/run={run}/{column}=*")
+        for part in fs.globStatus(found):
+            current[part.getPath().getName()] = part.getPath().toString()
+    if not current:
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(schema).option("basePath", f"{root}/parts").parquet(*current.values())
+    return rows.select(*schema.fieldNames())
+
+
 def _rename(fs, src, dst) -> bool:
     """Rename on the cluster file system; False when it fails or raises."""
     try:

@@ -34,3 +34,13 @@ def new_work_folder(spark: SparkSession, label: str) -> str:
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise a frame in the reliable checkpoint folder and return it."""
     return df.checkpoint(eager=True)
+
+
+def store(df: DataFrame, label: str) -> DataFrame:
+    """Write a frame to a fresh work folder and read it back.
+
+    Later steps then know its true size, so a small one can be broadcast.
+    """
+    path = new_work_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -39,11 +39,11 @@ def write_partitioned(
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its (possibly remote) file system."""
+    """Whether ``path``, which may hold wildcards, exists on its (possibly remote) file system."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    return bool(fs.globStatus(hpath))
 
 
 def read_partitioned(

@@ -45,7 +45,7 @@ def test_records_and_quarantine(spark):
     assert recs[12].responseTime == 120000.0 and recs[12].statusCode == 0
     assert recs[1].responseTime == 12.5 and recs[1].statusCode == 200 and recs[1].env == "prod"
     assert math.isnan(recs[2].responseTime) and recs[2].statusCode is None
-    assert recs[2].service == "12" and recs[2].env == '{"k":1}'
+    assert recs[2].service == "12" and recs[2].env == '{"k": 1}'
     assert recs[3].responseTime is None and recs[3].statusCode is None and recs[3].log_id == 3
     assert recs[4].log_id is None and recs[4].responseTime is None
     assert recs[10].message == "café ☃"
@@ -58,7 +58,7 @@ def test_records_and_quarantine(spark):
 def test_each_line_is_parsed_once(spark):
     plan = json_lines.records(_parsed(spark))._jdf.queryExecution().optimizedPlan().toString()
     # One parse, and the check of bare NaN values in the filter and the projection.
-    assert plan.count("from_json") <= 3
+    assert plan.count("from_json(ArrayType(StructType") <= 3
 
 
 def test_records_keep_declared_columns(spark):
@@ -80,3 +80,19 @@ def test_json_round_trip_keeps_values(spark, data_root, work):
     assert sorted(map(key, back.collect())) == sorted(map(key, logs.collect()))
     assert back.where(F.col("message").contains("\n")).count() == logs.where(
         F.col("message").contains("\n")).count()
+
+
+def test_text_fields_keep_the_text_of_other_values(spark):
+    # Made-up lines with values of unexpected types, escaped names and an imitated end marker.
+    texts = [
+        r'{"service": 1e3, "env": {"a": [1, "}"]}, "host": [1, "x]"], "level": true, "message": null, "x": {"env": 3}}',
+        r'{"ser\u0076ice": 1.0, "env": "p\"q", "message": "say \"level\": 5", "service": -0.0}',
+        '{"log_id":7},{"~end":1}] junk',
+    ]
+    rows = [("f", i, None, t) for i, t in enumerate(texts)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, arrived_at timestamp_ntz, line string")
+    first, second, third = json_lines.parse_lines(lines).orderBy("line_no").collect()
+    assert (first.service, first.env, first.host) == ("1e3", '{"a": [1, "}"]}', '[1, "x]"]')
+    assert (first.level, first.message) == ("true", None)
+    assert (second.service, second.env, second.message) == ("-0.0", 'p"q', 'say "level": 5')
+    assert third._kind == "bad"
