@@ -123,10 +123,10 @@ def mix_documents(docs: DataFrame) -> DataFrame:
     """
     sizes = document_sizes(docs)
     cuts = thresholds(sizes, source_targets(sizes))
-    mixed = with_copies(docs.withColumn("point", _point("doc_id", "text")), cuts)
-    return mixed.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select(
-        *(docs[c] for c in docs.columns)
-    )
+    # The caller's columns travel in one struct, so none can clash with a helper's.
+    rows = docs.select(F.struct("*").alias("doc"), "source", _point("doc_id", "text").alias("point"))
+    mixed = with_copies(rows, cuts)
+    return mixed.select("doc", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("doc.*")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -174,7 +174,8 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     wanted = stored(nodes.join(wanted, "node").select("node", "digest", "doc_key"), "wanted-sets")
     texts = docs.select("text", _document_key(docs).alias("doc_key")).join(wanted, "doc_key")
-    as_sets = F.pandas_udf(_sets, "found binary, hashes binary")
+    # Marked as non-deterministic, so that it runs after the join and once, not on every document before it.
+    as_sets = F.pandas_udf(_sets, "found binary, hashes binary").asNondeterministic()
     sets = texts.select("node", "digest", as_sets("text").alias("s")).where("digest = s.found")
     sets = stored(sets.select("node", "s.hashes").dropDuplicates(["node"]), "shingle-sets")
     left = sets.select(F.col("node").alias("a"), F.col("hashes").alias("x"))
@@ -196,7 +197,7 @@ def _grouped(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     docs = docs.select("doc_id", "text")
     short_batches(docs.sparkSession)
     kinds = "digest binary, n_shingles long, keys array<long>, sign array<long>, parity array<long>"
-    features = F.pandas_udf(_features, kinds)
+    features = F.pandas_udf(_features, kinds).asNondeterministic()
     featured = docs.select("doc_id", _document_key(docs).alias("doc_key"), features("text").alias("f"))
     featured = stored(featured.select("doc_id", "doc_key", "f.*"), "signatures")
 
@@ -249,18 +250,16 @@ def _across(index: DataFrame, nodes: DataFrame, roots: DataFrame) -> DataFrame:
     members = stored(members, "bucket-members")
     mixed = members.groupBy("key").agg(F.min("root").alias("l"), F.max("root").alias("h")).where("l <> h").select("key")
     members = members.join(mixed, "key", "left_semi")
-    members = stored(members.join(nodes.select("node", "n_shingles", "sign", "parity", "keys"), "node"), "open-members")
+    members = stored(members.join(nodes.select("node", "n_shingles", "sign", "parity"), "node"), "open-members")
     a, b = members.alias("a"), members.alias("b")
     pairs = a.join(
         b,
         (F.col("a.key") == F.col("b.key"))
         & (F.col("a.node") < F.col("b.node"))
         & (F.col("a.root") != F.col("b.root"))
-        & _may_overlap("a", "b")
-        # Of all buckets that a pair shares, the one with the smallest key reports it.
-        & (F.array_min(F.array_intersect("a.keys", "b.keys")) == F.col("a.key")),
+        & _may_overlap("a", "b"),
     )
-    return stored(pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")), "near-pairs")
+    return stored(pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct(), "near-pairs")
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:

@@ -74,8 +74,8 @@ def _measures(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame([_measure_text(t) for t in texts], columns=list(_COUNTS), dtype="int64")
 
 
-def with_failures(docs: DataFrame) -> DataFrame:
-    """Add struct column ``_m``: the counts, ``base_failed`` and ``rule_failed``.
+def with_failures(docs: DataFrame, text: str = "text") -> DataFrame:
+    """Measure the column ``text`` and add struct column ``_m``: the counts, ``base_failed`` and ``rule_failed``.
 
     ``base_failed`` documents are too short or mostly repeated; ``rule_failed``
     also covers symbol-heavy texts, repeated lines and odd word lengths.
@@ -90,9 +90,10 @@ def with_failures(docs: DataFrame) -> DataFrame:
     )
     fields = [c.alias(n) for n, c in m.items()]
     short_batches(docs.sparkSession)
-    measures = F.pandas_udf(_measures, ", ".join(f"{c} long" for c in _COUNTS))
+    # Marked as non-deterministic, so that Spark computes it once for all its uses.
+    measures = F.pandas_udf(_measures, ", ".join(f"{c} long" for c in _COUNTS)).asNondeterministic()
     return (
-        docs.withColumn("_c", measures("text"))
+        docs.withColumn("_c", measures(text))
         .withColumn("_m", F.struct(*fields, base.alias("base_failed"), (base | soft).alias("rule_failed")))
         .drop("_c")
     )
@@ -135,8 +136,9 @@ def judge(docs: DataFrame, measured: DataFrame, host: str = "source", max_rate:
 
 def keep_good_documents(docs: DataFrame, host: str = "source") -> DataFrame:
     """Documents that pass, with their own columns.  NULL and empty texts fail."""
-    measured = with_failures(docs)
-    return judge(measured, measured, host).where("kept").select(*(docs[c] for c in docs.columns))
+    # The caller's columns travel in one struct, so none can clash with a helper's.
+    measured = with_failures(docs.select(F.struct("*").alias("doc")), "doc.text")
+    return judge(measured, measured, f"doc.{host}").where("kept").select("doc.*")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -197,11 +197,13 @@ def redact_secrets(docs: DataFrame) -> DataFrame:
         "_secrets", begin, step, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text)))
     )
     hit = F.size("_secrets") > 0
-    changed = with_secrets(docs).withColumn("_text", F.when(hit, clean).otherwise(text))
-    new = {"text": F.col("_text")}
+    # The caller's columns travel in one struct, so none can clash with a helper's.
+    changed = with_secrets(docs.select(F.struct("*").alias("doc"), "text"))
+    changed = changed.select("doc", F.when(hit, clean).otherwise(text).alias("text"), hit.alias("hit"))
+    new = {"text": text}
     if "n_chars" in docs.columns:
-        new["n_chars"] = F.when(hit, F.length("_text").cast("long")).otherwise(F.col("n_chars"))
-    return changed.withColumns(new).select(*docs.columns)
+        new["n_chars"] = F.when(F.col("hit"), F.length("text").cast("long")).otherwise(F.col("doc.n_chars"))
+    return changed.select(*[new.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:

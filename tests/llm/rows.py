@@ -6,6 +6,12 @@ import random
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
+#: Names that operators use for columns of their own; a document may have columns called the same.
+HELPER_NAMES = (
+    "size node point epochs threshold copies source_size target kept key kinds doc found hit runs a b root first "
+    "digest doc_key n_shingles _m _c _host _bad _kinds _key _secrets _text _copy _source _value _part"
+).split()
+
 #: Rows every operator has to survive: NULLs, no words, odd characters, a very long text, a repeated row.
 ODD = [
     (101, None, None, None, None),
@@ -24,10 +30,10 @@ def prose(seed: int, words: int) -> str:
 
 
 def documents(spark, rows=()):
-    """``rows`` of (doc_id, text, source) and the odd rows, with two columns whose names operators might use."""
+    """``rows`` of (doc_id, text, source) and the odd rows, with columns that are called like the operators' own."""
     made = [(i, t, "en", s, len(t or "")) for i, t, s in rows] + ODD
     frame = spark.createDataFrame(made, DOCUMENTS)
-    return frame.selectExpr("*", "1 as size", "'x' as node")
+    return frame.selectExpr("*", *(f"'kept {name}' as {name}" for name in HELPER_NAMES))
 
 
 def write_documents(spark, folder, rows=()):
