@@ -207,13 +207,18 @@ def _grouped(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "doc_key")).alias("first")
     nodes = sets.groupBy("digest").agg(first, leader)
     nodes = stored(nodes.select(F.monotonically_increasing_id().alias("node"), "digest", "first", "s.*"), "nodes")
-    index = stored(nodes.select("node", F.explode("keys").alias("key")), "index")
 
-    # Each member of a bucket meets the first member and the one before it.
-    ahead = Window.partitionBy("key").orderBy("node").rowsBetween(Window.unboundedPreceding, -1)
+    # Each member of a bucket meets the first member and the one before it.  Most buckets
+    # have one member; they end here and are never stored.
+    bucket = Window.partitionBy("key").orderBy("node")
+    ahead = bucket.rowsBetween(Window.unboundedPreceding, -1)
     partners = F.array_distinct(F.array(F.first("node").over(ahead), F.last("node").over(ahead)))
-    star = index.select(F.col("node").alias("b"), partners.alias("a")).where("a[0] is not null")
-    star = star.select(F.explode("a").alias("a"), "b").distinct()
+    alone = partners[0].isNull() & F.lead("node").over(bucket).isNull()
+    index = nodes.select("node", F.explode("keys").alias("key"))
+    index = index.select("key", "node", partners.alias("partners"), alone.alias("alone")).where("not alone")
+    index = stored(index.drop("alone"), "index")
+    star = index.where("partners[0] is not null").select(F.explode("partners").alias("a"), F.col("node").alias("b"))
+    star = star.distinct()
     sketches = nodes.select("node", "n_shingles", "sign", "parity")
     star = star.join(sketches.alias("x"), F.col("a") == F.col("x.node"))
     star = star.join(sketches.alias("y"), F.col("b") == F.col("y.node"))
