@@ -48,6 +48,9 @@ _MAX_DIFFERENT = 86
 #: The same for the first 64 positions, 4.7 deviations above; it spares most pairs the full comparison.
 _MAX_DIFFERENT_EARLY = 31
 
+#: Rows of the filter that picks texts for a comparison, with 64 bits each; 3 MB in all, whatever the input.
+_FILTER_ROWS = 1 << 18
+
 #: Bins of a parity sketch, one bit each.
 _BINS = 2048
 
@@ -173,7 +176,7 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame
     """Pairs (a, b) of nodes whose full shingle sets overlap enough (a stored table)."""
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     wanted = stored(nodes.join(wanted, "node").select("node", "digest", "doc_key"), "wanted-sets")
-    texts = docs.select("text", _document_key(docs).alias("doc_key")).join(wanted, "doc_key")
+    texts = _with_keys_of(docs.select("text", _document_key(docs).alias("doc_key")), wanted).join(wanted, "doc_key")
     # Marked as non-deterministic, so that it runs after the join and once, not on every document before it.
     as_sets = F.pandas_udf(_sets, "found binary, hashes binary").asNondeterministic()
     sets = texts.select("node", "digest", as_sets("text").alias("s")).where("digest = s.found")
@@ -184,6 +187,17 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame
     return stored(pairs.join(left, "a").join(right, "b").where(enough("x", "y")).select("a", "b"), "links")
 
 
+def _with_keys_of(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Texts whose ``doc_key`` may be wanted, so that the exact join need not shuffle all of them.
+
+    Each wanted key sets one bit of a small broadcast table.  The more keys there are, the more
+    other texts pass; none that is wanted is ever lost.
+    """
+    place, bit = F.pmod("doc_key", F.lit(_FILTER_ROWS)), F.expr("shiftleft(1L, cast(pmod(doc_key >> 32, 64) as int))")
+    bits = wanted.groupBy(place.alias("place")).agg(F.bit_or(bit).alias("bits"))
+    return texts.join(F.broadcast(bits), place == F.col("place")).where(bit.bitwiseAND(F.col("bits")) != 0).drop("place", "bits")
+
+
 def _document_key(docs: DataFrame) -> Column:
     return F.xxhash64(docs["doc_id"], docs["text"])
 
