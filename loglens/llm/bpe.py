@@ -85,7 +85,7 @@ def merge_piece(symbols: list[int], merges: dict[int, tuple[int, int]], size: in
     return [s for s in symbols if s >= 0]
 
 
-def _byte_letters() -> list[str]:
+def byte_letters() -> list[str]:
     """The printable letter that stands for each byte in byte-level vocabularies."""
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = iter(range(256, 512))
@@ -93,7 +93,7 @@ def _byte_letters() -> list[str]:
 
 
 class WordEncoder(dict):
-    """Maps each white-space-separated word to its number of ids, its ids and its tokens, both as text.
+    """Maps each white-space-separated word to its number of ids and the ids as text.
 
     Missing words are encoded on first use.
     """
@@ -104,12 +104,11 @@ class WordEncoder(dict):
         model = spec["model"]
         vocabulary = model["vocab"]
         self.size = len(vocabulary)
-        self.tokens = {i: t for t, i in vocabulary.items()}
         self.merges = {}
         for rank, merge in enumerate(model["merges"]):
             left, right = merge if isinstance(merge, list) else merge.split(" ")
             self.merges[vocabulary[left] * self.size + vocabulary[right]] = rank, vocabulary[left + right]
-        letters = _byte_letters()
+        letters = byte_letters()
         self.inner = [vocabulary[letter] for letter in letters]
         self.last = [vocabulary[letter + (model["end_of_word_suffix"] or "")] for letter in letters]
         pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
@@ -118,7 +117,7 @@ class WordEncoder(dict):
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")").split
         self.split_text = regex.compile(f"[{_SPACE}]+").split
 
-    def __missing__(self, word: str) -> tuple[int, str, str]:
+    def __missing__(self, word: str) -> tuple[int, str]:
         # Lower-casing goes letter by letter: a final capital sigma becomes a plain one.
         plain = word if word.isascii() else unicodedata.normalize("NFC", word).replace("Σ", "σ")
         pieces = self.split_word(plain.lower())
@@ -127,20 +126,20 @@ class WordEncoder(dict):
             symbols = [self.inner[b] for b in content]
             symbols[-1] = self.last[content[-1]]
             ids = merge_piece(symbols, self.merges, self.size)
-            found = len(ids), " ".join(map(str, ids)), " ".join([self.tokens[i] for i in ids])
+            found = len(ids), " ".join(map(str, ids))
         else:
             parts = [self[p] for p in pieces]
-            found = sum(p[0] for p in parts), " ".join([p[1] for p in parts]), " ".join([p[2] for p in parts])
+            found = sum(p[0] for p in parts), " ".join([p[1] for p in parts])
         self[word] = found
         return found
 
-    def encode(self, text: str) -> tuple[int, str, str]:
-        """Number of ids, the ids and the decoded text of a whole text."""
+    def encode(self, text: str) -> tuple[int, str]:
+        """Number of ids of a whole text, and the ids joined by a space."""
         found = []
         parts = self.split_special(text) if "<|" in text else [text]
         for part in parts:
             if part in self.special:
-                found.append((1, str(self.special[part]), part))
+                found.append((1, str(self.special[part])))
             elif part.isascii() and not {*"\x1c\x1d\x1e\x1f"}.intersection(part):
                 found += [self[w] for w in part.split()]
             else:
@@ -149,7 +148,21 @@ class WordEncoder(dict):
         if len(self) > _REMEMBERED:
             for word in list(islice(self, _REMEMBERED // 2)):
                 del self[word]
-        return sum(f[0] for f in found), " ".join([f[1] for f in found]), " ".join([f[2] for f in found])
+        return sum(f[0] for f in found), " ".join([f[1] for f in found])
+
+
+class Decoder:
+    """Turns ids back into text: their tokens, joined by a space, as these vocabularies have no rule of their own."""
+
+    def __init__(self, path: str):
+        with open(path, encoding="utf-8") as file:
+            spec = json.load(file)
+        self.tokens = {str(i): token for token, i in spec["model"]["vocab"].items()}
+        self.tokens |= {str(t["id"]): t["content"] for t in spec["added_tokens"]}
+
+    def decode(self, ids: str) -> str:
+        """The text of ids joined by a space.  An id outside the vocabulary is an error."""
+        return " ".join(map(self.tokens.__getitem__, ids.split()))
 
 
 @lru_cache(1)
@@ -157,23 +170,41 @@ def _encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
+@lru_cache(1)
+def _decoder(path: str) -> Decoder:
+    return Decoder(path)
+
+
 def encode_column(path: str):
-    """A vectorised function: text to n_tokens, ids (joined by a space) and decoded text."""
+    """A vectorised function: text to n_tokens and ids (joined by a space)."""
 
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = _encoder(path)
         for texts in batches:
-            yield pd.DataFrame([encoder.encode(t or "") for t in texts], columns=["n_tokens", "ids", "decoded"])
+            yield pd.DataFrame([encoder.encode(t or "") for t in texts], columns=["n_tokens", "ids"])
+
+    return F.pandas_udf(encode, "n_tokens long, ids string")
+
 
-    return F.pandas_udf(encode, "n_tokens long, ids string, decoded string")
+def decode_column(path: str):
+    """A vectorised function: ids (joined by a space) to text; NULL stays NULL."""
+
+    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        decoder = _decoder(path)
+        for ids in batches:
+            yield pd.Series([None if i is None else decoder.decode(i) for i in ids], dtype=object)
+
+    return F.pandas_udf(decode, "string")
 
 
 def _digests(path: str):
     def digests(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        encoder = _encoder(path)
+        encoder, decoder = _encoder(path), _decoder(path)
         for texts in batches:
-            encoded = (encoder.encode(t or "") for t in texts)
-            rows = [(n, *(hashlib.sha256(s.encode()).hexdigest() for s in strings)) for n, *strings in encoded]
+            rows = []
+            for text in texts:
+                count, ids = encoder.encode(text or "")
+                rows.append((count, *(hashlib.sha256(s.encode()).hexdigest() for s in (ids, decoder.decode(ids)))))
             yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
 
     return F.pandas_udf(digests, "n_tokens long, ids_sha256 string, decoded_sha256 string")
