@@ -21,6 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loglens.llm.bpe import byte_letters
 from loglens.llm.common import short_batches, stored, table, with_running_total
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -29,10 +30,10 @@ END = 2
 
 #: Characters of text in a shard; a longer document gets a shard of its own.
 _SHARD_CHARS = 4_000_000
-#: Passes over a shard, rules added in each, and how often a pair must occur to get one.
-_PASSES = 4
-_RULES = 2000
-_LEAST = 24
+#: How often a pair must occur to get a rule, which takes the room of three codes.
+_LEAST = 12
+#: Passes over a shard go on while they shrink it, rules included, by at least this share.
+_LEAST_SAVING = 0.01
 _REMEMBERED = 500_000
 _SHARD = (
     "part int, number int, n_tokens long, doc_ids binary, nulls binary, codes binary, starts binary, "
@@ -40,6 +41,47 @@ _SHARD = (
 )
 
 
+#: Characters whose classes are the same for the tokenizer and for ``_pieces``: printable ASCII, tab, line feed and Latin letters.
+_plain = re.compile(r"[\t\n!-~À-ÖØ-öø-ɏ]+").fullmatch
+#: How the vocabulary's tokenizer cuts plain text before merging.
+_pieces = re.compile(
+    r"'(?:[stmd]|re|ve|ll)| ?[A-Za-zÀ-ÖØ-öø-ɏ]+| ?[0-9]+| ?[^\sA-Za-z0-9À-ÖØ-öø-ɏ]+|\s+(?!\S)|\s+"
+).findall
+
+
+class WordIds(dict):
+    """Ids of each word as it stands after a space, as 32-bit integers.
+
+    A missing word is cut into pieces, and the library's model encodes those not yet known.  The
+    value is None for words that the text around them can change (empty or with white space at an end).
+    """
+
+    def __init__(self, tokenizer):
+        self.tokenizer = tokenizer
+        self.tokenize = tokenizer.model.tokenize
+        self.inner: dict[str, bytes] = {}
+        self.letters = dict(enumerate(byte_letters()))
+
+    def _merge(self, piece: str) -> bytes:
+        letters = piece.encode().decode("latin-1").translate(self.letters)
+        return np.array([t.id for t in self.tokenize(letters)], np.uint32).tobytes()
+
+    def __missing__(self, word: str) -> bytes | None:
+        if not word or word[0].isspace() or word[-1].isspace():
+            found = None
+        elif _plain(word) and "<|" not in word:
+            first, *others = _pieces(" " + word)
+            found = self[first[1:]] if others else self._merge(first)
+            for piece in others:
+                if piece not in self.inner:
+                    self.inner[piece] = self._merge(piece)
+                found += self.inner[piece]
+        else:
+            found = np.array(self.tokenizer.encode(" " + word, add_special_tokens=False).ids, np.uint32).tobytes()
+        self[word] = found
+        return found
+
+
 class ChunkEncoder:
     """Encodes whole texts with the tokenizers library, remembering what follows each single space.
 
@@ -53,36 +95,22 @@ class ChunkEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
+        self.known = WordIds(self.tokenizer)
         self.cut = re.compile(r"(?<=\S)(?= \S)").split
 
     def _encode(self, chunks: list[str]) -> Iterator[bytes]:
         for found in self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False):
             yield np.array(found.ids, np.uint32).tobytes()
 
-    def _learn(self, words: list[str]) -> None:
-        """Encode words, each after a space, as one long text, and cut its ids where the words start."""
-        for at in range(0, len(words), 10_000):
-            some = words[at : at + 10_000]
-            found = self.tokenizer.encode(" " + " ".join(some), add_special_tokens=False)
-            starts = np.cumsum([0, *(len(w) + 1 for w in some)])
-            begins = np.fromiter((o[0] for o in found.offsets), np.int64, len(found.ids))
-            cuts = (4 * np.searchsorted(begins, starts)).tolist()
-            ids = np.array(found.ids, np.uint32).tobytes()
-            self.known.update((w, ids[a:b]) for w, a, b in zip(some, cuts, cuts[1:]))
-
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as 32-bit integers."""
+        if len(self.known) + len(self.known.inner) > _REMEMBERED:
+            self.known = WordIds(self.tokenizer)
+        find = self.known.__getitem__
         split = [t.split(" ") for t in texts]
-        if len(self.known) > _REMEMBERED:
-            self.known = {}
-        known = self.known
-        new = [w for w in set().union(*(s[1:] for s in split)) - known.keys() if w and not (w[0].isspace() or w[-1].isspace())]
-        self._learn(new)
-        first = self._encode([s[0] for s in split])
         result = []
-        for text, words, head in zip(texts, split, first):
-            parts = list(map(known.get, words[1:]))
+        for text, words, head in zip(texts, split, self._encode([s[0] for s in split])):
+            parts = list(map(find, words[1:]))
             if None in parts or words[0][-1:].isspace():
                 result.append(b"".join(self._encode(self.cut(text))))
             else:
@@ -98,35 +126,42 @@ def _encoder(path: str) -> ChunkEncoder:
 def compress(codes: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
     """Codes and rules (pairs of codes).  Codes above ``end`` stand for rules.
 
+    Each pass gives a rule to every frequent pair, until new rules save no more room.
     ``end`` marks the end of a document; it is larger than any id and stays out
     of pairs.
     """
     free = end + 1
     rules = np.empty((0, 2), np.int64)
-    for _ in range(_PASSES):
-        if len(codes) < 2:
-            break
+    saved = len(codes)
+    while len(codes) > 1 and saved >= _LEAST_SAVING * len(codes):
         pairs = codes[:-1] << 32 | codes[1:]
         open_ = (codes[:-1] != end) & (codes[1:] != end)
         # Count by hash first; only pairs in frequent buckets are counted exactly.
         places = (pairs * np.int64(0x9E3779B97F4A7C1) >> 40) & 0xFFFFF
         often = np.flatnonzero((np.bincount(places, minlength=1 << 20) >= _LEAST)[places] & open_)
         kinds, which, counts = np.unique(pairs[often], return_inverse=True, return_counts=True)
-        order = np.argsort(-counts, kind="stable")[:_RULES]
+        order = np.argsort(-counts, kind="stable")
         order = order[counts[order] >= _LEAST]
-        if not len(order):
+        none = len(order)
+        if not none:
             break
-        ranks = np.full(len(kinds) + 1, _RULES)
-        ranks[order] = np.arange(len(order))
-        rank = np.full(len(codes) + 1, _RULES)
+        ranks = np.full(len(kinds), none)
+        ranks[order] = np.arange(none)
+        rank = np.full(len(codes) + 1, none)
         rank[often + 1] = ranks[which]
-        # Of overlapping pairs the more frequent one is replaced, the first among equals.
-        here, left, right = rank[1:], rank[:-1], np.append(rank[2:], _RULES)
-        at = np.flatnonzero((here < _RULES) & (here < left) & (here <= right))
-        codes[at] = free + len(rules) + here[at]
+        # Of overlapping pairs the more frequent one is replaced, and every second one in a run of equals.
+        here, left, right = rank[1:], rank[:-1], np.append(rank[2:], none)
+        place = np.arange(len(here))
+        first = np.maximum.accumulate(np.where(here != left, place + (left < here), 0))
+        at = np.flatnonzero((here < none) & (here <= right) & ((place - first) % 2 == 0))
+        # Pairs that lost too many places to others get no rule after all.
+        used = np.bincount(here[at], minlength=none) >= _LEAST // 2
+        at = at[used[here[at]]]
+        codes[at] = free + len(rules) + (np.cumsum(used) - 1)[here[at]]
         codes = np.delete(codes, at + 1)
-        chosen = kinds[order]
+        chosen = kinds[order[used]]
         rules = np.concatenate([rules, np.stack([chosen >> 32, chosen & 0xFFFFFFFF], axis=1)])
+        saved = len(at) - 3 * len(chosen)
     return codes, rules
 
 
@@ -208,18 +243,43 @@ def write_token_files(docs: DataFrame, tokenizers: str | None = None) -> DataFra
     return stored(ordered.mapInPandas(_shard_writer(path), _SHARD), "token-shards")
 
 
+class Shard:
+    """A stored shard, of which any part can be decoded without the rest."""
+
+    def __init__(self, row):
+        self.end = row.end
+        self.rules = np.frombuffer(row.rules, np.uint32).astype(np.int64).reshape(-1, 2)
+        self.codes = np.frombuffer(row.codes, np.uint32)
+        lengths = np.concatenate([np.ones(row.end + 1, np.int64), np.frombuffer(row.lengths, np.uint32)])
+        #: Place of each code's first token id in the shard, and the number of all ids.
+        self.places = np.concatenate([[0], np.cumsum(lengths[self.codes])])
+        #: Place of each document's first token id, and the number of all ids.
+        self.starts = self.places[np.frombuffer(row.starts, np.uint32)]
+        nulls = np.frombuffer(row.nulls, bool)
+        self.doc_ids = [None if n else i for i, n in zip(np.frombuffer(row.doc_ids, np.int64).tolist(), nulls)]
+
+    def ids(self, start: int, stop: int) -> np.ndarray:
+        """Token ids from place ``start`` up to ``stop``; only the codes that hold them are expanded."""
+        if stop <= start:
+            return np.empty(0, "<u4")
+        first = np.searchsorted(self.places, start, "right") - 1
+        last = np.searchsorted(self.places, stop, "left")
+        ids = expand(self.codes[first:last].astype(np.int64), self.rules, self.end + 1)
+        skipped = start - self.places[first]
+        ids = ids[skipped : skipped + stop - start]
+        return np.where(ids == self.end, END, ids).astype("<u4")
+
+    def document(self, number: int) -> np.ndarray:
+        """Token ids of one document of the shard, with the end id."""
+        return self.ids(self.starts[number], self.starts[number + 1])
+
+
 def read_shard(row) -> Iterator[tuple[int | None, np.ndarray]]:
     """doc_id and token ids of each document of a shard."""
-    free = row.end + 1
-    rules = np.frombuffer(row.rules, np.uint32).astype(np.int64).reshape(-1, 2)
-    codes = np.frombuffer(row.codes, np.uint32).astype(np.int64)
-    lengths = np.concatenate([np.ones(free, np.int64), np.frombuffer(row.lengths, np.uint32)])
-    ends = np.concatenate([[0], np.cumsum(lengths[codes])])[np.frombuffer(row.starts, np.uint32)]
-    ids = expand(codes, rules, free)
-    ids = np.where(ids == row.end, END, ids).astype("<u4")
-    nulls = np.frombuffer(row.nulls, bool)
-    for i, doc_id in enumerate(np.frombuffer(row.doc_ids, np.int64).tolist()):
-        yield None if nulls[i] else doc_id, ids[ends[i] : ends[i + 1]]
+    shard = Shard(row)
+    ids = shard.ids(0, int(shard.places[-1]))
+    for doc_id, start, stop in zip(shard.doc_ids, shard.starts, shard.starts[1:]):
+        yield doc_id, ids[start:stop]
 
 
 def _summaries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -36,6 +36,38 @@ def test_grammar_round_trip():
             assert len(codes) < 0.6 * len(ids) and len(rules)
 
 
+def test_grammar_grows_until_rules_stop_paying():
+    pick = np.random.default_rng(6)
+    passage = pick.integers(0, 5000, 3000)
+    for ids, most in ((np.tile(passage, 300), 400), (np.zeros(100_000, int), 20)):
+        end = int(ids.max()) + 1
+        codes, rules = files.compress(np.append(ids, end), end)
+        assert len(codes) < most
+        assert files.expand(codes, rules, end + 1)[:-1].tolist() == ids.tolist()
+
+
+def test_any_document_decodes_alone(spark, work, path, monkeypatch):
+    """Documents and ranges of ids come out right while everything outside them is never expanded."""
+    library = Tokenizer.from_file(path)
+    phrase = prose(3, 30)
+    rows = [(i, f"{prose(i, 5)} {phrase} {phrase}", "a") for i in range(60)]
+    shards = [files.Shard(r) for r in files.write_token_files(spark.createDataFrame(rows, "doc_id long, text string, s string")).collect()]
+    texts = {i: t for i, t, _ in rows}
+    expanded = []
+    expand = files.expand
+    monkeypatch.setattr(files, "expand", lambda codes, *rest: expanded.append(len(codes)) or expand(codes, *rest))
+    assert sorted(i for s in shards for i in s.doc_ids) == sorted(texts)
+    for shard in shards:
+        for number, doc_id in enumerate(shard.doc_ids):
+            ids = library.encode(texts[doc_id], add_special_tokens=False).ids + [2]
+            assert shard.document(number).tolist() == ids
+            assert expanded.pop() <= len(ids)
+            start = int(shard.starts[number])
+            assert shard.ids(start + 7, start + 19).tolist() == ids[7:19]
+            assert expanded.pop() <= 12
+            assert shard.ids(start + 3, start + 3).tolist() == []
+
+
 def test_files_hold_all_documents_in_order(spark, work, path, monkeypatch):
     library = Tokenizer.from_file(path)
     write_documents(spark, work, [(i, prose(i, 40) + " # end", "a") for i in range(-40, 40)])
