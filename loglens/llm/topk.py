@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loglens.llm.common import stored, table
@@ -25,6 +25,8 @@ QUERY_STEP = 50
 _TILE = 8192
 _QUERIES = 512
 _BLOCK = 16
+#: Query blocks that meet the same copy of a tile, and tiles that meet the same copy of a block.
+_SIDE = 8
 _PACKED = "ids binary, vectors binary, dims int"
 
 
@@ -92,6 +94,15 @@ def _searcher(k: int):
     return search
 
 
+def _dealt(parts: DataFrame, name: str, count: int) -> DataFrame:
+    """Deal stored tiles or blocks to ``count`` numbers by what they hold, so that a repeated task deals alike."""
+    return parts.withColumn(name, F.pmod(F.xxhash64(parts.columns[0]), F.lit(count)))
+
+
+def _all(count: int) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1).cast("long")))
+
+
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = K) -> DataFrame:
     """query_id, rank, vec_id and score of each query's ``k`` best other vectors.
 
@@ -104,10 +115,13 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = K) -> DataFrame:
     blocks = blocks.select(
         F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors"), F.col("dims").alias("query_dims")
     )
-    blocks = stored(blocks.withColumn("_at", F.monotonically_increasing_id()), "query-blocks")
-    numbers = [r["_at"] for r in blocks.select("_at").collect()]  # one number for each 512 queries
-    spread = tiles.withColumn("_at", F.explode(F.array(*map(F.lit, numbers)).cast("array<long>")))
-    found = spread.join(blocks, "_at").mapInPandas(_searcher(k), "query_id long, vec_id long, score long")
+    blocks = stored(blocks, "query-blocks")
+    # A grid of join keys: each tile lies in one column and each block in one row, so they meet exactly once,
+    # and no key ever holds more than its share of either.
+    rows, columns = (max(1, -(-part.count() // _SIDE)) for part in (blocks, tiles))
+    tiles = _dealt(tiles, "column", columns).withColumn("row", _all(rows))
+    blocks = _dealt(blocks, "row", rows).withColumn("column", _all(columns))
+    found = tiles.join(blocks, ["row", "column"]).mapInPandas(_searcher(k), "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

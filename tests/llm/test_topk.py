@@ -27,6 +27,19 @@ def test_stored_vectors_equal_brute_force(spark, data_root, scale):
     assert got == brute(vectors)
 
 
+def test_many_small_tiles_and_blocks(spark, monkeypatch):
+    monkeypatch.setattr(topk, "_TILE", 16)
+    monkeypatch.setattr(topk, "_QUERIES", 3)
+    monkeypatch.setattr(topk, "_SIDE", 2)
+    pick = np.random.default_rng(8)
+    vectors = {i: pick.integers(-50, 50, 6).tolist() for i in range(1500)}
+    rows = [(i, [float(x) for x in v]) for i, v in vectors.items()]
+    frame = spark.createDataFrame(rows, "vec_id long, vector array<double>")
+    got = topk.top_k(frame, frame.where("vec_id % 50 = 0")).collect()
+    assert len(got) == 150
+    assert {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in got} == brute(vectors)
+
+
 def test_pruning_keeps_ties_and_all_winners():
     pick = np.random.default_rng(3)
     tile = np.floor(pick.normal(size=(70, 900)) * 40 * np.linspace(3, 0, 70)[:, None])
