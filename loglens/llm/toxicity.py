@@ -1,8 +1,10 @@
 """Toxicity scores from weak supervision.
 
 1. A bounded sample of labelled training documents shows which word stems go
-   with toxic texts.  These terms are dealt to lexicon voters; pattern voters
-   look at how often and how densely terms occur.
+   with toxic texts.  These terms are dealt to lexicon voters; further voters look at
+   how many of them a text has and how densely.  Pattern voters know no labels and no
+   terms: they look for masked and spaced-out spellings, shouting and strings of
+   exclamation marks.
 2. A generative label model takes the voters' opinions alone and estimates, by
    expectation maximisation, how accurate each voter is and which voters repeat
    each other; correlated voters share their weight.
@@ -25,8 +27,6 @@ from loglens.llm.neardup import shingle_hashes
 
 #: Labelled documents used for fitting, at most.
 TRAIN_ROWS = 12_000
-#: Terms the classifier may use, at most.
-TERMS = 4_000
 THRESHOLD = 0.3
 
 _VOTERS = 16
@@ -34,6 +34,13 @@ _STEMS = (4, 6)
 #: Evidence a term needs: the log-likelihood gain of its toxic share over the average.
 _LEAST_GAIN = 12.0
 _words = re.compile(r"[^\W\d_]{3,}").findall
+#: Ways of writing that often go with insults, whatever the words.
+PATTERNS = {
+    "masked spelling": re.compile(r"(?<![^\s\"'(])[^\W\d_]+[*#@$!]+[^\W\d_]+(?![\w.@])"),
+    "spaced-out spelling": re.compile(r"(?<!\S)(?:[^\W\d_][ .*-]){3,}[^\W\d_](?!\w)"),
+    "shouting": re.compile(r"(?:\b[A-Z]{3,}\b\W+){2}[A-Z]{3,}\b"),
+    "exclamation": re.compile(r"!\s*!|\?!|!\?"),
+}
 
 
 def held_out(doc_id: Column) -> Column:
@@ -47,29 +54,38 @@ def terms_of(text: str | None) -> set[str]:
     return words.union(*({w[:n] + "-" for w in words if len(w) >= n} for n in _STEMS))
 
 
+def patterns_of(text: str | None) -> list[bool]:
+    """Which of ``PATTERNS`` a text shows."""
+    return [bool(pattern.search(text or "")) for pattern in PATTERNS.values()]
+
+
 def _train_terms(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
     for texts in batches:
         hashes = [shingle_hashes(t) for t in texts]
         yield pd.DataFrame(
-            {"family": [int(h[0] >> np.uint64(1)) if len(h) else 0 for h in hashes], "terms": [[*terms_of(t)] for t in texts]}
+            {
+                "family": [int(h[0] >> np.uint64(1)) if len(h) else 0 for h in hashes],
+                "terms": [[*terms_of(t)] for t in texts],
+                "patterns": [patterns_of(t) for t in texts],
+            }
         )
 
 
 def _training_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """toxic and terms of the sample; near copies share a family and count once."""
+    """toxic, terms and patterns of the sample; near copies share a family and count once."""
     short_batches(docs.sparkSession)
     labels = labels.where("toxic is not null").where(~held_out(F.col("doc_id")))
     labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     labels = stored(labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAIN_ROWS), "toxic-labels")
-    found = F.pandas_udf(_train_terms, "family long, terms array<string>")
+    found = F.pandas_udf(_train_terms, "family long, terms array<string>, patterns array<boolean>")
     rows = docs.select("doc_id", "text").join(labels, "doc_id").select("doc_id", "toxic", found("text").alias("f"))
     rows = rows.select("doc_id", "toxic", "f.*")
-    first = F.min(F.struct("doc_id", "toxic", "terms")).alias("r")
-    return stored(rows.groupBy("family").agg(first).select("r.toxic", "r.terms"), "toxic-training")
+    first = F.min(F.struct("doc_id", "toxic", "terms", "patterns")).alias("r")
+    return stored(rows.groupBy("family").agg(first).select("r.toxic", "r.terms", "r.patterns"), "toxic-training")
 
 
 def _lexicon(rows: DataFrame) -> list[str]:
-    """Terms that go with toxic labels, strongest evidence first."""
+    """Terms that go with toxic labels, strongest evidence first; their number is bounded by the sample."""
     share = (rows.agg(F.avg("toxic")).first()[0] or 0) or 1.0
     counts = rows.select("toxic", F.explode("terms").alias("term")).groupBy("term")
     counts = counts.agg(F.sum("toxic").alias("t"), F.count("*").alias("n")).where(F.col("t") > 2 * share * F.col("n"))
@@ -78,14 +94,16 @@ def _lexicon(rows: DataFrame) -> list[str]:
         clean > 0, clean * F.log(clean / (F.col("n") * (1 - share)))
     ).otherwise(0)
     strong = counts.withColumn("gain", gain).where(F.col("gain") >= _LEAST_GAIN)
-    return [r.term for r in strong.orderBy(F.desc("gain"), "term").limit(TERMS).collect()]
+    return [r.term for r in strong.orderBy(F.desc("gain"), "term").collect()]
 
 
-def _votes(hits: np.ndarray) -> np.ndarray:
-    """Opinions (documents x voters, 0 or 1) from term hits (documents x terms)."""
+def _votes(hits: np.ndarray, sizes: np.ndarray, patterns: np.ndarray) -> np.ndarray:
+    """Opinions (documents x voters, 0 or 1) from term hits (documents x terms), numbers of all terms, and patterns."""
     lexicons = [hits[:, i::_VOTERS].any(axis=1) for i in range(min(_VOTERS, hits.shape[1]))]
     count = hits.sum(axis=1)
-    return np.stack([*lexicons, count >= 1, count >= 2, count >= 4], axis=1).astype(float)
+    density = count / np.maximum(sizes, 1)
+    counts = [count >= 1, count >= 2, count >= 4, density >= 0.01, density >= 0.05]
+    return np.column_stack([*lexicons, *counts, patterns]).astype(float)
 
 
 def fit_label_model(votes: np.ndarray, prior: float, rounds: int = 50) -> np.ndarray:
@@ -155,12 +173,14 @@ def fit(docs: DataFrame, labels: DataFrame) -> Model:
         for terms in batches:
             yield pd.Series([[places[t] for t in row if t in places] for row in terms])
 
-    sample = rows.select("toxic", F.pandas_udf(hits_of, "array<int>")("terms").alias("hits")).toPandas()
+    found = F.pandas_udf(hits_of, "array<int>")("terms").alias("hits")
+    sample = rows.select("toxic", "patterns", F.size("terms").alias("terms"), found).toPandas()
     hits = np.zeros((len(sample), len(lexicon)), bool)
     for i, row in enumerate(sample["hits"]):
         hits[i, row] = True
     prior = float(np.clip(sample["toxic"].mean(), 0.01, 0.5))
-    posterior = fit_label_model(_votes(hits), prior)
+    votes = _votes(hits, sample["terms"].to_numpy(), np.array(sample["patterns"].tolist()))
+    posterior = fit_label_model(votes, prior)
     weights, bias = fit_linear(hits, posterior)
     return Model(dict(zip(lexicon, weights.tolist())), bias)
 

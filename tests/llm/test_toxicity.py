@@ -40,6 +40,23 @@ def test_held_out_documents_are_recognised(spark, work):
     assert all(r.predicted == 0 for r in got if r.doc_id < 1000)
 
 
+def test_patterns_read_the_text_itself():
+    """Invented lines, each with one way of writing."""
+    cases = {
+        "masked spelling": ["what a pl*nker", "you z#@rk!"],
+        "spaced-out spelling": ["such a p l o n k", "v.e.x.w.i.t indeed"],
+        "shouting": ["GET OUT NOW YOU LOT"],
+        "exclamation": ["no way!!", "really?!"],
+    }
+    names = list(toxicity.PATTERNS)
+    for name, texts in cases.items():
+        for text in texts:
+            assert [n for n, found in zip(names, toxicity.patterns_of(text)) if found] == [name], text
+    for text in (None, "", "Write to ann@example.org or pay $5! A B test of NASA data.", "x = a*b; y#1"):
+        assert not any(toxicity.patterns_of(text)[1:]), text
+    assert not any(toxicity.patterns_of("Write to ann@example.org, it costs $5!"))
+
+
 def test_without_labels_nothing_is_toxic(spark, work):
     write_documents(spark, work)
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{work}/labels.parquet")
