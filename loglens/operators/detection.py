@@ -101,7 +101,7 @@ def score_series(
 ) -> DataFrame:
     """Add ``mean_rt, std_rt, z_score, is_anomaly, prev_rt, delta, is_spike``.
 
-    ``time_col`` must be a timestamp column (NULL allowed).  Every input row
+    ``time_col`` is a timestamp or any other column that sorts by time (NULL allowed).  Every input row
     gives one output row.  All columns of ``df`` are stored on the way, so select
     the needed ones first.  ``pieces`` fixes the number of ranges that the rows are
     cut into.  ``split=False`` runs one plain window per series and stores nothing;

@@ -105,20 +105,10 @@ def metrics_all_grains(df: DataFrame) -> DataFrame:
                       "errorCount", "errorRate")
 
 
-def salted_counts(
-    df: DataFrame,
-    key: str = "service",
-    buckets: int = 8,
-    salt_cols: Sequence[str] | None = None,
-) -> DataFrame:
-    """Rows per key, counted in two stages over ``buckets`` salt values.
-
-    The salt is a deterministic hash of ``salt_cols`` (all columns by default;
-    a record id is enough), so a retried task puts each row in the same bucket.
-    The first stage spreads a hot key over ``buckets`` groups; the second merges
-    them, so the result equals a plain count and no bucket is shown.
+def request_counts(df: DataFrame, key: str = "service") -> DataFrame:
+    """Rows per key.
+
+    Every task counts its own rows before the shuffle, so a hot key reaches the
+    merging task as one row for each task, however many rows it has.
     """
-    cols = list(salt_cols) if salt_cols else df.columns
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets))
-    stage1 = df.groupBy(F.col(key), salt.alias("salt")).agg(F.count(F.lit(1)).alias("n"))
-    return stage1.groupBy(key).agg(F.sum("n").cast("long").alias("requests"))
+    return df.groupBy(key).agg(F.count(F.lit(1)).alias("requests"))

@@ -107,10 +107,8 @@ def metrics_all_grains(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def request_counts_by_service(spark: SparkSession, folder: str) -> DataFrame:
-    """Requests per service, counted over salted buckets so a hot series is spread out."""
-    return metrics.salted_counts(
-        _logs(spark, folder), key="service", buckets=8, salt_cols=["log_id", "received_at"]
-    )
+    """Requests per service, counted within each task first so that a hot series stays balanced."""
+    return metrics.request_counts(_logs(spark, folder))
 
 
 def worst_error_rates(spark: SparkSession, folder: str) -> DataFrame:

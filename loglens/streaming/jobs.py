@@ -11,20 +11,15 @@ own earlier output.
 
 from __future__ import annotations
 
-import json
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from loglens.functions.numeric import exact, latency, merged_mean2, pct
 from loglens.functions.time import event_time
 from loglens.operators import dedup
-from loglens.operators.detection import DEFAULT_LOOKBACK, DEFAULT_THRESHOLD, SPIKE_RATIO
+from loglens.operators.detection import DEFAULT_LOOKBACK, DEFAULT_THRESHOLD, SPIKE_RATIO, score_series
 from loglens.operators.enrichment import bounded_broadcast
 from loglens.operators.metrics import is_error
 from loglens.schemas import LINE_SCHEMA, RECORD_FIELDS
@@ -210,7 +205,8 @@ def upsert_partitions(
     partition contents are checkpointed before the write, so the files being
     replaced are never read while they are overwritten.
     """
-    merged = updates
+    # Several jobs below read the updates; without this, each would run the stream's aggregation again.
+    merged = updates = updates.persist()
     if path_exists(spark, path):
         touched = bounded_broadcast(updates.select(partition_col).distinct())
         existing = spark.read.schema(schema).parquet(path).join(touched, partition_col, "left_semi")
@@ -218,6 +214,7 @@ def upsert_partitions(
         kept = existing.join(updates, cond, "left_anti")
         merged = kept.unionByName(updates)
     merged = cut_lineage(merged)
+    updates.unpersist()
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -377,38 +374,9 @@ SCORED_STREAM_SCHEMA = T.StructType(
 )
 
 
-def _series_scorer(lookback: int, threshold: float, spike_ratio: float):
-    """Per-series state function: the last ``lookback`` latencies carry over batches."""
-
-    def score(key, batches, state):
-        tail = json.loads(state.get[0]) if state.exists else []
-        pdf = pd.concat(list(batches), ignore_index=True)
-        pdf = pdf.sort_values(["event_time", "log_id"], na_position="first", kind="mergesort")
-        fresh = pdf["responseTime"].astype("float64").to_numpy()
-        history = np.array([np.nan if v is None else v for v in tail], dtype="float64")
-        values = pd.Series(np.concatenate([history, fresh]))
-        frame = values.rolling(lookback + 1, min_periods=1)
-        mean = frame.mean().to_numpy()[len(history):]
-        std = values.rolling(lookback + 1, min_periods=2).std(ddof=1).to_numpy()[len(history):]
-        prev = values.shift(1).to_numpy()[len(history):]
-        with np.errstate(divide="ignore", invalid="ignore"):
-            z = np.where((std != 0) & ~np.isnan(std) & ~np.isnan(fresh),
-                         (fresh - mean) / std, np.nan)
-            delta = np.where((prev != 0) & ~np.isnan(prev) & ~np.isnan(fresh),
-                             (fresh - prev) / prev, np.nan)
-        out = pdf[["log_id", "service", "env", "responseTime", "timestamp", "event_time"]].copy()
-        out["mean_rt"] = mean
-        out["std_rt"] = std
-        out["z_score"] = z
-        out["is_anomaly"] = (np.abs(np.nan_to_num(z)) > threshold).astype("int32")
-        out["prev_rt"] = prev
-        out["delta"] = delta
-        out["is_spike"] = (np.nan_to_num(delta) > spike_ratio).astype("int32")
-        last = values.to_numpy()[-lookback:]
-        state.update((json.dumps([None if np.isnan(v) else float(v) for v in last]),))
-        yield out
-
-    return score
+_TAIL_SCHEMA = T.StructType(
+    [SCORED_STREAM_SCHEMA[c] for c in ("service", "env", "responseTime")] + [T.StructField("place", T.IntegerType())]
+)
 
 
 def start_scoring(
@@ -425,29 +393,50 @@ def start_scoring(
     """Score records per (service, env) as they stream in: z-score and spike flags.
 
     Within a micro-batch a series is ordered by event time (NULL first), then
-    log_id; the last ``lookback`` latencies of each series are kept in the
-    state store and open the next batch's frames.  A record that arrives after
-    later events were scored is scored against what came before it in arrival
-    order.  Only one micro-batch of a series is in memory at a time.
+    log_id, and comes after the last ``lookback`` latencies of the batches before.
+    A record that arrives after later events were scored is scored against what came
+    before it in arrival order.  Each batch goes through the batch job's scoring, which
+    spreads a busy series over tasks.
+
+    The last latencies lie beside the checkpoint in two folders that take turns, so a
+    replayed batch still finds what its first attempt started from.
     """
     use_utc(spark)
-    records = json_lines.records(json_lines.parse_lines(line_stream(spark, landing,
-                                                                     files_per_trigger)))
-    src = records.select(
-        "log_id", "service", "env",
-        latency(F.col("responseTime")).alias("responseTime"),
-        "timestamp",
-        event_time(F.col("timestamp")).alias("event_time"),
-    )
-    scored = src.groupBy("service", "env").applyInPandasWithState(
-        _series_scorer(lookback, threshold, spike_ratio),
-        SCORED_STREAM_SCHEMA,
-        "tail string",
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
-    writer = scored.writeStream.format("parquet").outputMode("append").option("path", result)
-    return _start(writer, checkpoint, available_now)
+    src = line_stream(spark, landing, files_per_trigger)
+
+    def tails(batch_id: int) -> str:
+        return f"{checkpoint}-tails/turn={batch_id % 2}"
+
+    def score(batch: DataFrame, batch_id: int) -> None:
+        records = json_lines.records(json_lines.parse_lines(batch))
+        rows = records.select(
+            "log_id", "service", "env",
+            latency(F.col("responseTime")).alias("responseTime"),
+            "timestamp",
+            event_time(F.col("timestamp")).alias("event_time"),
+            F.lit(0).alias("place"),
+        )
+        if batch_id > 0:
+            before = spark.read.schema(_TAIL_SCHEMA).parquet(tails(batch_id - 1)).select(*_TAIL_SCHEMA.names)
+            rows = rows.unionByName(before, allowMissingColumns=True)
+        rows = rows.withColumn("at", F.struct("place", "event_time")).persist()
+        try:
+            scored = score_series(rows, "at", lookback=lookback, threshold=threshold, spike_ratio=spike_ratio)
+            scored = scored.where("place = 0").select(*SCORED_STREAM_SCHEMA.names)
+            scored.write.mode("overwrite").parquet(_batch_folder(result, batch_id))
+            latest = Window.partitionBy("service", "env").orderBy(F.desc("at"), F.desc("log_id"))
+            last = rows.withColumn("_n", F.row_number().over(latest)).where(F.col("_n") <= lookback)
+            last = last.select("service", "env", "responseTime", (-F.col("_n")).alias("place"))
+            last.write.mode("overwrite").parquet(tails(batch_id))
+        finally:
+            rows.unpersist()
+
+    return _start(src.writeStream.foreachBatch(score), checkpoint, available_now)
+
+
+def read_scores(spark: SparkSession, result: str) -> DataFrame:
+    """All rows that ``start_scoring`` has scored."""
+    return spark.read.schema(SCORED_STREAM_SCHEMA).parquet(result).select(*SCORED_STREAM_SCHEMA.names)
 
 
 def read_stream_output(
@@ -462,6 +451,7 @@ __all__ = [
     "line_stream",
     "read_landed",
     "read_late_record_report",
+    "read_scores",
     "read_stream_output",
     "read_windowed_error_rate",
     "start_ingest",

@@ -1,3 +1,5 @@
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from loglens.operators import metrics
@@ -56,12 +58,13 @@ def test_all_grains_match_separate_groupings(spark, data_root):
     assert len(overall) == 1 and overall[0]["totalLogs"] == logs.count()
 
 
-def test_salted_counts_equal_plain_counts(spark, data_root):
+def test_request_counts_are_counted_before_the_shuffle(spark, data_root):
     logs = spark.read.parquet(str(data_root / "odd" / "request_logs.parquet"))
-    salted = {r["service"]: r["requests"] for r in metrics.salted_counts(logs).collect()}
-    plain = {r["service"]: r["count"] for r in logs.groupBy("service").count().collect()}
-    assert salted == plain
-    assert metrics.salted_counts(logs).columns == ["service", "requests"]
+    counts = metrics.request_counts(logs)
+    assert {r["service"]: r["requests"] for r in counts.collect()} == Counter(r.service for r in logs.select("service").collect())
+    assert counts.columns == ["service", "requests"]
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert "partial_count" in plan[plan.rindex("Exchange"):]
 
 
 def test_compact_metrics_equal_plain_metrics(spark, data_root):

@@ -115,7 +115,7 @@ def test_scoring_stream_flags_the_outlier(spark, tmp_path):
     _stage(tmp_path / "landing", files, 0, len(files) - 1)
     jobs.start_scoring(spark, str(tmp_path / "landing"), str(tmp_path / "s"),
                        str(tmp_path / "ck")).awaitTermination()
-    scored = jobs.read_stream_output(spark, str(tmp_path / "s"), jobs.SCORED_STREAM_SCHEMA)
+    scored = jobs.read_scores(spark, str(tmp_path / "s"))
     assert scored.count() == 150
     assert scored.where("is_anomaly = 1").count() >= 1
     assert scored.where("is_spike = 1 and responseTime > 400").count() >= 1
@@ -160,7 +160,7 @@ def test_streaming_scores_equal_batch_scores_for_ordered_input(spark, tmp_path):
     _stage(tmp_path / "landing", files, 0, len(files) - 1)
     jobs.start_scoring(spark, str(tmp_path / "landing"), str(tmp_path / "s"),
                        str(tmp_path / "ck")).awaitTermination()
-    streamed = jobs.read_stream_output(spark, str(tmp_path / "s"), jobs.SCORED_STREAM_SCHEMA)
+    streamed = jobs.read_scores(spark, str(tmp_path / "s"))
     lines = spark.read.parquet(str(tmp_path / "landing"))
     records = json_lines.records(json_lines.parse_lines(lines)).withColumn(
         "responseTime", F.when(~F.isnan("responseTime"), F.col("responseTime"))
@@ -194,3 +194,26 @@ def test_watermarked_minutes_equal_batch_counts(spark, tmp_path):
     counts = records.groupBy("service", F.date_trunc("minute", event_time(F.col("timestamp"))).alias("m")).count()
     batch = {(r.service, r.m): r["count"] for r in counts.collect()}
     assert emitted and all(batch[k] == v for k, v in emitted.items())
+
+
+def test_scores_continue_after_a_stop_and_keep_late_records_in_arrival_order(spark, tmp_path):
+    """Made-up latencies: the second delivery holds an event older than everything in the first."""
+    base = dt.datetime(2026, 3, 4, 10, 0, 0)
+
+    def delivery(number, minutes):
+        lines = [
+            _line(100 * number + i, (base + dt.timedelta(minutes=m)).isoformat()).replace("100.0", str(float(rt)))
+            for i, (m, rt) in enumerate(minutes)
+        ]
+        return f"landing/c/late-{number}.jsonl", base + dt.timedelta(hours=number), lines
+
+    files = [delivery(1, [(10, 100), (11, 200)]), delivery(2, [(12, 300), (1, 50)]), delivery(3, [(13, 30)])]
+    for number in range(3):
+        _stage(tmp_path / "landing", files, number, number)
+        jobs.start_scoring(spark, str(tmp_path / "landing"), str(tmp_path / "s"), str(tmp_path / "ck"),
+                           lookback=2, threshold=1.0).awaitTermination()
+    rows = jobs.read_scores(spark, str(tmp_path / "s")).collect()
+    found = {r.log_id: (r.responseTime, r.prev_rt, round(r.mean_rt, 3)) for r in rows}
+    assert found == {
+        100: (100, None, 100), 101: (200, 100, 150), 201: (50, 200, 116.667), 200: (300, 50, 183.333), 300: (30, 300, 126.667)
+    }
