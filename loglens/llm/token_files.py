@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -34,6 +35,7 @@ _SHARD_CHARS = 4_000_000
 _LEAST = 12
 #: Passes over a shard go on while they shrink it, rules included, by at least this share.
 _LEAST_SAVING = 0.01
+_SCATTER = np.int64(0x9E3779B97F4A7C1)
 _REMEMBERED = 500_000
 _SHARD = (
     "part int, number int, n_tokens long, doc_ids binary, nulls binary, codes binary, starts binary, "
@@ -61,13 +63,16 @@ class WordIds(dict):
         self.tokenize = tokenizer.model.tokenize
         self.inner: dict[str, bytes] = {}
         self.letters = dict(enumerate(byte_letters()))
+        self.space = self.letters[ord(" ")]
 
     def _merge(self, piece: str) -> bytes:
         letters = piece.encode().decode("latin-1").translate(self.letters)
-        return np.array([t.id for t in self.tokenize(letters)], np.uint32).tobytes()
+        return array("I", [t.id for t in self.tokenize(letters)]).tobytes()
 
     def __missing__(self, word: str) -> bytes | None:
-        if not word or word[0].isspace() or word[-1].isspace():
+        if word.isascii() and word.isalpha():  # most new words; such letters stand for themselves
+            found = array("I", [t.id for t in self.tokenize(self.space + word)]).tobytes()
+        elif not word or word[0].isspace() or word[-1].isspace():
             found = None
         elif _plain(word) and "<|" not in word:
             first, *others = _pieces(" " + word)
@@ -137,10 +142,12 @@ def compress(codes: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
         pairs = codes[:-1] << 32 | codes[1:]
         open_ = (codes[:-1] != end) & (codes[1:] != end)
         # Count by hash first; only pairs in frequent buckets are counted exactly.
-        places = (pairs * np.int64(0x9E3779B97F4A7C1) >> 40) & 0xFFFFF
+        places = (pairs * _SCATTER >> 40) & 0xFFFFF
         often = np.flatnonzero((np.bincount(places, minlength=1 << 20) >= _LEAST)[places] & open_)
-        kinds, which, counts = np.unique(pairs[often], return_inverse=True, return_counts=True)
-        order = np.argsort(-counts, kind="stable")
+        which, kinds = pd.factorize(pairs[often])
+        counts = np.bincount(which, minlength=len(kinds))
+        # Ties go by hash: in the order of a repeated passage, each pair would lose its place to the one before it.
+        order = np.lexsort((kinds * _SCATTER, -counts))
         order = order[counts[order] >= _LEAST]
         none = len(order)
         if not none:
