@@ -27,8 +27,8 @@ from loglens.llm.common import short_batches, table
 VOCABULARY = "word_bpe_49k.json"
 #: White space as Unicode defines it, for a character class.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-#: Encoded words a worker remembers (about 100 MB); beyond that it forgets the older half.
-_REMEMBERED = 300_000
+#: Encoded words a worker remembers (about 170 MB); beyond that it forgets the older half.
+_REMEMBERED = 600_000
 
 
 def merge_piece(symbols: list[int], merges: dict[int, tuple[int, int]], size: int) -> list[int]:
