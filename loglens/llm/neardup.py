@@ -48,7 +48,7 @@ _MAX_DIFFERENT = 86
 #: The same for the first 64 positions, 4.7 deviations above; it spares most pairs the full comparison.
 _MAX_DIFFERENT_EARLY = 31
 
-#: Rows of the filter that picks texts for a comparison, with 64 bits each; 3 MB in all, whatever the input.
+#: Rows of the filter that picks rows for a comparison, with 64 bits each; 3 MB in all, whatever the input.
 _FILTER_ROWS = 1 << 18
 
 #: Bins of a parity sketch, one bit each.
@@ -89,21 +89,6 @@ def signature(hashes: np.ndarray) -> np.ndarray:
     return (least * np.uint32(0x85EBCA6B) >> np.uint32(16)).astype(np.uint16)
 
 
-def index_keys(sign: np.ndarray) -> np.ndarray:
-    """Keys of all chunks, each once without every one of its positions."""
-    chunks = sign[: _CHUNK * _CHUNKS].reshape(_CHUNKS, _CHUNK).astype(np.uint64)
-    keys = np.empty((_CHUNKS, _CHUNK), np.uint64)
-    for skipped in range(_CHUNK):
-        key = np.arange(skipped, _CHUNKS * _CHUNK, _CHUNK, dtype=np.uint64)
-        packed = np.zeros(_CHUNKS, np.uint64)
-        for i in range(_CHUNK):
-            if i != skipped:
-                packed = packed << np.uint64(16) | chunks[:, i]
-        packed ^= packed >> np.uint64(31)
-        keys[:, skipped] = (packed * np.uint64(0xBF58476D1CE4E5B9)) ^ (key * np.uint64(0x94D049BB133111EB))
-    return keys.ravel().view(np.int64)
-
-
 def packed_signature(sign: np.ndarray) -> np.ndarray:
     """The lowest bits of all minima as longs: a plane for each of ``_PLANES`` bits."""
     planes = sign >> np.arange(_PLANES, dtype=np.uint16)[:, None] & np.uint16(1)
@@ -124,10 +109,11 @@ def _features(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
             if len(hashes):
                 sign = signature(hashes)
                 digest = xxhash.xxh3_128_digest(hashes.tobytes())
-                rows.append((digest, len(hashes), index_keys(sign), packed_signature(sign), parity_sketch(hashes)))
+                minima = sign[: _CHUNK * _CHUNKS].tobytes()
+                rows.append((digest, len(hashes), minima, packed_signature(sign), parity_sketch(hashes)))
             else:
                 rows.append((None, 0, None, None, None))
-        yield pd.DataFrame(rows, columns=["digest", "n_shingles", "keys", "sign", "parity"])
+        yield pd.DataFrame(rows, columns=["digest", "n_shingles", "minima", "sign", "parity"])
 
 
 def _sets(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -149,6 +135,16 @@ def _overlap_enough(left: pd.Series, right: pd.Series) -> pd.Series:
     return pd.Series([enough(a, b) for a, b in zip(left, right)], dtype=bool)
 
 
+def _index(nodes: DataFrame) -> DataFrame:
+    """``node`` and ``key`` for each chunk of a set's first minima, once without every one of its positions."""
+    left_out = F.explode(F.sequence(F.lit(0), F.lit(_CHUNK * _CHUNKS - 1))).alias("left_out")
+    # Minima take two bytes each; substrings count from 1.
+    inside = F.col("left_out") % _CHUNK
+    before = F.col("minima").substr(2 * (F.col("left_out") - inside) + 1, 2 * inside)
+    after = F.col("minima").substr(2 * F.col("left_out") + 3, 2 * (_CHUNK - 1 - inside))
+    return nodes.select("node", "minima", left_out).select("node", F.xxhash64("left_out", before, after).alias("key"))
+
+
 def _may_overlap(a: str, b: str) -> Column:
     """Whether two sets, given by their columns under two prefixes, are worth a full comparison."""
 
@@ -176,7 +172,8 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame
     """Pairs (a, b) of nodes whose full shingle sets overlap enough (a stored table)."""
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     wanted = stored(nodes.join(wanted, "node").select("node", "digest", "doc_key"), "wanted-sets")
-    texts = _with_keys_of(docs.select("text", _document_key(docs).alias("doc_key")), wanted).join(wanted, "doc_key")
+    texts = _likely_in(wanted, "doc_key", docs.select("text", _document_key(docs).alias("doc_key")))
+    texts = texts.join(wanted, "doc_key")
     # Marked as non-deterministic, so that it runs after the join and once, not on every document before it.
     as_sets = F.pandas_udf(_sets, "found binary, hashes binary").asNondeterministic()
     sets = texts.select("node", "digest", as_sets("text").alias("s")).where("digest = s.found")
@@ -187,15 +184,18 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame
     return stored(pairs.join(left, "a").join(right, "b").where(enough("x", "y")).select("a", "b"), "links")
 
 
-def _with_keys_of(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Texts whose ``doc_key`` may be wanted, so that the exact join need not shuffle all of them.
+def _likely_in(wanted: DataFrame, key: str, rows: DataFrame) -> DataFrame:
+    """Rows whose ``key`` may be in ``wanted``, so that an exact join need not shuffle all of them.
 
     Each wanted key sets one bit of a small broadcast table.  The more keys there are, the more
-    other texts pass; none that is wanted is ever lost.
+    other rows pass; none that is wanted is ever lost.
     """
-    place, bit = F.pmod("doc_key", F.lit(_FILTER_ROWS)), F.expr("shiftleft(1L, cast(pmod(doc_key >> 32, 64) as int))")
+    hashed = F.xxhash64(key)
+    place = F.pmod(hashed, F.lit(_FILTER_ROWS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.shiftright(hashed, 32), F.lit(64)).cast("int"))
     bits = wanted.groupBy(place.alias("place")).agg(F.bit_or(bit).alias("bits"))
-    return texts.join(F.broadcast(bits), place == F.col("place")).where(bit.bitwiseAND(F.col("bits")) != 0).drop("place", "bits")
+    passing = rows.join(F.broadcast(bits), place == F.col("place")).where(bit.bitwiseAND(F.col("bits")) != 0)
+    return passing.drop("place", "bits")
 
 
 def _document_key(docs: DataFrame) -> Column:
@@ -210,14 +210,14 @@ def _grouped(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     docs = docs.select("doc_id", "text")
     short_batches(docs.sparkSession)
-    kinds = "digest binary, n_shingles long, keys array<long>, sign array<long>, parity array<long>"
+    kinds = "digest binary, n_shingles long, minima binary, sign array<long>, parity array<long>"
     features = F.pandas_udf(_features, kinds).asNondeterministic()
     featured = docs.select("doc_id", _document_key(docs).alias("doc_key"), features("text").alias("f"))
     featured = stored(featured.select("doc_id", "doc_key", "f.*"), "signatures")
 
     # A node is a distinct shingle set; its number is fixed once stored.
     sets = featured.where("digest is not null")
-    leader = F.min(F.struct("doc_key", "n_shingles", "sign", "parity", "keys")).alias("s")
+    leader = F.min(F.struct("doc_key", "n_shingles", "sign", "parity", "minima")).alias("s")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "doc_key")).alias("first")
     nodes = sets.groupBy("digest").agg(first, leader)
     nodes = stored(nodes.select(F.monotonically_increasing_id().alias("node"), "digest", "first", "s.*"), "nodes")
@@ -228,12 +228,11 @@ def _grouped(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     ahead = bucket.rowsBetween(Window.unboundedPreceding, -1)
     partners = F.array_distinct(F.array(F.first("node").over(ahead), F.last("node").over(ahead)))
     alone = partners[0].isNull() & F.lead("node").over(bucket).isNull()
-    index = nodes.select("node", F.explode("keys").alias("key"))
-    index = index.select("key", "node", partners.alias("partners"), alone.alias("alone")).where("not alone")
+    index = _index(nodes).select("key", "node", partners.alias("partners"), alone.alias("alone")).where("not alone")
     index = stored(index.drop("alone"), "index")
     star = index.where("partners[0] is not null").select(F.explode("partners").alias("a"), F.col("node").alias("b"))
     star = star.distinct()
-    sketches = nodes.select("node", "n_shingles", "sign", "parity")
+    sketches = _likely_in(index, "node", nodes.select("node", "n_shingles", "sign", "parity"))
     star = star.join(sketches.alias("x"), F.col("a") == F.col("x.node"))
     star = star.join(sketches.alias("y"), F.col("b") == F.col("y.node"))
     links = _confirmed(stored(star.where(_may_overlap("x", "y")).select("a", "b"), "near-pairs"), nodes, docs)
@@ -269,7 +268,8 @@ def _across(index: DataFrame, nodes: DataFrame, roots: DataFrame) -> DataFrame:
     members = stored(members, "bucket-members")
     mixed = members.groupBy("key").agg(F.min("root").alias("l"), F.max("root").alias("h")).where("l <> h").select("key")
     members = members.join(mixed, "key", "left_semi")
-    members = stored(members.join(nodes.select("node", "n_shingles", "sign", "parity"), "node"), "open-members")
+    sketches = _likely_in(members, "node", nodes.select("node", "n_shingles", "sign", "parity"))
+    members = stored(members.join(sketches, "node"), "open-members")
     a, b = members.alias("a"), members.alias("b")
     pairs = a.join(
         b,
@@ -289,9 +289,12 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """
     featured, placed = _grouped(docs)
     first = placed.groupBy("root").agg(F.min("first").alias("first")).select("first.doc_id", "first.doc_key")
-    first = first.union(featured.where("digest is null and doc_id is not null").select("doc_id", "doc_key").distinct())
-    same = docs["doc_id"].eqNullSafe(first["doc_id"]) & (_document_key(docs) == first["doc_key"])
-    kept = docs.join(first, same, "left_semi").dropDuplicates(["doc_id", "text"])
+    first = first.union(featured.where("digest is null and doc_id is not null").select("doc_id", "doc_key"))
+    # Both steps go by the same two keys, so that whole documents are shuffled only once.
+    keys = ["id_key", "doc_key"]
+    rows = docs.select(F.xxhash64("doc_id").alias("id_key"), _document_key(docs).alias("doc_key"), F.struct("*").alias("doc"))
+    first = first.select(F.xxhash64("doc_id").alias("id_key"), "doc_key")
+    kept = rows.dropDuplicates(keys).join(first, keys, "left_semi").select("doc.*")
     # Without id and words, nothing tells whether two rows are the same document.
     wordless = ~F.coalesce(docs["text"].rlike(WORD), F.lit(False))
     return kept.union(docs.where(docs["doc_id"].isNull() & wordless))
