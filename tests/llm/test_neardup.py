@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pytest
 
 from loglens.llm import neardup
@@ -86,6 +87,26 @@ def test_parity_sketches_never_differ_in_more_bins_than_the_sets_differ_in_shing
         assert differing <= len(set(a.tolist()) ^ set(b.tolist()))
 
 
+def test_signatures_that_differ_in_19_of_50_positions_share_a_key(spark):
+    pick = random.Random(3)
+    base = np.array([pick.randrange(2**16) for _ in range(50)], np.uint16)
+    rows = [(0, bytearray(base.tobytes()))]
+    for node in range(1, 101):
+        # The hardest case: two changes in each chunk of five but one, which has a single change.
+        single = node % 10
+        places = [5 * c + i for c in range(10) for i in pick.sample(range(5), 1 if c == single else 2)]
+        changed = base.copy()
+        changed[places] ^= 1
+        rows.append((node, bytearray(changed.tobytes())))
+    rows.append((101, bytearray((base ^ 1).tobytes())))
+    keys = {}
+    for r in neardup._index(spark.createDataFrame(rows, "node long, minima binary")).collect():
+        keys.setdefault(r.node, []).append(r.key)
+    assert all(len(set(k)) == 50 for k in keys.values())
+    assert all(set(keys[0]) & set(keys[node]) for node in range(1, 101))
+    assert not set(keys[0]) & set(keys[101])
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.range(200).selectExpr("(id * 7) % 201 as a", "((id + 1) * 7) % 201 as b")
     assert {(r.node, r.root) for r in connected_components(edges).collect()} == {(i, 0) for i in range(1, 201)}
