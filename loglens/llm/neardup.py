@@ -292,8 +292,9 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     first = first.union(featured.where("digest is null and doc_id is not null").select("doc_id", "doc_key"))
     # Both steps go by the same two keys, so that whole documents are shuffled only once.
     keys = ["id_key", "doc_key"]
-    rows = docs.select(F.xxhash64("doc_id").alias("id_key"), _document_key(docs).alias("doc_key"), F.struct("*").alias("doc"))
-    first = first.select(F.xxhash64("doc_id").alias("id_key"), "doc_key")
+    id_key = F.xxhash64("doc_id").alias("id_key")
+    rows = docs.select(id_key, _document_key(docs).alias("doc_key"), F.struct("*").alias("doc"))
+    first = first.select(id_key, "doc_key")
     kept = rows.dropDuplicates(keys).join(first, keys, "left_semi").select("doc.*")
     # Without id and words, nothing tells whether two rows are the same document.
     wordless = ~F.coalesce(docs["text"].rlike(WORD), F.lit(False))
