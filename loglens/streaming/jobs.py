@@ -7,6 +7,10 @@ Sinks are exactly-once: either Spark's Parquet file sink, whose commit log
 ignores files of unfinished batches, or a ``foreachBatch`` writer that
 overwrites a folder named after the batch id, so a replayed batch replaces its
 own earlier output.
+
+A micro-batch has a fixed cost, so a backlog of small files is read many files at
+a time: up to ``BYTES_PER_TRIGGER``, unless ``files_per_trigger`` sets a number of
+files.
 """
 
 from __future__ import annotations
@@ -28,13 +32,15 @@ from loglens.sources import json_lines
 from loglens.sources.published import path_exists
 
 
-def line_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
+BYTES_PER_TRIGGER = 64 * 1024 * 1024
+
+
+def line_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = None) -> DataFrame:
     """The landing folder as a stream of delivered lines, oldest file first."""
-    return (
-        spark.readStream.schema(LINE_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(landing)
-    )
+    reader = spark.readStream.schema(LINE_SCHEMA)
+    if files_per_trigger is None:
+        return reader.option("maxBytesPerTrigger", BYTES_PER_TRIGGER).parquet(landing)
+    return reader.option("maxFilesPerTrigger", files_per_trigger).parquet(landing)
 
 
 def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -64,7 +70,7 @@ def start_ingest(
     landed: str,
     quarantine: str,
     checkpoint: str,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Land each non-NULL log_id once, as its first record by arrival, file and line.
@@ -118,7 +124,7 @@ def start_quarantine(
     landing: str,
     quarantine: str,
     checkpoint: str,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Append every non-blank line that is not one JSON object to ``quarantine``."""

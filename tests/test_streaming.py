@@ -217,3 +217,27 @@ def test_scores_continue_after_a_stop_and_keep_late_records_in_arrival_order(spa
     assert found == {
         100: (100, None, 100), 101: (200, 100, 150), 201: (50, 200, 116.667), 200: (300, 50, 183.333), 300: (30, 300, 126.667)
     }
+
+
+def _batches(checkpoint: Path) -> int:
+    """Micro-batches that a stream has finished."""
+    return sum(p.name.isdigit() for p in (checkpoint / "commits").iterdir())
+
+
+@pytest.mark.parametrize(
+    "start,read",
+    [
+        (lambda s, land, out, ck, n: jobs.start_ingest(s, land, f"{out}/landed", f"{out}/q", ck, n),
+         lambda s, out: jobs.read_landed(s, f"{out}/landed")),
+    ],
+    ids=["ingest"],
+)
+def test_a_backlog_of_small_files_is_read_at_once(spark, tmp_path, start, read):
+    found = []
+    for files_per_trigger, batches in ((None, 1), (2, 3)):
+        work = tmp_path / str(files_per_trigger)
+        _stage(work / "landing", _deliveries(), 0, 4)
+        start(spark, str(work / "landing"), str(work), str(work / "ck"), files_per_trigger).awaitTermination()
+        assert _batches(work / "ck") == batches
+        found.append(_rows(read(spark, str(work))))
+    assert found[0] and found[0] == found[1]
