@@ -10,12 +10,14 @@ own earlier output.
 
 A micro-batch has a fixed cost, so a backlog of small files is read many files at
 a time: up to ``BYTES_PER_TRIGGER``, unless ``files_per_trigger`` sets a number of
-files.
+files.  Where results depend on the order of arrival (throughput, scoring), files
+count as arriving in steps of ``files_per_step``, and a trigger reads up to
+``steps_per_trigger`` whole steps.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -26,6 +28,7 @@ from loglens.operators import dedup
 from loglens.operators.detection import DEFAULT_LOOKBACK, DEFAULT_THRESHOLD, SPIKE_RATIO, score_series
 from loglens.operators.enrichment import bounded_broadcast
 from loglens.operators.metrics import is_error
+from loglens.operators.ordered import join_nullable
 from loglens.schemas import LINE_SCHEMA, RECORD_FIELDS
 from loglens.session import cut_lineage, use_utc
 from loglens.sources import json_lines
@@ -33,6 +36,7 @@ from loglens.sources.published import path_exists
 
 
 BYTES_PER_TRIGGER = 64 * 1024 * 1024
+STEPS_PER_TRIGGER = 100
 
 
 def line_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -43,6 +47,22 @@ def line_stream(spark: SparkSession, landing: str, files_per_trigger: int | None
     return reader.option("maxFilesPerTrigger", files_per_trigger).parquet(landing)
 
 
+def _records_in_steps(batch: DataFrame, files_per_step: int) -> DataFrame:
+    """A micro-batch's records with the ``step`` (from 0) in which their file arrived."""
+    files = batch.groupBy("file_name").agg(F.min("arrived_at").alias("_arrived"))
+    place = F.row_number().over(Window.orderBy("_arrived", "file_name")) - 1
+    steps = files.select("file_name", F.floor(place / files_per_step).cast("int").alias("step"))
+    records = json_lines.records(json_lines.parse_lines(batch))
+    return join_nullable(records, F.broadcast(steps), ["file_name"])
+
+
+def _with_event_time(records: DataFrame) -> DataFrame:
+    """The records that have an event time, with it in ``_t``."""
+    # Exploding the one result keeps filters and windows from repeating the parse.
+    once = F.explode(F.array(event_time(F.col("timestamp"))))
+    return records.withColumn("_t", once).where(F.col("_t").isNotNull())
+
+
 def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     if available_now:
@@ -277,33 +297,70 @@ def read_windowed_error_rate(spark: SparkSession, result: str) -> DataFrame:
 # ---------------------------------------------------------------- watermarked throughput
 
 
+_OPEN_SCHEMA = "service string, env string, minute timestamp, closes_at timestamp, requests bigint"
+_LATEST_SCHEMA = "step int, latest timestamp"
+
+
 def start_throughput(
     spark: SparkSession,
     landing: str,
     result: str,
     checkpoint: str,
     lateness: str = "10 minutes",
-    files_per_trigger: int = 1,
+    files_per_step: int = 1,
+    steps_per_trigger: int = STEPS_PER_TRIGGER,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Final per-minute request counts per series, appended once each window closes.
 
-    A window closes when the watermark (latest event time seen minus
-    ``lateness``) passes its end; records older than the watermark are dropped
-    and the window's state is released.
+    The watermark is the latest event time seen minus ``lateness``.  Files that arrive
+    in one step do not make each other late: a record is dropped when the watermark
+    had passed its window's end before the previous step.  At the end of a trigger the
+    windows that the watermark has passed are written, and take no more records.
+
+    The counts of open windows and the latest event time lie beside the checkpoint in
+    two folders that take turns, so a replayed batch still finds what its first
+    attempt started from.
     """
     use_utc(spark)
-    records = json_lines.records(json_lines.parse_lines(line_stream(spark, landing,
-                                                                     files_per_trigger)))
-    timed = records.withColumn("_t", event_time(F.col("timestamp"))).where(F.col("_t").isNotNull())
-    counts = (
-        timed.withWatermark("_t", lateness)
-        .groupBy(F.window("_t", "1 minute").alias("w"), "service", "env")
-        .agg(F.count(F.lit(1)).alias("requests"))
-        .select("service", "env", F.col("w.start").alias("minute"), "requests")
-    )
-    writer = counts.writeStream.format("parquet").outputMode("append").option("path", result)
-    return _start(writer, checkpoint, available_now)
+
+    def kept(batch_id: int) -> str:
+        return f"{checkpoint}-open-windows/turn={batch_id % 2}"
+
+    def watermark(latest: Column) -> Column:
+        # Before any event the watermark stands at 1970, as Spark's own does.
+        return F.greatest(latest - F.expr(f"interval '{lateness}'"), F.timestamp_seconds(F.lit(0)))
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        timed = _with_event_time(_records_in_steps(batch, files_per_step))
+        rows = timed.withColumn("w", F.window("_t", "1 minute"))
+        counts = rows.groupBy(
+            "step", "service", "env", F.col("w.start").alias("minute"), F.col("w.end").alias("closes_at")
+        ).agg(F.count(F.lit(1)).alias("requests"), F.max("_t").alias("latest")).persist()
+        latest = counts.groupBy("step").agg(F.max("latest").alias("latest"))
+        if batch_id > 0:
+            latest = latest.unionByName(spark.read.schema(_LATEST_SCHEMA).parquet(f"{kept(batch_id - 1)}/latest"))
+        steps_before = Window.orderBy("step").rangeBetween(Window.unboundedPreceding, -2)
+        passed = latest.select("step", watermark(F.max("latest").over(steps_before)).alias("passed"))
+        on_time = counts.join(F.broadcast(passed), "step").where("closes_at > passed").drop("step", "latest", "passed")
+        if batch_id > 0:
+            on_time = on_time.unionByName(spark.read.schema(_OPEN_SCHEMA).parquet(f"{kept(batch_id - 1)}/open"))
+        # Events of earlier triggers count as seen before the first step of the next one.
+        seen = latest.agg(F.lit(-2).alias("step"), F.max("latest").alias("latest"))
+        totals = on_time.groupBy("service", "env", "minute", "closes_at").agg(F.sum("requests").alias("requests"))
+        totals = totals.crossJoin(F.broadcast(seen.select(watermark(F.col("latest")).alias("passed")))).persist()
+        try:
+            closed = totals.where("closes_at <= passed").select("service", "env", "minute", "requests")
+            closed.write.mode("overwrite").parquet(_batch_folder(result, batch_id))
+            still_open = totals.where("closes_at > passed").drop("passed")
+            still_open.write.mode("overwrite").parquet(f"{kept(batch_id)}/open")
+            seen.write.mode("overwrite").parquet(f"{kept(batch_id)}/latest")
+        finally:
+            totals.unpersist()
+            counts.unpersist()
+
+    stream = line_stream(spark, landing, files_per_step * steps_per_trigger)
+    return _start(stream.writeStream.foreachBatch(count), checkpoint, available_now)
 
 
 # ---------------------------------------------------------------- per-file lateness
@@ -448,9 +505,9 @@ def read_scores(spark: SparkSession, result: str) -> DataFrame:
 def read_stream_output(
     spark: SparkSession, path: str, schema: T.StructType | None = None
 ) -> DataFrame:
-    """Rows committed by a file-sink stream (files of unfinished batches are ignored)."""
+    """Rows that a stream has written (a file sink's files of unfinished batches are ignored)."""
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(path)
+    return reader.parquet(path).drop("batch_id")
 
 
 __all__ = [

@@ -241,3 +241,29 @@ def test_a_backlog_of_small_files_is_read_at_once(spark, tmp_path, start, read):
         assert _batches(work / "ck") == batches
         found.append(_rows(read(spark, str(work))))
     assert found[0] and found[0] == found[1]
+
+
+def test_late_records_are_dropped_within_one_trigger(spark, tmp_path):
+    """Made-up records: the first minute gets one more in the second file, and another, too late, in the third."""
+    base = dt.datetime(2026, 3, 4, 10, 0, 0)
+    files = []
+    for n, minutes in enumerate([(0, 30), (0, 60), (0, 90)]):
+        lines = [_line(10 * n + m, (base + dt.timedelta(minutes=m)).isoformat()) for m in minutes]
+        files.append((f"landing/c/minute-{n}.jsonl", base + dt.timedelta(hours=n + 2), lines))
+    _stage(tmp_path / "landing", files, 0, 2)
+    jobs.start_throughput(spark, str(tmp_path / "landing"), str(tmp_path / "t"), str(tmp_path / "ck")).awaitTermination()
+    assert _batches(tmp_path / "ck") == 1
+    rows = jobs.read_stream_output(spark, str(tmp_path / "t")).collect()
+    assert {((r.minute - base).seconds // 60, r.requests) for r in rows} == {(0, 2), (30, 1), (60, 1)}
+
+
+def test_open_minutes_are_kept_between_triggers(spark, tmp_path):
+    _stage(tmp_path / "landing", _in_order_deliveries(), 0, 3)
+    found = []
+    for steps in (1, 4):
+        out = tmp_path / str(steps)
+        jobs.start_throughput(spark, str(tmp_path / "landing"), str(out / "t"), str(out / "ck"),
+                              steps_per_trigger=steps).awaitTermination()
+        assert _batches(out / "ck") == 4 // steps
+        found.append(_rows(jobs.read_stream_output(spark, str(out / "t"))))
+    assert found[0] and found[0] == found[1]
