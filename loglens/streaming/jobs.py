@@ -255,7 +255,7 @@ def start_windowed_error_rate(
     result: str,
     checkpoint: str,
     window: str = "5 minutes",
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Error rate per series in event-time windows; late records still update theirs.
@@ -266,8 +266,7 @@ def start_windowed_error_rate(
     use_utc(spark)
     records = json_lines.records(json_lines.parse_lines(line_stream(spark, landing,
                                                                      files_per_trigger)))
-    timed = records.withColumn("_t", event_time(F.col("timestamp"))).where(F.col("_t").isNotNull())
-    counts = timed.groupBy("service", "env", F.window("_t", window).alias("w")).agg(
+    counts = _with_event_time(records).groupBy("service", "env", F.window("_t", window).alias("w")).agg(
         F.count(F.lit(1)).alias("total"),
         F.count_if(is_error(F.col("level"))).alias("errors"),
     )

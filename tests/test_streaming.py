@@ -229,8 +229,10 @@ def _batches(checkpoint: Path) -> int:
     [
         (lambda s, land, out, ck, n: jobs.start_ingest(s, land, f"{out}/landed", f"{out}/q", ck, n),
          lambda s, out: jobs.read_landed(s, f"{out}/landed")),
+        (lambda s, land, out, ck, n: jobs.start_windowed_error_rate(s, land, f"{out}/w", ck, files_per_trigger=n),
+         lambda s, out: jobs.read_windowed_error_rate(s, f"{out}/w")),
     ],
-    ids=["ingest"],
+    ids=["ingest", "windows"],
 )
 def test_a_backlog_of_small_files_is_read_at_once(spark, tmp_path, start, read):
     found = []
