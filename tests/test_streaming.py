@@ -231,8 +231,10 @@ def _batches(checkpoint: Path) -> int:
          lambda s, out: jobs.read_landed(s, f"{out}/landed")),
         (lambda s, land, out, ck, n: jobs.start_windowed_error_rate(s, land, f"{out}/w", ck, files_per_trigger=n),
          lambda s, out: jobs.read_windowed_error_rate(s, f"{out}/w")),
+        (lambda s, land, out, ck, n: jobs.start_service_metrics(s, land, f"{out}/m", ck, n),
+         lambda s, out: s.read.parquet(f"{out}/m")),
     ],
-    ids=["ingest", "windows"],
+    ids=["ingest", "windows", "metrics"],
 )
 def test_a_backlog_of_small_files_is_read_at_once(spark, tmp_path, start, read):
     found = []
