@@ -449,13 +449,15 @@ def start_scoring(
     lookback: int = DEFAULT_LOOKBACK,
     threshold: float = DEFAULT_THRESHOLD,
     spike_ratio: float = SPIKE_RATIO,
-    files_per_trigger: int = 1,
+    files_per_step: int = 1,
+    steps_per_trigger: int = STEPS_PER_TRIGGER,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Score records per (service, env) as they stream in: z-score and spike flags.
 
-    Within a micro-batch a series is ordered by event time (NULL first), then
-    log_id, and comes after the last ``lookback`` latencies of the batches before.
+    A series is ordered by the step in which records arrived, within a step by event
+    time (NULL first), then log_id.  A micro-batch comes after the last ``lookback``
+    latencies of the batches before.
     A record that arrives after later events were scored is scored against what came
     before it in arrival order.  Each batch goes through the batch job's scoring, which
     spreads a busy series over tasks.
@@ -464,24 +466,24 @@ def start_scoring(
     replayed batch still finds what its first attempt started from.
     """
     use_utc(spark)
-    src = line_stream(spark, landing, files_per_trigger)
+    src = line_stream(spark, landing, files_per_step * steps_per_trigger)
 
     def tails(batch_id: int) -> str:
         return f"{checkpoint}-tails/turn={batch_id % 2}"
 
     def score(batch: DataFrame, batch_id: int) -> None:
-        records = json_lines.records(json_lines.parse_lines(batch))
-        rows = records.select(
+        rows = _records_in_steps(batch, files_per_step).select(
             "log_id", "service", "env",
             latency(F.col("responseTime")).alias("responseTime"),
             "timestamp",
             event_time(F.col("timestamp")).alias("event_time"),
             F.lit(0).alias("place"),
+            "step",
         )
         if batch_id > 0:
             before = spark.read.schema(_TAIL_SCHEMA).parquet(tails(batch_id - 1)).select(*_TAIL_SCHEMA.names)
             rows = rows.unionByName(before, allowMissingColumns=True)
-        rows = rows.withColumn("at", F.struct("place", "event_time")).persist()
+        rows = rows.withColumn("at", F.struct("place", "step", "event_time")).persist()
         try:
             scored = score_series(rows, "at", lookback=lookback, threshold=threshold, spike_ratio=spike_ratio)
             scored = scored.where("place = 0").select(*SCORED_STREAM_SCHEMA.names)

@@ -271,3 +271,22 @@ def test_open_minutes_are_kept_between_triggers(spark, tmp_path):
         assert _batches(out / "ck") == 4 // steps
         found.append(_rows(jobs.read_stream_output(spark, str(out / "t"))))
     assert found[0] and found[0] == found[1]
+
+
+def _scores_by_trigger_size(spark, tmp_path, columns):
+    """Scores of the same files read one or five steps at a time."""
+    _stage(tmp_path / "landing", _deliveries(), 0, 4)
+    found = []
+    for steps in (1, 5):
+        out = tmp_path / str(steps)
+        jobs.start_scoring(spark, str(tmp_path / "landing"), str(out / "s"), str(out / "ck"),
+                           steps_per_trigger=steps).awaitTermination()
+        assert _batches(out / "ck") == 5 // steps
+        # Repeated records of one id differ in latency, so rows are compared whole.
+        found.append(_rows(jobs.read_scores(spark, str(out / "s")).select("log_id", "responseTime", *columns)))
+    return found
+
+
+def test_spikes_do_not_depend_on_the_size_of_triggers(spark, tmp_path):
+    one, five = _scores_by_trigger_size(spark, tmp_path, ["prev_rt", "delta", "is_spike"])
+    assert len(one) == 150 and one == five
