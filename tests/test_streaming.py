@@ -290,3 +290,8 @@ def _scores_by_trigger_size(spark, tmp_path, columns):
 def test_spikes_do_not_depend_on_the_size_of_triggers(spark, tmp_path):
     one, five = _scores_by_trigger_size(spark, tmp_path, ["prev_rt", "delta", "is_spike"])
     assert len(one) == 150 and one == five
+
+
+def test_z_scores_do_not_depend_on_the_size_of_triggers(spark, tmp_path):
+    one, five = _scores_by_trigger_size(spark, tmp_path, ["mean_rt", "std_rt", "z_score", "is_anomaly"])
+    assert len(one) == 150 and one == five
