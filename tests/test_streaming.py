@@ -233,8 +233,10 @@ def _batches(checkpoint: Path) -> int:
          lambda s, out: jobs.read_windowed_error_rate(s, f"{out}/w")),
         (lambda s, land, out, ck, n: jobs.start_service_metrics(s, land, f"{out}/m", ck, n),
          lambda s, out: s.read.parquet(f"{out}/m")),
+        (lambda s, land, out, ck, n: jobs.start_late_record_report(s, land, f"{out}/r", ck, files_per_trigger=n),
+         lambda s, out: jobs.read_late_record_report(s, f"{out}/r")),
     ],
-    ids=["ingest", "windows", "metrics"],
+    ids=["ingest", "windows", "metrics", "late_report"],
 )
 def test_a_backlog_of_small_files_is_read_at_once(spark, tmp_path, start, read):
     found = []
