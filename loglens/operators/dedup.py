@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglens.schemas import LANDED_FIELDS, RECORD_FIELDS
 
 
-def deduplicate_logs(df: DataFrame, key: str = "log_id") -> DataFrame:
+def deduplicate_logs(df: DataFrame, key: str = "log_id", within: Sequence[str] = ()) -> DataFrame:
     """One row per key.  Copies of a key are identical, so any copy is kept.
 
+    ``within`` names columns by which the rows are already partitioned along with the key.  Copies
+    agree in them, so the rows need not be shuffled again.
+
     Planned as a sort-based aggregate with a map-side partial step, so the few
     copies of a key collapse before the shuffle.
     """
-    return df.dropDuplicates([key])
+    return df.dropDuplicates([*within, key])
 
 
 def first_delivery(records: DataFrame) -> DataFrame:

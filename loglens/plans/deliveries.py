@@ -84,11 +84,12 @@ def _land(spark: SparkSession, landed_path: str, fresh: DataFrame, run_id: str)
         added = fresh.withColumn("event_date", by_date).hint("rebalance", "event_date")
         added.write.mode("append").partitionBy("event_date").parquet(landed_path)
         return
-    kept = dedup.deduplicate_logs(read_landed(spark, landed_path).where(F.col("log_id").isNotNull()))
+    kept = read_landed(spark, landed_path).where(F.col("log_id").isNotNull())
     merged = kept.unionByName(fresh).withColumn("event_date", by_date)
+    # One shuffle brings copies together and splits large dates over several tasks.
+    merged = dedup.deduplicate_logs(merged.repartitionByRange("event_date", "log_id"), within=["event_date"])
     beside = f"{landed_path}.merge-{run_id}"
-    # The rebalance splits large dates over several tasks.
-    merged.hint("rebalance", "event_date").write.mode("errorifexists").partitionBy("event_date").parquet(beside)
+    merged.write.mode("errorifexists").partitionBy("event_date").parquet(beside)
     replace_folder(spark, beside, landed_path, run_id)
 
 

@@ -31,7 +31,9 @@ _CELL = ["service", "env", _DATE]
 
 
 def _scored_by_date(logs: DataFrame) -> DataFrame:
-    return scored(logs).select(*SCORE_COLUMNS, event_date(F.col(EVENT_TIME)).alias(_DATE))
+    """Scores with their event date, grouped by time; ``logs`` has one row per log_id."""
+    scores = scored(logs.drop("level"), slot=F.date_trunc("hour", EVENT_TIME))
+    return scores.select(*SCORE_COLUMNS, event_date(F.col(EVENT_TIME)).alias(_DATE))
 
 
 def store_scores(spark: SparkSession, logs: DataFrame, root: str) -> None:

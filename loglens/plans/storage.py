@@ -48,9 +48,11 @@ def latest_run(spark: SparkSession, root: str) -> str:
 
 
 def write_parts(df: DataFrame, root: str, column: str, run_id: str) -> None:
-    """Write whole partitions of the table under ``root``; they replace older ones once the run is committed."""
-    writer = df.hint("rebalance", column).write.mode("errorifexists")
-    writer.partitionBy(column).parquet(f"{root}/parts/run={run_id}")
+    """Write whole partitions of the table under ``root``; they replace older ones once the run is committed.
+
+    Each task writes a file for every partition it has rows of, so rows should come grouped by ``column``.
+    """
+    df.write.mode("errorifexists").partitionBy(column).parquet(f"{root}/parts/run={run_id}")
 
 
 def read_parts(spark: SparkSession, root: str, schema: T.StructType, column: str) -> DataFrame:

@@ -134,3 +134,17 @@ def test_scored_plan_has_no_python(spark, data_root):
     logs = spark.read.parquet(str(data_root / "sf0.001" / "request_logs.parquet"))
     plan = scored(logs)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+@pytest.mark.parametrize("tables", ["odd", "sf0.01"])
+def test_slots_equal_plain_and_shuffle_whole_rows_once(spark, data_root, tables):
+    logs = spark.read.parquet(str(data_root / tables / "request_logs.parquet")).dropDuplicates(["log_id"])
+    src = logs.withColumn("_t", event_time(F.col("timestamp"))).withColumn("hour", F.date_trunc("hour", "_t"))
+    split = score_series(src, "_t", slot="hour")
+    assert _scored_rows(split) == _scored_rows(score_series(src, "_t", split=False))
+    # Neither stored on the way nor shuffled again for the windows within an hour.
+    plan = score_series(src.where("_t > '2000-01-01'"), "_t", slot="hour")._jdf.queryExecution().executedPlan().toString()
+    assert "series-pieces" not in plan
+    assert "hashpartitioning(service" in plan and "_piece" not in "".join(
+        line for line in plan.splitlines() if "hashpartitioning" in line
+    )
