@@ -1,6 +1,7 @@
 import os
 import random
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -26,6 +27,37 @@ def test_chunks_encode_as_whole_texts_do(path):
         assert np.frombuffer(ids, np.uint32).tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_each_distinct_piece_is_merged_once(path, monkeypatch):
+    encoder = files.ChunkEncoder(path)
+    merge = encoder.merger.encode_batch_fast
+    given = []
+    count = SimpleNamespace(encode_batch_fast=lambda strings, **how: given.extend(strings) or merge(strings, **how))
+    monkeypatch.setattr(encoder, "merger", count)
+    encoder.encode(["a hat, a hat. a hat", "a hat's"])
+    assert "".join(given).split("ÿ") == ["a", "Ġhat", ",", "Ġa", ".", "'s", ""]
+    encoder.encode(["a hat. a hat's, a hat"])
+    assert len(given) == 1
+
+
+def test_ids_stay_right_when_pieces_are_forgotten(path, monkeypatch):
+    monkeypatch.setattr(files, "_REMEMBERED", 300)
+    library = Tokenizer.from_file(path)
+    encoder = files.ChunkEncoder(path)
+    for seed in range(20):
+        texts = [prose(seed + i, 30) for i in range(3)]
+        found = [ids.tolist() for ids in encoder.encode(texts)]
+        assert found == [library.encode(t, add_special_tokens=False).ids for t in texts]
+        assert len(encoder.ids) <= 300 + sum(map(len, found))
+
+
+def test_all_kinds_of_characters_are_cut_as_the_library_does(path):
+    library = Tokenizer.from_file(path)
+    points = [*range(0x3100), 0xA7CB, 0xFEFF, 0x1F600, 0x1E030, 0x20000, 0x10FFFF]
+    texts = [f"a{c}b {c}1{c}. {c} \n{c}'s{c}'{c}" for c in map(chr, points)]
+    for text, ids in zip(texts, files.ChunkEncoder(path).encode(texts), strict=True):
+        assert ids.tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_grammar_round_trip():
     pick = np.random.default_rng(5)
     for ids in (np.empty(0, int), np.array([7]), np.zeros(999, int), pick.zipf(1.5, 50000) % 60, np.tile([1, 2, 3, 1, 2], 4000)):
